@@ -1,0 +1,49 @@
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import SparkSession
+
+
+def _data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return _data_root()
+
+
+@pytest.fixture(scope="session")
+def sf_small(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf_medium(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
+        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def spark():
+    scratch = tempfile.mkdtemp(prefix="ledgermatch-tests-")
+    session = (SparkSession.builder.master("local[4]")
+               .appName("ledgermatch-tests")
+               .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "4g")
+               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+               .getOrCreate())
+    session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    yield session
+    session.stop()
