@@ -80,11 +80,8 @@ def totals_by_key(finance: DataFrame, receipt: DataFrame, scope: Sequence[str] =
                  F.count_if(F.col("posted_at").isNull()).alias("bad_dates")))
 
 
-def match_ledgers(finance: DataFrame, receipt: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
-    """One row per key present on either side, with each side's totals (null
-    when that side is absent) and presence flags. Presence comes from line
-    counts, never from amounts."""
-    lines = side_tagged(finance, receipt, scope)
+def match_tagged(lines: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """``match_ledgers`` over one table of lines flagged by ``is_finance``."""
     fin = F.col("is_finance")
     rec = ~F.col("is_finance")
     zero = F.lit(0).cast("long")
@@ -103,6 +100,13 @@ def match_ledgers(finance: DataFrame, receipt: DataFrame, scope: Sequence[str] =
         "finance_line_count", "receipt_line_count")
 
 
+def match_ledgers(finance: DataFrame, receipt: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """One row per key present on either side, with each side's totals (null
+    when that side is absent) and presence flags. Presence comes from line
+    counts, never from amounts."""
+    return match_tagged(side_tagged(finance, receipt, scope), scope)
+
+
 def outcome_expr(tolerance) -> Column:
     """First rule that holds: one-sided keys, then |difference| > tolerance."""
     t = tolerance_literal(tolerance)
@@ -125,9 +129,15 @@ def reconcile(finance: DataFrame, receipt: DataFrame, tolerance=DEFAULT_TOLERANC
     counts stay null. Returns the scope columns followed by
     ``MATCHED_COLUMNS``.
     """
+    return reconcile_tagged(side_tagged(finance, receipt, scope), tolerance, scope)
+
+
+def reconcile_tagged(lines: DataFrame, tolerance=DEFAULT_TOLERANCE,
+                     scope: Sequence[str] = SCOPE) -> DataFrame:
+    """``reconcile`` over one table of prepared lines flagged by ``is_finance``."""
     check_tolerance(tolerance)
     zero = F.lit(Decimal(0)).cast("decimal(34,6)")
-    paired = match_ledgers(finance, receipt, scope)
+    paired = match_tagged(lines, scope)
     with_difference = paired.select(
         *scope, "document", "series",
         F.coalesce("finance_amount", zero).alias("finance_amount"),

@@ -69,9 +69,11 @@ FROM receipt_lines WHERE documento IS NOT NULL"""
 
 # Aggregate-then-full-join form of the match: the textbook shape the Spark
 # job replaces with one conditional aggregation.
-MATCHED_CTE = f"""
-fin AS ({PREPARED_FINANCE_SQL}),
-rec AS ({PREPARED_RECEIPT_SQL}),
+def matched_cte(finance_sql: str, receipt_sql: str) -> str:
+    """CTEs ending in ``matched`` for prepared finance and receipt line queries."""
+    return f"""
+fin AS ({finance_sql}),
+rec AS ({receipt_sql}),
 fin_keys AS (SELECT branch, period, document, series, sum(amount) AS amount,
                     min(posted_at) AS first_date, count(*) AS lines
              FROM fin GROUP BY ALL),
@@ -97,6 +99,9 @@ matched AS (
          coalesce(CAST(finance_date AS DATE) <> CAST(receipt_date AS DATE), false) AS date_drift
   FROM paired)"""
 
+
+MATCHED_CTE = matched_cte(PREPARED_FINANCE_SQL, PREPARED_RECEIPT_SQL)
+
 RECONCILE_LEDGERS_SQL = f"WITH {MATCHED_CTE}\nSELECT * FROM matched"
 
 NORMALIZE_DOCUMENTS_SQL = f"""
