@@ -136,8 +136,14 @@ def reconcile_tagged(lines: DataFrame, tolerance=DEFAULT_TOLERANCE,
                      scope: Sequence[str] = SCOPE) -> DataFrame:
     """``reconcile`` over one table of prepared lines flagged by ``is_finance``."""
     check_tolerance(tolerance)
+    return finish_matched(match_tagged(lines, scope), tolerance, scope)
+
+
+def finish_matched(paired: DataFrame, tolerance=DEFAULT_TOLERANCE,
+                   scope: Sequence[str] = SCOPE) -> DataFrame:
+    """From per-key side totals (amounts, dates and line counts null for an
+    absent side) to the classified keys."""
     zero = F.lit(Decimal(0)).cast("decimal(34,6)")
-    paired = match_tagged(lines, scope)
     with_difference = paired.select(
         *scope, "document", "series",
         F.coalesce("finance_amount", zero).alias("finance_amount"),
