@@ -8,14 +8,22 @@ functions) are part of each rule.
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from decimal import Decimal
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space as Python's str.strip() understands it: Unicode separators,
 # tab to carriage return, the information separators U+001C..U+001F and NEL.
 WHITESPACE_CLASS = r"[\pZ\t-\r\x1c-\x1f\x85]"
+WHITESPACE_CHARS = "".join(
+    ch for ch in map(chr, range(0x110000))
+    if unicodedata.category(ch) in ("Zs", "Zl", "Zp") or "\t" <= ch <= "\r"
+    or "\x1c" <= ch <= "\x1f" or ch == "\x85")
+DIGITS = "0123456789"
 
 # Plain decimal text: optional sign, digits with at most one point (at least
 # one digit) and an optional exponent.
@@ -28,26 +36,55 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_BUILT: dict = {}
+
+
+def _reused(rule):
+    """Build a rule's expression once per column name and Spark context.
+
+    Each function call of an expression is a round trip to the JVM, and the
+    cleaning rules are made of dozens of them; an unresolved expression can
+    be reused by every DataFrame of the same context.
+    """
+    @functools.wraps(rule)
+    def build(c):
+        if not isinstance(c, str):
+            return rule(c)
+        key = (rule.__name__, c, id(SparkContext._active_spark_context))
+        if key not in _BUILT:
+            _BUILT[key] = rule(c)
+        return _BUILT[key]
+    return build
+
+
 def strip_blanks(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs and no-break spaces included)."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def remove_blanks(c: Column | str) -> Column:
     """Remove every white-space character."""
-    return F.regexp_replace(_col(c), WHITESPACE_CLASS, "")
+    return F.translate(_col(c), WHITESPACE_CHARS, "")
+
+
+def digit_shape(c: Column | str) -> Column:
+    """The text with every ASCII digit written as 9, to test layouts such as
+    ``9999-99-99`` without a regular expression."""
+    return F.translate(_col(c), DIGITS, "9" * len(DIGITS))
 
 
+@_reused
 def normalize_document(c: Column | str) -> Column:
     """Document identifier: null gives ''; otherwise strip outer blanks and
     leading zeros, and an identifier made only of zeros or blanks gives '0'.
     Case, inner spaces and other characters are kept."""
     c = _col(c)
-    unpadded = F.regexp_replace(strip_blanks(c), "^0+", "")
+    unpadded = F.ltrim(strip_blanks(c), F.lit("0"))
     return F.when(c.isNull(), F.lit("")).otherwise(
         F.coalesce(F.nullif(unpadded, F.lit("")), F.lit("0")))
 
 
+@_reused
 def normalize_series(c: Column | str) -> Column:
     """Series: null gives ''; otherwise upper-case without any white space.
 
@@ -59,17 +96,16 @@ def normalize_series(c: Column | str) -> Column:
     """
     c = _col(c)
     s = remove_blanks(F.upper(c))
-    is_plain = s.rlike(r"^[0-9]*\.?[0-9]*$") & s.rlike("[0-9]")
-    whole = F.regexp_extract(s, r"^([0-9]*)", 1)
-    fraction = F.regexp_extract(s, r"^[0-9]*\.?([0-9]*)$", 1)
-    whole_unpadded = F.regexp_replace(whole, "^0+", "")
-    as_whole = F.coalesce(
-        F.nullif(F.regexp_replace(whole_unpadded, "0+$", ""), F.lit("")), F.lit("0"))
-    as_decimal = F.concat(
-        F.coalesce(F.nullif(whole_unpadded, F.lit("")), F.lit("0")),
-        F.lit("."),
-        F.regexp_replace(fraction, "0+$", ""))
-    numeric_form = F.when(fraction.rlike("^0*$"), as_whole).otherwise(as_decimal)
+    not_digits = F.translate(s, DIGITS, "")
+    is_plain = (((not_digits == "") | (not_digits == "."))
+                & (F.length(s) > F.length(not_digits)))
+    whole_unpadded = F.ltrim(F.substring_index(s, ".", 1), F.lit("0"))
+    fraction = F.rtrim(F.when(s.contains("."), F.substring_index(s, ".", -1))
+                       .otherwise(F.lit("")), F.lit("0"))
+    as_whole = F.coalesce(F.nullif(F.rtrim(whole_unpadded, F.lit("0")), F.lit("")), F.lit("0"))
+    as_decimal = F.concat(F.coalesce(F.nullif(whole_unpadded, F.lit("")), F.lit("0")),
+                          F.lit("."), fraction)
+    numeric_form = F.when(fraction == "", as_whole).otherwise(as_decimal)
     return (F.when(c.isNull(), F.lit(""))
             .when(is_plain, numeric_form)
             .otherwise(s))
@@ -86,18 +122,20 @@ def _plain_number(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast(MONEY_TYPE))
 
 
+@_reused
 def coerce_amount(c: Column | str) -> Column:
     """Amount as the reconciliation reads it by default: the exact value of a
     plain number after trimming, and 0 for anything else (null included)."""
     return F.coalesce(_plain_number(strip_blanks(c)), F.lit(Decimal(0)).cast(MONEY_TYPE))
 
 
+@_reused
 def parse_br_amount(c: Column | str) -> Column:
     """Amount written Brazilian style: drop every 'R$' and space; when a comma
     remains, dots are thousands separators and the comma is the decimal mark.
     Unreadable or blank text gives null."""
-    text = F.regexp_replace(F.regexp_replace(strip_blanks(c), r"R\$", ""), WHITESPACE_CLASS, "")
-    decimal_comma = F.translate(F.regexp_replace(text, r"\.", ""), ",", ".")
+    text = remove_blanks(F.replace(strip_blanks(c), F.lit("R$"), F.lit("")))
+    decimal_comma = F.translate(F.replace(text, F.lit("."), F.lit("")), ",", ".")
     candidate = F.when(text.contains(","), decimal_comma).otherwise(text)
     return _plain_number(candidate)
 
@@ -112,26 +150,24 @@ def amount_reader(locale: str | None):
     raise ValueError(f"unsupported amount locale: {locale!r}")
 
 
+@_reused
 def coerce_date(c: Column | str) -> Column:
     """Posting time without a time zone. Accepted after trimming:
     ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd`` (midnight) and day-first
     ``dd/MM/yyyy``; each must be a real calendar date and time. Anything else,
     bare spreadsheet serials included, gives null."""
     t = strip_blanks(c)
-    iso_time = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-    iso_date = r"^(\d{4})-(\d{2})-(\d{2})$"
-    day_first = r"^(\d{2})/(\d{2})/(\d{4})$"
+    shape = digit_shape(t)
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).try_cast("int")
 
     zero = F.lit(0)
     return (
-        F.when(t.rlike(iso_time), F.try_make_timestamp_ntz(
-            part(iso_time, 1), part(iso_time, 2), part(iso_time, 3),
-            part(iso_time, 4), part(iso_time, 5), part(iso_time, 6)))
-        .when(t.rlike(iso_date), F.try_make_timestamp_ntz(
-            part(iso_date, 1), part(iso_date, 2), part(iso_date, 3), zero, zero, zero))
-        .when(t.rlike(day_first), F.try_make_timestamp_ntz(
-            part(day_first, 3), part(day_first, 2), part(day_first, 1), zero, zero, zero))
+        F.when(shape == "9999-99-99 99:99:99", F.try_make_timestamp_ntz(
+            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)))
+        .when(shape == "9999-99-99", F.try_make_timestamp_ntz(
+            part(1, 4), part(6, 2), part(9, 2), zero, zero, zero))
+        .when(shape == "99/99/9999", F.try_make_timestamp_ntz(
+            part(7, 4), part(4, 2), part(1, 2), zero, zero, zero))
     )

@@ -38,13 +38,28 @@ RECEIPT_LAYOUT = RawLayout(document="documento", series="serie", amount="credito
                            posted_at="data_trans")
 
 
+def spread_for_cleaning(lines: DataFrame) -> DataFrame:
+    """Cleaning is CPU-bound per line. When the scan yields fewer splits than
+    the cluster has cores (a few large row groups), spread the lines over all
+    cores first; with many splits, as on large inputs, nothing is shuffled."""
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def prepare_ledger(lines: DataFrame, layout: RawLayout, scope=SCOPE,
                    amount_locale: str | None = None) -> DataFrame:
     """Canonical ledger from raw lines; selects only the columns it needs so
     the scan reads nothing else."""
     read_amount = amount_reader(amount_locale)
     series = normalize_series(layout.series) if layout.series else F.lit("")
-    prepared = (lines.where(F.col(layout.document).isNotNull())
+    needed = [*scope, layout.document, layout.amount, layout.posted_at,
+              *([layout.series] if layout.series else [])]
+    present = lines.where(F.col(layout.document).isNotNull()).select(*needed)
+    prepared = (spread_for_cleaning(present)
                 .select(*scope,
                         normalize_document(layout.document).alias("document"),
                         series.alias("series"),

@@ -21,7 +21,9 @@ def build_session(master: str | None = None, app_name: str = "ledgermatch",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               # Expression building skips capturing Python call sites.
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
