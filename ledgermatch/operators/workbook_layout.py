@@ -11,11 +11,12 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.normalize import (
     coerce_amount, coerce_date, normalize_document, normalize_series, strip_blanks)
+from ledgermatch.session import new_work_dir
 
 # Sheet names that mark the receipts data sheet (lower-cased substrings).
 RECEIPT_SHEET_MARKERS = ("ce0403", "receb")
@@ -52,64 +53,59 @@ def _count_of(text: Column, words) -> Column:
     return total
 
 
-def sheets_of(sheet_rows: DataFrame) -> DataFrame:
-    """Distinct sheets (path, sheet_idx, sheet_name): a hash aggregation on
-    keys only, so it combines map-side."""
-    return sheet_rows.select("path", "sheet_idx", "sheet_name").distinct()
+def row_text(cells: Column | str = "cells") -> Column:
+    """A row's non-null cells, each trimmed and lower-cased, joined by ' | '."""
+    cells = F.col(cells) if isinstance(cells, str) else cells
+    kept = F.filter(cells, lambda x: x.isNotNull())
+    return F.array_join(F.transform(kept, lambda x: F.lower(strip_blanks(x))), " | ")
 
 
-def select_sheet(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """The data sheet of each file: the first sheet for finance; for receipts
-    the first sheet whose lower-cased name holds a receipts marker, else the
-    first sheet."""
-    sheets = sheets_of(sheet_rows)
+def sheet_summary(sheet_rows: DataFrame) -> DataFrame:
+    """One row per sheet with its header candidates, in a single aggregation
+    over the decoded rows (grouping keys only plus numeric aggregates, so it
+    combines map-side). Row text is built only for the first rows."""
+    row = F.col("row_idx")
+    text = row_text("cells")
+    first_row_header = F.when(row == 0, _any_of(text, HEADER_WORDS))
+    hinted = F.when((row < HEADER_SEARCH_ROWS) & (_count_of(text, HEADER_HINT_WORDS) >= 2), row)
+    return sheet_rows.groupBy("path", "sheet_idx", "sheet_name").agg(
+        F.max(first_row_header).alias("_row0"), F.min(hinted).alias("_hinted"))
+
+
+def locate_sheets(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Per manifest file with decoded rows: the chosen sheet (the first sheet
+    for finance; for receipts the first sheet whose lower-cased name holds a
+    receipts marker, else the first sheet) and its header row (0 when row 0
+    holds a header word; otherwise the first of rows 0-29 with two different
+    hint words; otherwise 0)."""
+    sheets = sheet_summary(sheet_rows)
     marked = _any_of(F.lower(F.col("sheet_name")), RECEIPT_SHEET_MARKERS)
     per_path = sheets.groupBy("path").agg(
         F.min("sheet_idx").alias("_first"),
         F.min(F.when(marked, F.col("sheet_idx"))).alias("_marked"))
     chosen = (manifest.select("path", "side").join(per_path, "path")
-              .withColumn("sheet_idx", F.when(F.col("side") == "receipt",
-                                              F.coalesce("_marked", "_first"))
-                          .otherwise(F.col("_first")))
-              .drop("_first", "_marked"))
-    return chosen.join(sheets, ["path", "sheet_idx"]).select("path", "side", "sheet_idx",
-                                                             "sheet_name")
-
-
-def row_text(cells: Column | str = "cells") -> Column:
-    """A row's non-null cells, each trimmed and lower-cased, joined by ' | '."""
-    cells = F.col(cells) if isinstance(cells, str) else cells
-    kept = F.filter(cells, lambda x: x.isNotNull())
-    return F.array_join(F.transform(kept, lambda x: F.lower(strip_blanks(x))), " | ")
+              .select("path", "side",
+                      F.when(F.col("side") == "receipt", F.coalesce("_marked", "_first"))
+                      .otherwise(F.col("_first")).alias("sheet_idx")))
+    header = F.when(F.coalesce("_row0", F.lit(False)), F.lit(0)).otherwise(
+        F.coalesce("_hinted", F.lit(0)))
+    return chosen.join(sheets, ["path", "sheet_idx"]).select(
+        "path", "side", "sheet_idx", "sheet_name", header.cast("int").alias("header_row_idx"))
 
 
-def _chosen_rows(sheet_rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    return sheet_rows.join(chosen.select("path", "sheet_idx"), ["path", "sheet_idx"])
+def select_sheet(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    return locate_sheets(manifest, sheet_rows).select("path", "side", "sheet_idx", "sheet_name")
 
 
-def detect_header(chosen: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Header row per file, from the first rows of its chosen sheet only (the
-    row filter reaches the Parquet scan)."""
-    top = _chosen_rows(sheet_rows.where(F.col("row_idx") < HEADER_SEARCH_ROWS), chosen)
-    text = row_text("cells")
-    scored = top.select("path", "row_idx", _any_of(text, HEADER_WORDS).alias("_k1"),
-                        _count_of(text, HEADER_HINT_WORDS).alias("_k2"))
-    per_path = scored.groupBy("path").agg(
-        F.max(F.when(F.col("row_idx") == 0, F.col("_k1"))).alias("_row0"),
-        F.min(F.when(F.col("_k2") >= 2, F.col("row_idx"))).alias("_hinted"))
-    header = F.when(F.coalesce("_row0", F.lit(False)), F.lit(0)).otherwise(
-        F.coalesce("_hinted", F.lit(0)))
-    found = per_path.select("path", header.cast("int").alias("header_row_idx"))
-    return (chosen.select("path").join(found, "path", "left")
-            .select("path", F.coalesce("header_row_idx", F.lit(0)).cast("int")
-                    .alias("header_row_idx")))
+def detect_header(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    return locate_sheets(manifest, sheet_rows).select("path", "header_row_idx")
 
 
-def drop_empty_columns(chosen: DataFrame, header: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def drop_empty_columns(located: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Column positions with at least one value below the header, with the
     header cell of each (null when absent)."""
-    located = chosen.select("path", "sheet_idx").join(header, "path")
-    rows = sheet_rows.join(located, ["path", "sheet_idx"])
+    rows = sheet_rows.join(located.select("path", "sheet_idx", "header_row_idx"),
+                           ["path", "sheet_idx"])
     below = rows.where(F.col("row_idx") > F.col("header_row_idx"))
     filled = (below.select("path", F.posexplode("cells").alias("position", "cell"))
               .where(F.col("cell").isNotNull())
@@ -144,11 +140,12 @@ def map_columns(kept: DataFrame, chosen: DataFrame) -> DataFrame:
         _any_of(h, RECEIPT_AMOUNT_WORDS))
     valor = ~r1 & ~r2 & h.contains("valor")
     columns = kept.join(chosen.select("path", "side"), "path").select(
-        "path", "side", "position", h.alias("h"), r1.alias("r1"), r2.alias("r2"),
+        "path", "side", "position", "header", h.alias("h"), r1.alias("r1"), r2.alias("r2"),
         valor.alias("valor"))
-    first_amount = columns.groupBy("path").agg(
-        F.min(F.when(F.col("r2") | F.col("valor"), F.col("position"))).alias("_first_amount"))
-    columns = columns.join(first_amount, "path")
+    per_file = Window.partitionBy("path")
+    columns = columns.withColumn(
+        "_first_amount",
+        F.min(F.when(F.col("r2") | F.col("valor"), F.col("position"))).over(per_file))
     takes_amount = F.col("valor") & (F.col("position") == F.col("_first_amount"))
     reaches_date = ~F.col("r1") & ~F.col("r2") & ~F.coalesce(takes_amount, F.lit(False))
     hv = F.col("h")
@@ -163,40 +160,61 @@ def map_columns(kept: DataFrame, chosen: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("r2"), pos)), F.min(F.when(takes_amount, pos)))
         .alias("amount_pos"),
         F.coalesce(F.max(F.when(r4, pos)), F.min(F.when(r5, pos))).alias("date_pos"),
-        F.max(F.when(r6, pos)).alias("series_pos"))
+        F.max(F.when(r6, pos)).alias("series_pos"),
+        F.array_sort(F.collect_list(F.struct("position", "header"))).alias("_columns"))
     return (chosen.select("path", "side").join(roles, "path", "left")
             .select("path", "side",
                     *[F.col(c).cast("int").alias(c)
-                      for c in ("document_pos", "amount_pos", "date_pos", "series_pos")]))
+                      for c in ("document_pos", "amount_pos", "date_pos", "series_pos")],
+                    F.coalesce(F.transform("_columns", lambda c: F.coalesce(c["header"], F.lit(""))),
+                               F.array().cast("array<string>")).alias("available")))
 
 
-def check_required_columns(manifest: DataFrame, roles: DataFrame, kept: DataFrame) -> DataFrame:
+def check_required_columns(manifest: DataFrame, roles: DataFrame) -> DataFrame:
     """Accept a file when document, amount and date columns were found; the
     report lists the missing roles and the available (kept) headers in
     column order. A file without decoded rows misses all three."""
-    available = kept.groupBy("path").agg(
-        F.array_sort(F.collect_list(F.struct("position", "header"))).alias("_cols"))
-    checked = (manifest.select("path", "side")
-               .join(roles.select("path", "document_pos", "amount_pos", "date_pos"), "path",
-                     "left")
-               .join(available, "path", "left"))
+    return _checked(manifest, roles).select("path", "side", "accepted", "missing", "available")
+
+
+def _checked(manifest: DataFrame, roles: DataFrame) -> DataFrame:
+    """The acceptance report with the role positions kept alongside."""
+    checked = manifest.select("path", "side", "branch", "period").join(
+        roles.drop("side"), "path", "left")
     missing = F.array_compact(F.array(
         *[F.when(F.col(f"{role}_pos").isNull(), F.lit(role)) for role in REQUIRED_ROLES]))
-    headers = F.coalesce(
-        F.transform(F.col("_cols"), lambda c: F.coalesce(c["header"], F.lit(""))),
-        F.array().cast("array<string>"))
-    return checked.select("path", "side", (F.size(missing) == 0).alias("accepted"),
-                          missing.alias("missing"), headers.alias("available"))
+    available = F.coalesce(F.col("available"), F.array().cast("array<string>"))
+    return checked.select("path", "side", "branch", "period", "document_pos", "amount_pos",
+                          "date_pos", "series_pos", (F.size(missing) == 0).alias("accepted"),
+                          missing.alias("missing"), available.alias("available"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small decision table once and cut its lineage, so the plans
+    that use it several times neither recompute its scans nor grow with it.
+    The table is written once below the session's shared folder and read
+    back; without a shared folder it is kept in executor storage instead."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        return df.persist()
+    target = new_work_dir(spark, "workbook-decisions")
+    df.write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def file_plan(manifest: DataFrame, sheet_rows: DataFrame) -> dict[str, DataFrame]:
-    """All per-file decisions, each a small table keyed by path."""
-    chosen = select_sheet(manifest, sheet_rows)
-    header = detect_header(chosen, sheet_rows)
-    kept = drop_empty_columns(chosen, header, sheet_rows)
-    roles = map_columns(kept, chosen)
-    report = check_required_columns(manifest, roles, kept)
-    return {"chosen": chosen, "header": header, "kept": kept, "roles": roles, "report": report}
+    """All per-file decisions, each a small table keyed by path (per file, or
+    per file and column), computed once. The decoded rows are read twice:
+    once for sheets and headers, once for the non-empty columns."""
+    located = materialize(locate_sheets(manifest, sheet_rows))
+    kept = materialize(drop_empty_columns(located, sheet_rows))
+    files = materialize(_checked(manifest, map_columns(kept, located))
+                        .join(located.drop("side"), "path", "left"))
+    return {"located": located, "kept": kept,
+            "roles": files.where(F.col("sheet_idx").isNotNull()).select(
+                "path", "side", "document_pos", "amount_pos", "date_pos", "series_pos"),
+            "report": files.select("path", "side", "accepted", "missing", "available"),
+            "files": files}
 
 
 LEDGER_LINE_COLUMNS = ("path", "side", "branch", "period", "row_idx", "document", "series",
@@ -209,12 +227,9 @@ def ingest_ledgers(manifest: DataFrame, sheet_rows: DataFrame, plan: dict | None
     its chosen sheet whose document cell is not null, read by role position
     and cleaned with the ledger rules."""
     plan = plan or file_plan(manifest, sheet_rows)
-    accepted = plan["report"].where(F.col("accepted")).select("path")
-    per_file = (manifest.select("path", "side", "branch", "period")
-                .join(accepted, "path")
-                .join(plan["chosen"].select("path", "sheet_idx"), "path")
-                .join(plan["header"], "path")
-                .join(plan["roles"].drop("side"), "path"))
+    per_file = plan["files"].where(F.col("accepted")).select(
+        "path", "side", "branch", "period", "sheet_idx", "header_row_idx", "document_pos",
+        "amount_pos", "date_pos", "series_pos")
     rows = sheet_rows.join(per_file, ["path", "sheet_idx"]).where(
         F.col("row_idx") > F.col("header_row_idx"))
     cells = F.col("cells")

@@ -21,8 +21,7 @@ def select_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_header(spark: SparkSession, tables_dir: str) -> DataFrame:
-    manifest, rows = _inputs(spark, tables_dir)
-    return wb.detect_header(wb.select_sheet(manifest, rows), rows)
+    return wb.detect_header(*_inputs(spark, tables_dir))
 
 
 def drop_empty_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def test_header_rows(spark):
         "at30.xlsx": ("finance", [("P", banner + [["Linha 29"], HEADER_F, ROW_F])]),
     }
     m, r, plan = plan_of(spark, files)
-    header = by_path(plan["header"], "header_row_idx")
+    header = by_path(plan["located"], "header_row_idx")
     assert header == {"two.xlsx": 2, "banner.xlsx": 0, "at29.xlsx": 29, "at30.xlsx": 0}
     accepted = by_path(plan["report"], "accepted")
     assert accepted["two.xlsx"] and accepted["at29.xlsx"]
