@@ -5,7 +5,8 @@ group inside a single task, so one very large group (a branch holding a third
 of all rows) becomes one straggler. Here the rows are range-partitioned on the
 group *and* the order keys, so a large group is split across many tasks; each
 task numbers its own slice, and a small per-(task, group) count table supplies
-the offset of each slice.
+the offset of each slice. The numbered rows are written once, so the count
+table and the final rows come from the same computation.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermatch.sources.scratch import materialize
+
 
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,10 +34,10 @@ def with_position(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     group = list(group)
     order_cols = [_as_column(c) for c in order]
     sort_keys = [F.col(g).asc_nulls_first() for g in group] + order_cols
-    ordered = (df.repartitionByRange(*sort_keys)
-               .sortWithinPartitions(*sort_keys)
-               .withColumn("_slice", F.spark_partition_id())
-               .withColumn("_row", F.monotonically_increasing_id()))
+    ordered = materialize(df.repartitionByRange(*sort_keys)
+                          .sortWithinPartitions(*sort_keys)
+                          .withColumn("_slice", F.spark_partition_id())
+                          .withColumn("_row", F.monotonically_increasing_id()), "positions")
     slices = (ordered.groupBy("_slice", *group)
               .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")))
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.normalize import (
     coerce_amount, coerce_date, normalize_document, normalize_series, strip_blanks)
-from ledgermatch.session import new_work_dir
+from ledgermatch.sources.scratch import materialize
 
 # Sheet names that mark the receipts data sheet (lower-cased substrings).
 RECEIPT_SHEET_MARKERS = ("ce0403", "receb")
@@ -189,19 +189,6 @@ def _checked(manifest: DataFrame, roles: DataFrame) -> DataFrame:
                           missing.alias("missing"), available.alias("available"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small decision table once and cut its lineage, so the plans
-    that use it several times neither recompute its scans nor grow with it.
-    The table is written once below the session's shared folder and read
-    back; without a shared folder it is kept in executor storage instead."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        return df.persist()
-    target = new_work_dir(spark, "workbook-decisions")
-    df.write.parquet(target)
-    return spark.read.parquet(target)
-
-
 def file_plan(manifest: DataFrame, sheet_rows: DataFrame) -> dict[str, DataFrame]:
     """All per-file decisions, each a small table keyed by path (per file, or
     per file and column), computed once. The decoded rows are read twice:
