@@ -3,11 +3,17 @@ and ``sheet_rows`` (the decoded grids of those workbooks)."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.functions.locale_br import archive_path
+
 from ledgermatch.operators import reconcile as rec
 from ledgermatch.operators import workbook_layout as wb
+from ledgermatch.sources.archive import archive_uploads
+from ledgermatch.sources.history_store import HistoryStore
 from ledgermatch.sources.tables import read_table
 
 
@@ -71,3 +77,53 @@ def reconcile_workbooks(spark: SparkSession, tables_dir: str, tolerance=rec.DEFA
     with the same rules as the tabular ledgers."""
     manifest, rows = _inputs(spark, tables_dir)
     return rec.reconcile_tagged(workbook_lines(manifest, rows), tolerance)
+
+
+def scope_source_files(manifest: DataFrame) -> DataFrame:
+    """Archive paths of each scope's files per side, ';'-separated in path order."""
+    located = manifest.select("branch", "period", "side",
+                              archive_path("branch", "period", "side", "uploaded_at", "path")
+                              .alias("archive_path"))
+
+    def side_paths(side: str) -> F.Column:
+        return F.array_join(F.array_sort(F.collect_list(
+            F.when(F.col("side") == side, F.col("archive_path")))), ";")
+
+    return located.groupBy("branch", "period").agg(
+        side_paths("finance").alias("finance_file"), side_paths("receipt").alias("receipt_file"))
+
+
+def run_workbook_job(spark: SparkSession, manifest: DataFrame, sheet_rows: DataFrame,
+                     branches: DataFrame, store: HistoryStore, report_dir: str,
+                     executed_at: datetime, tolerance=rec.DEFAULT_TOLERANCE,
+                     uploads: DataFrame | None = None, archive_dir: str | None = None,
+                     job_id: str | None = None) -> dict:
+    """The whole upload job over every branch and period at once.
+
+    1. decide each workbook's layout and write the acceptance report of the
+       rejected files and the held-back scopes under ``report_dir``;
+    2. archive the uploaded bytes (``uploads``: manifest fields plus
+       ``content``) when an archive is given, never overwriting;
+    3. reconcile the scopes that have both sides and no rejected file;
+    4. append their runs and divergences to ``store`` (divergences first).
+
+    Returns the DataFrames of each step, read back from what was written.
+    """
+    rec.check_tolerance(tolerance)
+    plan = wb.file_plan(manifest, sheet_rows)
+    report_dir = report_dir.rstrip("/")
+    plan["report"].where(~F.col("accepted")).write.parquet(f"{report_dir}/rejected_files")
+    wb.missing_side_scopes(manifest, plan["report"]).write.parquet(f"{report_dir}/held_back_scopes")
+    archived = None
+    if uploads is not None and archive_dir:
+        archived = archive_uploads(spark, uploads, archive_dir)
+    lines = wb.ingest_ledgers(manifest, sheet_rows, plan)
+    eligible = wb.reconcilable_scopes(manifest, plan["report"])
+    tagged = (lines.join(eligible, ["branch", "period"], "left_semi")
+              .withColumn("is_finance", F.col("side") == "finance"))
+    matched = rec.reconcile_tagged(tagged, tolerance)
+    stored = store.append_reconciliation(matched, branches, tolerance, executed_at, job_id,
+                                         source_files=scope_source_files(manifest))
+    return {"rejected_files": spark.read.parquet(f"{report_dir}/rejected_files"),
+            "held_back_scopes": spark.read.parquet(f"{report_dir}/held_back_scopes"),
+            "archive": archived, "runs": stored["runs"], "divergences": stored["divergences"]}

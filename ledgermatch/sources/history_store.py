@@ -140,9 +140,11 @@ class HistoryStore:
     # ------------------------------------------------------------ writers
     def append_reconciliation(self, matched: DataFrame, branches: DataFrame, tolerance,
                               executed_at: datetime, job_id: str | None = None,
-                              finance_file: str = "", receipt_file: str = "") -> dict:
+                              source_files: DataFrame | None = None) -> dict:
         """Store one run per scope of ``matched`` and its divergences.
 
+        ``source_files`` (``branch, period, finance_file, receipt_file``)
+        names the archived sources of each scope; scopes without it store ''.
         Returns the appended runs and divergences of this job (read back from
         the store) under keys ``runs`` and ``divergences``.
         """
@@ -159,6 +161,12 @@ class HistoryStore:
             records = records.join(stored, list(SCOPE), "left_anti")
         resolved = hist.resolve_branch(records.select(F.col("branch").alias("code")), branches)
         records = records.join(resolved.withColumnRenamed("code", "branch"), "branch")
+        if source_files is not None:
+            records = records.join(source_files.select(*SCOPE, "finance_file", "receipt_file"),
+                                   list(SCOPE), "left")
+        else:
+            records = records.withColumn("finance_file", F.lit(None).cast("string")) \
+                .withColumn("receipt_file", F.lit(None).cast("string"))
 
         first_run = self._max_of("run_id", ("runs", "divergences")) + 1
         numbered = with_position(records, [], [F.col("branch").asc(), F.col("period").asc()],
@@ -167,8 +175,10 @@ class HistoryStore:
             (F.col("_n") + F.lit(first_run - 1)).alias("run_id"), "branch", "branch_id", "period",
             "executed_at", "tolerance", "finance_total", "receipt_total", "difference",
             "finance_keys", "receipt_keys", "n_divergences", "n_finance_only", "n_receipt_only",
-            "n_amount_mismatch", "status", F.lit(finance_file).alias("finance_file"),
-            F.lit(receipt_file).alias("receipt_file"), F.lit(None).cast("string").alias("note"),
+            "n_amount_mismatch", "status",
+            F.coalesce("finance_file", F.lit("")).alias("finance_file"),
+            F.coalesce("receipt_file", F.lit("")).alias("receipt_file"),
+            F.lit(None).cast("string").alias("note"),
             F.lit(job_id).alias("job_id"))
         new_runs.write.parquet(f"{staging}/runs")
         new_runs = self.spark.read.parquet(f"{staging}/runs")
