@@ -3,7 +3,10 @@ shared folder that jobs may write intermediate tables to."""
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +53,30 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/ledgermatch/{purpose}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by the executors' Python workers.
+
+    Jobs that run Python inside tasks (workbook decoding and encoding) call
+    this once per Spark context; it zips the package on the driver and hands
+    it to ``addPyFile``, which distributes it with the job. Deployments that
+    already install the package on every executor lose nothing.
+    """
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (id(spark.sparkContext), package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-py-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
+        for root, _, files in os.walk(package_dir):
+            for file in files:
+                if file.endswith(".py") or file.endswith(".sql"):
+                    full = os.path.join(root, file)
+                    bundle.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

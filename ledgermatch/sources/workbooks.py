@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.session import ship_package
 from ledgermatch.sources.xlsx import MAX_SHEET_ROWS, decode_workbook, encode_workbook
 
 SHEET_ROW_SCHEMA = "path string, sheet_idx int, sheet_name string, row_idx int, cells array<string>"
@@ -46,6 +47,7 @@ def _decode_batches(batches):
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Sheet rows (``path, sheet_idx, sheet_name, row_idx, cells``) of every
     workbook in ``files`` (``path, content``); empty cells are null."""
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInPandas(_decode_batches, SHEET_ROW_SCHEMA)
 
 
@@ -86,6 +88,7 @@ def workbooks_by_group(rows: DataFrame, group: Sequence[str], order: str, column
         return pd.DataFrame([{**key, "file_name": file_name(key), "rows": len(body),
                               "content": content}])
 
+    ship_package(rows.sparkSession)
     needed = list(dict.fromkeys([*group, order, *columns]))
     return rows.select(*needed).groupBy(*group).applyInPandas(build, out_schema)
 
