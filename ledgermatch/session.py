@@ -15,14 +15,19 @@ def build_session(master: str | None = None, app_name: str = "ledgermatch",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
-    Adaptive query execution re-plans joins and coalesces partitions from
-    runtime sizes; the session time zone is UTC because stored execution
-    times and report formats are defined in UTC.
+    Adaptive query execution re-plans joins, splits skewed partitions and
+    coalesces small ones from runtime sizes (aiming at 128 MiB per shuffle
+    partition); the session time zone is UTC because stored execution times
+    and report formats are defined in UTC; streaming state lives in RocksDB
+    so per-key reconciliation state may exceed executor memory.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                # Expression building skips capturing Python call sites.
