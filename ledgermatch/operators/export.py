@@ -26,7 +26,7 @@ DIVERGENCE_SHEET = "Divergencias"
 # Column titles of the divergence report, in report order.
 DIVERGENCE_HEADERS = ("Documento", "Série", "Chave", "Data Financeiro", "Data Recebimento",
                       "Valor Financeiro", "Valor Recebimento", "Diferença", "Tipo")
-STORED_DIVERGENCE_HEADERS = ("ID", "Conciliação") + DIVERGENCE_HEADERS
+STORED_DIVERGENCE_HEADERS = ("ID", "Execução") + DIVERGENCE_HEADERS
 
 
 def _period_folder(period: str | None) -> str:
@@ -77,7 +77,7 @@ def stored_divergence_workbooks(divergences: DataFrame, runs: DataFrame) -> Data
                         .select("run_id"), "run_id", "left_semi")
     return workbooks_by_group(fitting, ["run_id"], "position", columns, STORED_DIVERGENCE_HEADERS,
                               DIVERGENCE_SHEET,
-                              lambda key: f"conciliacao_{key['run_id']}_divergencias.xlsx")
+                              lambda key: f"divergencias_execucao_{key['run_id']}.xlsx")
 
 
 def _ranked_per_run(divergences: DataFrame) -> DataFrame:
