@@ -112,17 +112,28 @@ def runs_between(runs: DataFrame, start=None, end=None) -> DataFrame:
     return runs
 
 
-def _contains_ignoring_case(c: Column, term: str) -> Column:
-    return F.coalesce(F.lower(c).contains(F.lower(F.lit(term))), F.lit(False))
+SEARCH_MODES = ("literal", "pattern")
 
 
-def text_hit(term: str) -> Column:
-    """Literal, case-insensitive hit in run id, branch code, period or note;
-    nulls never match. Expects the ``branch`` column of ``attach_branch``."""
-    return (_contains_ignoring_case(F.col("run_id").cast("string"), term)
-            | _contains_ignoring_case(F.col("branch"), term)
-            | _contains_ignoring_case(F.col("period"), term)
-            | _contains_ignoring_case(F.col("note"), term))
+def _contains_ignoring_case(c: Column, term: str, mode: str = "literal") -> Column:
+    """Literal substring test, or in pattern mode a case-insensitive regular
+    expression; nulls never match."""
+    if mode == "pattern":
+        hit = c.rlike(f"(?i){term}")
+    elif mode == "literal":
+        hit = F.lower(c).contains(F.lower(F.lit(term)))
+    else:
+        raise ValueError(f"search mode must be one of {SEARCH_MODES}, got {mode!r}")
+    return F.coalesce(hit, F.lit(False))
+
+
+def text_hit(term: str, mode: str = "literal") -> Column:
+    """Case-insensitive hit in run id, branch code, period or note; nulls
+    never match. Expects the ``branch`` column of ``attach_branch``."""
+    return (_contains_ignoring_case(F.col("run_id").cast("string"), term, mode)
+            | _contains_ignoring_case(F.col("branch"), term, mode)
+            | _contains_ignoring_case(F.col("period"), term, mode)
+            | _contains_ignoring_case(F.col("note"), term, mode))
 
 
 def match_run_text(runs: DataFrame, branches: DataFrame, term: str | None) -> DataFrame:
@@ -133,10 +144,15 @@ def match_run_text(runs: DataFrame, branches: DataFrame, term: str | None) -> Da
     return with_branch.select("run_id")
 
 
-def divergence_hits(divergences: DataFrame, term: str) -> DataFrame:
-    """Stored divergences whose document or key contains the term (case ignored)."""
-    return divergences.where(_contains_ignoring_case(F.col("document"), term)
-                             | _contains_ignoring_case(F.col("match_key"), term))
+def divergence_hits(divergences: DataFrame, term: str, mode: str = "literal") -> DataFrame:
+    """Stored divergences whose document or key contains the term (case
+    ignored); in pattern mode the term is a LIKE pattern (``%``, ``_``)."""
+    if mode == "pattern":
+        def hit(c):
+            return F.coalesce(F.col(c).ilike(term), F.lit(False))
+        return divergences.where(hit("document") | hit("match_key"))
+    return divergences.where(_contains_ignoring_case(F.col("document"), term, mode)
+                             | _contains_ignoring_case(F.col("match_key"), term, mode))
 
 
 def matching_run_ids(divergences: DataFrame, term: str | None) -> DataFrame:
@@ -166,18 +182,19 @@ SEARCH_COLUMNS = ("run_id", "branch", "period", "executed_at", "difference", "n_
 
 def search_history(runs: DataFrame, branches: DataFrame, divergences: DataFrame,
                    branch: str | None = None, status: str | None = None, start=None, end=None,
-                   term: str | None = None) -> DataFrame:
+                   term: str | None = None, mode: str = "literal") -> DataFrame:
     """Runs passing the branch, status and day filters and, when a term is
     given, hit either in their own fields or through a stored divergence.
-    Newest first."""
+    Newest first. The term is literal by default; ``mode="pattern"`` reads it
+    as a regular expression on run fields and a LIKE pattern on divergences."""
     selected = runs_between(filter_runs(runs, branches, branch, status), start, end)
     selected = attach_branch(selected, branches)
     q = clean_term(term)
     if q:
-        hit_ids = (divergence_hits(divergences, q).select(F.col("run_id").alias("_hit"))
+        hit_ids = (divergence_hits(divergences, q, mode).select(F.col("run_id").alias("_hit"))
                    .distinct())
         selected = (selected.join(hit_ids, selected["run_id"] == hit_ids["_hit"], "left")
-                    .where(text_hit(q) | F.col("_hit").isNotNull())
+                    .where(text_hit(q, mode) | F.col("_hit").isNotNull())
                     .drop("_hit"))
     return selected.select(*SEARCH_COLUMNS).orderBy(*newest_first())
 

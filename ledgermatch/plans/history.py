@@ -71,10 +71,11 @@ def matching_run_ids(spark: SparkSession, tables_dir: str, term: str | None = No
 
 
 def search_history(spark: SparkSession, tables_dir: str, branch: str | None = None,
-                   status: str | None = None, start=None, end=None, term: str | None = None
-                   ) -> DataFrame:
+                   status: str | None = None, start=None, end=None, term: str | None = None,
+                   mode: str = "literal") -> DataFrame:
     return hist.search_history(_runs(spark, tables_dir), _branches(spark, tables_dir),
-                               _divergences(spark, tables_dir), branch, status, start, end, term)
+                               _divergences(spark, tables_dir), branch, status, start, end, term,
+                               mode)
 
 
 def history_summary(spark: SparkSession, tables_dir: str, branch: str | None = None,

@@ -34,8 +34,9 @@ def prepared_ledgers(spark: SparkSession, tables_dir: str, amount_locale: str |
             prep.prepare_receipt(receipt_lines(spark, tables_dir), amount_locale=amount_locale))
 
 
-def matched_keys(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE) -> DataFrame:
-    finance, receipt = prepared_ledgers(spark, tables_dir)
+def matched_keys(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE,
+                 amount_locale: str | None = None) -> DataFrame:
+    finance, receipt = prepared_ledgers(spark, tables_dir, amount_locale)
     return rec.reconcile(finance, receipt, tolerance)
 
 
@@ -110,11 +111,13 @@ def match_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.match_ledgers(*prepared_ledgers(spark, tables_dir))
 
 
-def reconcile_ledgers(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE
-                      ) -> DataFrame:
+def reconcile_ledgers(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE,
+                      amount_locale: str | None = None) -> DataFrame:
     """Every (branch, period, document, series) key classified as OK,
-    one-sided or differing in amount beyond the tolerance."""
-    return matched_keys(spark, tables_dir, tolerance)
+    one-sided or differing in amount beyond the tolerance. Amounts are plain
+    numbers by default (anything else counts as 0); ``amount_locale="pt_BR"``
+    also reads Brazilian notation such as ``R$ 1.234,56``."""
+    return matched_keys(spark, tables_dir, tolerance, amount_locale)
 
 
 def key_difference(spark: SparkSession, tables_dir: str) -> DataFrame:

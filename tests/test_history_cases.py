@@ -92,3 +92,31 @@ def test_run_detail_label(tables):
     assert row.label == "#2 — 103 — 06/2026 — \U0001F534 HAS_DIVERGENCES"
     assert row.note_shown == "-"
     assert hist.run_detail(runs, branches, 99).count() == 0
+
+
+def test_pattern_mode(tables):
+    runs, branches, divergences = tables
+    assert ids(hist.search_history(runs, branches, divergences, term="^fecha", mode="pattern")) == [1]
+    # As a regular expression the term is an alternation: any run field holding "1" matches.
+    assert ids(hist.search_history(runs, branches, divergences, term="1234%|1",
+                                   mode="pattern")) == [3, 2, 1]
+    assert ids(hist.runs_with_document(runs, divergences, "1234%|1")) == []
+    assert ids(hist.search_history(runs, branches, divergences, term="7_7", mode="pattern")) == [3]
+    with pytest.raises(ValueError):
+        hist.search_history(runs, branches, divergences, term="x", mode="fuzzy")
+
+
+def test_brazilian_amounts_in_reconciliation(spark):
+    from ledgermatch.operators import prepare, reconcile as rec
+    # Made-up ledger lines for the test.
+    fin = spark.createDataFrame([("101", "07/2026", "1", "1", "R$ 1.234,56", "2026-07-01")],
+                                "branch string, period string, titulo string, serie string, "
+                                "valor_movto string, dat_transac string")
+    recs = spark.createDataFrame([("101", "07/2026", "1", "1", "1234.56", "2026-07-01")],
+                                 "branch string, period string, documento string, serie string, "
+                                 "credito string, data_trans string")
+    default = rec.reconcile(prepare.prepare_finance(fin), prepare.prepare_receipt(recs)).first()
+    assert default.outcome == "AMOUNT_MISMATCH"
+    brazilian = rec.reconcile(prepare.prepare_finance(fin, amount_locale="pt_BR"),
+                              prepare.prepare_receipt(recs, amount_locale="pt_BR")).first()
+    assert brazilian.outcome == "OK"
