@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgermatch.functions import normalize as fn
 from ledgermatch.operators import prepare as prep

@@ -6,7 +6,6 @@ import os
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from ledgermatch.operators import export
 from ledgermatch.plans import exports, ledgers

@@ -1,6 +1,5 @@
 """Layout rules on small grids built here: sheet choice, header row, roles, acceptance."""
 
-import pytest
 
 from ledgermatch.operators import workbook_layout as wb
 
