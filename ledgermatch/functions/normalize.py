@@ -47,12 +47,12 @@ def _reused(rule):
     be reused by every DataFrame of the same context.
     """
     @functools.wraps(rule)
-    def build(c):
+    def build(c, *args):
         if not isinstance(c, str):
-            return rule(c)
-        key = (rule.__name__, c, id(SparkContext._active_spark_context))
+            return rule(c, *args)
+        key = (rule.__name__, c, args, id(SparkContext._active_spark_context))
         if key not in _BUILT:
-            _BUILT[key] = rule(c)
+            _BUILT[key] = rule(c, *args)
         return _BUILT[key]
     return build
 
@@ -150,24 +150,48 @@ def amount_reader(locale: str | None):
     raise ValueError(f"unsupported amount locale: {locale!r}")
 
 
+# Posting-time layouts accepted by default: ISO date and time, ISO date, day-first date.
+DEFAULT_DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd/MM/yyyy")
+_DATE_FIELDS = (("yyyy", "year"), ("MM", "month"), ("dd", "day"), ("HH", "hour"),
+                ("mm", "minute"), ("ss", "second"))
+
+
+def date_layout(pattern: str) -> tuple[str, dict[str, tuple[int, int]]]:
+    """The digit shape of a fixed-width numeric date pattern and the 1-based
+    position and width of each field (``dd/MM/yyyy`` gives ``99/99/9999``)."""
+    shape, fields = pattern, {}
+    for token, field in _DATE_FIELDS:
+        at = pattern.find(token)
+        if at >= 0:
+            fields[field] = (at + 1, len(token))
+            shape = shape.replace(token, "9" * len(token))
+    if not {"year", "month", "day"} <= fields.keys() or any(ch.isalpha() for ch in shape):
+        raise ValueError(f"unsupported date format {pattern!r}; use yyyy, MM, dd, HH, mm, ss")
+    return shape, fields
+
+
 @_reused
-def coerce_date(c: Column | str) -> Column:
-    """Posting time without a time zone. Accepted after trimming:
-    ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd`` (midnight) and day-first
-    ``dd/MM/yyyy``; each must be a real calendar date and time. Anything else,
-    bare spreadsheet serials included, gives null."""
+def coerce_date(c: Column | str, formats: tuple[str, ...] = DEFAULT_DATE_FORMATS) -> Column:
+    """Posting time without a time zone, read with the first of ``formats``
+    whose layout the trimmed text has; each must be a real calendar date and
+    time, and a date-only format gives midnight. By default: ISO date and
+    time, ISO date, and day-first ``dd/MM/yyyy`` (so ``03/04/2026`` is 3
+    April). Anything else, bare spreadsheet serials included, gives null."""
     t = strip_blanks(c)
     shape = digit_shape(t)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).try_cast("int")
-
     zero = F.lit(0)
-    return (
-        F.when(shape == "9999-99-99 99:99:99", F.try_make_timestamp_ntz(
-            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)))
-        .when(shape == "9999-99-99", F.try_make_timestamp_ntz(
-            part(1, 4), part(6, 2), part(9, 2), zero, zero, zero))
-        .when(shape == "99/99/9999", F.try_make_timestamp_ntz(
-            part(7, 4), part(4, 2), part(1, 2), zero, zero, zero))
-    )
+    result = None
+    for pattern in formats:
+        layout, fields = date_layout(pattern)
+
+        def part(field: str) -> Column:
+            if field not in fields:
+                return zero
+            start, width = fields[field]
+            return F.substring(t, start, width).try_cast("int")
+
+        value = F.try_make_timestamp_ntz(part("year"), part("month"), part("day"), part("hour"),
+                                         part("minute"), part("second"))
+        result = (F.when(shape == layout, value) if result is None
+                  else result.when(shape == layout, value))
+    return result

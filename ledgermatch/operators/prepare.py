@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.normalize import (
-    amount_reader, coerce_date, match_key, normalize_document, normalize_series)
+    DEFAULT_DATE_FORMATS, amount_reader, coerce_date, match_key, normalize_document,
+    normalize_series)
 
 SCOPE = ("branch", "period")
 LEDGER_COLUMNS = ("document", "series", "match_key", "amount", "posted_at")
@@ -51,9 +52,12 @@ def spread_for_cleaning(lines: DataFrame) -> DataFrame:
 
 
 def prepare_ledger(lines: DataFrame, layout: RawLayout, scope=SCOPE,
-                   amount_locale: str | None = None) -> DataFrame:
+                   amount_locale: str | None = None,
+                   date_formats: tuple[str, ...] = DEFAULT_DATE_FORMATS) -> DataFrame:
     """Canonical ledger from raw lines; selects only the columns it needs so
-    the scan reads nothing else."""
+    the scan reads nothing else. ``amount_locale="pt_BR"`` also reads
+    Brazilian amounts; ``date_formats`` lists the accepted posting-date
+    layouts in order of preference."""
     read_amount = amount_reader(amount_locale)
     series = normalize_series(layout.series) if layout.series else F.lit("")
     needed = [*scope, layout.document, layout.amount, layout.posted_at,
@@ -64,18 +68,20 @@ def prepare_ledger(lines: DataFrame, layout: RawLayout, scope=SCOPE,
                         normalize_document(layout.document).alias("document"),
                         series.alias("series"),
                         read_amount(layout.amount).alias("amount"),
-                        coerce_date(layout.posted_at).alias("posted_at")))
+                        coerce_date(layout.posted_at, tuple(date_formats)).alias("posted_at")))
     return prepared.select(*scope, "document", "series",
                            match_key("document", "series").alias("match_key"),
                            "amount", "posted_at")
 
 
-def prepare_finance(lines: DataFrame, scope=SCOPE, amount_locale: str | None = None) -> DataFrame:
-    return prepare_ledger(lines, FINANCE_LAYOUT, scope, amount_locale)
+def prepare_finance(lines: DataFrame, scope=SCOPE, amount_locale: str | None = None,
+                    date_formats: tuple[str, ...] = DEFAULT_DATE_FORMATS) -> DataFrame:
+    return prepare_ledger(lines, FINANCE_LAYOUT, scope, amount_locale, date_formats)
 
 
-def prepare_receipt(lines: DataFrame, scope=SCOPE, amount_locale: str | None = None) -> DataFrame:
-    return prepare_ledger(lines, RECEIPT_LAYOUT, scope, amount_locale)
+def prepare_receipt(lines: DataFrame, scope=SCOPE, amount_locale: str | None = None,
+                    date_formats: tuple[str, ...] = DEFAULT_DATE_FORMATS) -> DataFrame:
+    return prepare_ledger(lines, RECEIPT_LAYOUT, scope, amount_locale, date_formats)
 
 
 def distinct_raw_values(finance_lines: DataFrame, receipt_lines: DataFrame,

@@ -49,3 +49,24 @@ def test_restart_consumes_new_files_once(spark, odd_dir):
     expected = ledgers.reconcile_ledgers(spark, odd_dir)
     assert result.exceptAll(expected).count() == 0
     assert expected.exceptAll(result).count() == 0
+
+
+def test_kpi_restart_counts_each_run_once(spark, odd_dir):
+    from ledgermatch.streaming import kpi_stream
+    work = tempfile.mkdtemp(prefix="kpi-restart-")
+    runs_dir = os.path.join(work, "runs")
+    runs = read_table(spark, odd_dir, "runs")
+    runs.where(F.col("run_id") % 2 == 0).write.mode("append").parquet(runs_dir)
+
+    def run():
+        q = kpi_stream.start_kpi_stream(spark, FileStream(runs_dir, max_files_per_trigger=1),
+                                        runs.schema, os.path.join(work, "out"),
+                                        os.path.join(work, "checkpoint"))
+        q.awaitTermination()
+
+    run()
+    runs.where(F.col("run_id") % 2 == 1).write.mode("append").parquet(runs_dir)
+    run()
+    run()
+    assert_same_rows(kpi_stream.current_kpis(spark, os.path.join(work, "out")),
+                     history_sql.DASHBOARD_KPIS_SQL, odd_dir)

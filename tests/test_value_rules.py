@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import locale_br as br
@@ -81,3 +83,13 @@ def test_dates_and_paths(spark):
     assert paths == ["101/07-2026/financeiro/20260801_090000_a_b_.xlsx",
                      "101/sem-periodo/recebimento/20260801_090000_arquivo.xlsx",
                      "101/07-2026/recebimento/20260801_090000_in_box_1_.xlsx"]
+
+
+def test_configured_date_formats(spark):
+    month_first = ("yyyy-MM-dd", "MM/dd/yyyy", "yyyyMMdd")
+    got = apply(spark, lambda c: fn.coerce_date(c, month_first),
+                ["03/04/2026", "2026-07-01", "20260701", "31/12/2026", "2026-07-01 10:00:00"])
+    assert got == [dt.datetime(2026, 3, 4), dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 1),
+                   None, None]
+    with pytest.raises(ValueError):
+        fn.date_layout("dd/MMM/yyyy")
