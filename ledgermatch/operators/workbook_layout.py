@@ -189,14 +189,37 @@ def _checked(manifest: DataFrame, roles: DataFrame) -> DataFrame:
                           missing.alias("missing"), available.alias("available"))
 
 
-def file_plan(manifest: DataFrame, sheet_rows: DataFrame) -> dict[str, DataFrame]:
+ROLES = ("document", "amount", "date", "series")
+
+
+def apply_role_overrides(roles: DataFrame, overrides: DataFrame | None) -> DataFrame:
+    """Replace detected role positions with explicit ones.
+
+    ``overrides`` holds ``path, role, position`` (role one of document,
+    amount, date, series; 0-based position), for files whose headers mislead
+    the keyword rules. Other roles and files keep what was detected.
+    """
+    if overrides is None:
+        return roles
+    pinned = overrides.groupBy("path").agg(*[
+        F.max(F.when(F.col("role") == role, F.col("position"))).cast("int").alias(f"_{role}")
+        for role in ROLES])
+    with_pins = roles.join(pinned, "path", "left")
+    return with_pins.select(
+        "path", "side",
+        *[F.coalesce(f"_{role}", f"{role}_pos").alias(f"{role}_pos") for role in ROLES],
+        "available")
+
+
+def file_plan(manifest: DataFrame, sheet_rows: DataFrame,
+              role_overrides: DataFrame | None = None) -> dict[str, DataFrame]:
     """All per-file decisions, each a small table keyed by path (per file, or
     per file and column), computed once. The decoded rows are read twice:
     once for sheets and headers, once for the non-empty columns."""
     located = materialize(locate_sheets(manifest, sheet_rows))
     kept = materialize(drop_empty_columns(located, sheet_rows))
-    files = materialize(_checked(manifest, map_columns(kept, located))
-                        .join(located.drop("side"), "path", "left"))
+    roles = apply_role_overrides(map_columns(kept, located), role_overrides)
+    files = materialize(_checked(manifest, roles).join(located.drop("side"), "path", "left"))
     return {"located": located, "kept": kept,
             "roles": files.where(F.col("sheet_idx").isNotNull()).select(
                 "path", "side", "document_pos", "amount_pos", "date_pos", "series_pos"),

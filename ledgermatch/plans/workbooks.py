@@ -97,7 +97,7 @@ def run_workbook_job(spark: SparkSession, manifest: DataFrame, sheet_rows: DataF
                      branches: DataFrame, store: HistoryStore, report_dir: str,
                      executed_at: datetime, tolerance=rec.DEFAULT_TOLERANCE,
                      uploads: DataFrame | None = None, archive_dir: str | None = None,
-                     job_id: str | None = None) -> dict:
+                     job_id: str | None = None, role_overrides: DataFrame | None = None) -> dict:
     """The whole upload job over every branch and period at once.
 
     1. decide each workbook's layout and write the acceptance report of the
@@ -107,10 +107,13 @@ def run_workbook_job(spark: SparkSession, manifest: DataFrame, sheet_rows: DataF
     3. reconcile the scopes that have both sides and no rejected file;
     4. append their runs and divergences to ``store`` (divergences first).
 
+    ``role_overrides`` (``path, role, position``) pins column roles of files
+    whose headers mislead the keyword rules.
+
     Returns the DataFrames of each step, read back from what was written.
     """
     rec.check_tolerance(tolerance)
-    plan = wb.file_plan(manifest, sheet_rows)
+    plan = wb.file_plan(manifest, sheet_rows, role_overrides)
     report_dir = report_dir.rstrip("/")
     plan["report"].where(~F.col("accepted")).write.parquet(f"{report_dir}/rejected_files")
     wb.missing_side_scopes(manifest, plan["report"]).write.parquet(f"{report_dir}/held_back_scopes")

@@ -91,3 +91,14 @@ def test_file_without_rows_is_rejected(spark):
     assert report["ghost.xlsx"] == (False, ["document", "amount", "date"], [])
     held = wb.missing_side_scopes(m, wb.file_plan(m, r)["report"]).collect()
     assert [(h.reason, h.rejected_files) for h in held] == [("REJECTED_FILE", 1)]
+
+
+def test_role_overrides(spark):
+    files = {"r.xlsx": ("receipt", [("Receb", [["Documento", "Tipo Documento", "Crédito", "Data Trans"],
+                                               ["0042", "NF", "3", "2026-07-01"]])])}
+    m, r = grids(spark, files)
+    detected = wb.file_plan(m, r)
+    assert [x.document for x in wb.ingest_ledgers(m, r, detected).collect()] == ["NF"]
+    pins = spark.createDataFrame([("r.xlsx", "document", 0)], "path string, role string, position int")
+    pinned = wb.file_plan(m, r, pins)
+    assert [x.document for x in wb.ingest_ledgers(m, r, pinned).collect()] == ["42"]
