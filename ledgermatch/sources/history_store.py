@@ -13,10 +13,13 @@ Write order makes restarts safe without transactions:
 3. the runs are appended last.
 
 Readers see appended divergences only through appended runs, so the orphans
-of a stopped attempt stay invisible. New ids are taken above every id present
-in any table, orphans included, so orphans are never adopted. A restarted job
-(same job id) skips the scopes its earlier attempt already stored. Deleting
-runs writes tombstones, so ids are never reused.
+of a stopped attempt stay invisible. Ids come from a small high-water-mark
+table: before writing any divergence, an attempt records the largest run and
+divergence ids it will use, and the next attempt starts above every mark, so
+orphans are never adopted and ids are never reused. Only the first job of a
+store scans the base tables, to seed the marks. A restarted job (same job id)
+skips the scopes its earlier attempt already stored. Deleting runs writes
+tombstones.
 """
 
 from __future__ import annotations
@@ -127,7 +130,7 @@ class HistoryStore:
 
     def _max_of(self, column: str, names: tuple[str, ...]) -> int:
         """Largest ``column`` over the base and appended tables, orphans and
-        deleted runs included. One small aggregate per table."""
+        deleted runs included; used only to seed the id marks."""
         best = 0
         for name in names:
             for df in (self._base(name), self._read_appended(name)):
@@ -137,6 +140,21 @@ class HistoryStore:
                         best = max(best, int(value))
         return best
 
+    def id_floors(self) -> tuple[int, int]:
+        """Largest run id and divergence id ever handed out (two numbers)."""
+        marks = self._read_appended("id_marks")
+        if marks is not None:
+            row = marks.agg(F.max("max_run_id"), F.max("max_divergence_id")).first()
+            return int(row[0]), int(row[1])
+        return (self._max_of("run_id", ("runs", "divergences")),
+                self._max_of("divergence_id", ("divergences",)))
+
+    def _mark(self, job_id: str, max_run_id: int, max_divergence_id: int) -> None:
+        self.spark.createDataFrame(
+            [(job_id, uuid.uuid4().hex, max_run_id, max_divergence_id)],
+            "job_id string, attempt string, max_run_id long, max_divergence_id long",
+        ).write.mode("append").parquet(self._path("id_marks"))
+
     # ------------------------------------------------------------ writers
     def append_reconciliation(self, matched: DataFrame, branches: DataFrame, tolerance,
                               executed_at: datetime, job_id: str | None = None,
@@ -168,7 +186,8 @@ class HistoryStore:
             records = records.withColumn("finance_file", F.lit(None).cast("string")) \
                 .withColumn("receipt_file", F.lit(None).cast("string"))
 
-        first_run = self._max_of("run_id", ("runs", "divergences")) + 1
+        run_floor, divergence_floor = self.id_floors()
+        first_run = run_floor + 1
         numbered = with_position(records, [], [F.col("branch").asc(), F.col("period").asc()],
                                  name="_n", sort_result=False)
         new_runs = numbered.select(
@@ -183,7 +202,7 @@ class HistoryStore:
         new_runs.write.parquet(f"{staging}/runs")
         new_runs = self.spark.read.parquet(f"{staging}/runs")
 
-        first_divergence = self._max_of("divergence_id", ("divergences",)) + 1
+        first_divergence = divergence_floor + 1
         divergent = rec.list_divergences(matched).join(
             new_runs.select("branch", "period", "run_id"), list(SCOPE))
         numbered = with_position(divergent, [], [F.col("run_id").asc(), F.col("document").asc(),
@@ -197,6 +216,9 @@ class HistoryStore:
             F.to_date("receipt_date").alias("receipt_date"),
             "finance_amount", "receipt_amount", "difference", "outcome",
             F.lit(job_id).alias("job_id"))
+        # The mark goes first: whatever this attempt writes stays below it.
+        self._mark(job_id, max(run_floor, run_floor + new_runs.count()),
+                   max(divergence_floor, divergence_floor + numbered.count()))
         (new_divergences.write.mode("append").partitionBy("job_id")
          .parquet(self._path("divergences")))
         new_runs.write.mode("append").partitionBy("job_id").parquet(self._path("runs"))
