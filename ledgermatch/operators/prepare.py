@@ -48,7 +48,9 @@ def spread_for_cleaning(lines: DataFrame) -> DataFrame:
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:
         return lines
-    return lines.repartition(cores)
+    # Hashing every column is deterministic without the local sort a
+    # round-robin spread needs, and lines of one hot document still scatter.
+    return lines.repartition(cores, *lines.columns)
 
 
 def prepare_ledger(lines: DataFrame, layout: RawLayout, scope=SCOPE,
