@@ -214,10 +214,11 @@ def apply_role_overrides(roles: DataFrame, overrides: DataFrame | None) -> DataF
 def file_plan(manifest: DataFrame, sheet_rows: DataFrame,
               role_overrides: DataFrame | None = None) -> dict[str, DataFrame]:
     """All per-file decisions, each a small table keyed by path (per file, or
-    per file and column), computed once. The decoded rows are read twice:
-    once for sheets and headers, once for the non-empty columns."""
+    per file and column). The decoded rows are read twice: once for sheets
+    and headers, once for the non-empty columns. Tables used by several later
+    steps are written once and read back."""
     located = materialize(locate_sheets(manifest, sheet_rows))
-    kept = materialize(drop_empty_columns(located, sheet_rows))
+    kept = drop_empty_columns(located, sheet_rows)
     roles = apply_role_overrides(map_columns(kept, located), role_overrides)
     files = materialize(_checked(manifest, roles).join(located.drop("side"), "path", "left"))
     return {"located": located, "kept": kept,
