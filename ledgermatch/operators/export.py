@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgermatch.functions import locale_br as br
-from ledgermatch.operators.history import STORED_DIVERGENCE_COLUMNS
-from ledgermatch.operators.ranking import with_position
 from ledgermatch.operators.reconcile import DIVERGENCE_COLUMNS
 from ledgermatch.sources.workbooks import group_sizes, workbooks_by_group
 from ledgermatch.sources.xlsx import MAX_SHEET_ROWS
@@ -57,36 +55,29 @@ def divergence_workbooks(ranked: DataFrame) -> DataFrame:
 
 
 def stored_divergence_workbooks(divergences: DataFrame, runs: DataFrame) -> DataFrame:
-    """One workbook per stored run with divergences, in signed-difference
-    order, ids kept, dates and money already rendered as Brazilian text."""
+    """One workbook per stored run with divergences, by signed difference
+    (largest first, then document, series and id), ids kept, dates and money
+    already rendered as Brazilian text. A run's rows are ordered inside the
+    task that writes its workbook."""
     owned = divergences.join(runs.select("run_id"), "run_id", "left_semi")
-    ranked = _ranked_per_run(owned)
-    text = ranked.select(
-        "run_id", "position", "divergence_id", "document", "series", "match_key",
-        br.format_br_date("finance_date").alias("finance_date"),
-        br.format_br_date("receipt_date").alias("receipt_date"),
+    text = owned.select(
+        "run_id", "divergence_id", "document", "series", "match_key",
+        F.coalesce(br.format_br_date("finance_date"), F.lit("")).alias("finance_date"),
+        F.coalesce(br.format_br_date("receipt_date"), F.lit("")).alias("receipt_date"),
         br.format_br_money("finance_amount").alias("finance_amount"),
         br.format_br_money("receipt_amount").alias("receipt_amount"),
-        br.format_br_money("difference").alias("difference"), "outcome")
-    text = text.select(*[F.coalesce(F.col(c), F.lit("")).alias(c)
-                         if c in ("finance_date", "receipt_date") else F.col(c)
-                         for c in text.columns])
+        br.format_br_money("difference").alias("difference_text"),
+        F.col("difference").alias("_difference"), "outcome")
     columns = ["divergence_id", "run_id", "document", "series", "match_key", "finance_date",
-               "receipt_date", "finance_amount", "receipt_amount", "difference", "outcome"]
+               "receipt_date", "finance_amount", "receipt_amount", "difference_text", "outcome"]
     fitting = text.join(group_sizes(text, ["run_id"]).where(F.col("rows") < MAX_SHEET_ROWS)
                         .select("run_id"), "run_id", "left_semi")
-    return workbooks_by_group(fitting, ["run_id"], "position", columns, STORED_DIVERGENCE_HEADERS,
+    order = [("_difference", False), ("document", True), ("series", True), ("divergence_id", True)]
+    return workbooks_by_group(fitting, ["run_id"], order, columns, STORED_DIVERGENCE_HEADERS,
                               DIVERGENCE_SHEET,
                               lambda key: f"divergencias_execucao_{key['run_id']}.xlsx")
 
 
-def _ranked_per_run(divergences: DataFrame) -> DataFrame:
-    return with_position(divergences.select(*STORED_DIVERGENCE_COLUMNS), ["run_id"],
-                         [F.col("difference").desc(), F.col("document").asc(),
-                          F.col("series").asc(), F.col("divergence_id").asc()],
-                         sort_result=False)
-
-
 # Written for a missing value, so that an empty text value stays distinct from it.
 NULL_MARKER = "\\N"
 CSV_COLUMNS = ("branch", "period", "position", *DIVERGENCE_COLUMNS)

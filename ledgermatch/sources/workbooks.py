@@ -67,19 +67,22 @@ def _cell_value(v):
     return v
 
 
-def workbooks_by_group(rows: DataFrame, group: Sequence[str], order: str, columns: Sequence[str],
+def workbooks_by_group(rows: DataFrame, group: Sequence[str], order, columns: Sequence[str],
                        headers: Sequence[str], sheet_name: str, file_name) -> DataFrame:
     """One workbook per ``group``: a single sheet with a header line and the
-    group's rows ordered by ``order``. ``file_name`` maps the group's key
-    values (a dict) to the file name. Returns the group columns plus
-    ``file_name``, ``rows`` and ``content``."""
+    group's rows in ``order`` (a column name, or ``(column, ascending)``
+    pairs; the group is already in one task, so it is sorted there).
+    ``file_name`` maps the group's key values (a dict) to the file name.
+    Returns the group columns plus ``file_name``, ``rows`` and ``content``."""
+    keys = [(order, True)] if isinstance(order, str) else list(order)
     group = list(group)
     columns = list(columns)
     out_schema = (", ".join(f"{g} {dict(rows.dtypes)[g]}" for g in group)
                   + ", file_name string, rows long, content binary")
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
+        pdf = pdf.sort_values([k for k, _ in keys], ascending=[a for _, a in keys],
+                              kind="stable")
         if len(pdf) + 1 > MAX_SHEET_ROWS:
             raise ValueError("group exceeds one sheet; use the delimited-text export")
         body = [[_cell_value(v) for v in rec] for rec in pdf[columns].itertuples(index=False)]
@@ -89,7 +92,7 @@ def workbooks_by_group(rows: DataFrame, group: Sequence[str], order: str, column
                               "content": content}])
 
     ship_package(rows.sparkSession)
-    needed = list(dict.fromkeys([*group, order, *columns]))
+    needed = list(dict.fromkeys([*group, *[k for k, _ in keys], *columns]))
     return rows.select(*needed).groupBy(*group).applyInPandas(build, out_schema)
 
 

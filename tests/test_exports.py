@@ -76,3 +76,11 @@ def test_archive_never_overwrites(spark):
     stored = spark.read.parquet(os.path.join(archive, "objects"))
     assert [(r.archive_path, bytes(r.content)) for r in stored.collect()] == [
         ("101/07-2026/recebimento/20260801_090000_c.xlsx", b"3")]
+
+
+def test_stored_workbook_order(spark, sf_small):
+    from ledgermatch.plans import history
+    first = exports.export_stored_divergences(spark, sf_small).orderBy("run_id").first()
+    rows = [cells for _, _, _, cells in decode_workbook(bytes(first.content))][1:]
+    expected = history.stored_divergences(spark, sf_small, first.run_id).collect()
+    assert [int(c[0]) for c in rows] == [r.divergence_id for r in expected]
