@@ -61,6 +61,7 @@ def resolve_branch(codes: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def active_branches(branches: DataFrame) -> DataFrame:
+    """Active branches numbered by code, then id."""
     active = branches.where(F.col("active")).select("branch_id", "code", "name")
     ranked = with_position(active, [], [F.col("code").asc(), F.col("branch_id").asc()])
     return ranked.select("position", "branch_id", "code", "name")
@@ -137,6 +138,7 @@ def text_hit(term: str, mode: str = "literal") -> Column:
 
 
 def match_run_text(runs: DataFrame, branches: DataFrame, term: str | None) -> DataFrame:
+    """Ids of runs whose own fields contain the term (all runs for a blank term)."""
     q = clean_term(term)
     with_branch = attach_branch(runs, branches)
     if q:
@@ -259,12 +261,14 @@ def finish_kpis(aggregated: DataFrame) -> DataFrame:
 
 def dashboard_kpis(runs: DataFrame, branches: DataFrame, branch: str | None = None,
                    status: str | None = None) -> DataFrame:
+    """Indicators over cleaned runs; no row when no run passes."""
     cleaned = clean_run_metrics(filter_runs(runs, branches, branch, status))
     return finish_kpis(cleaned.agg(*kpi_aggregates()))
 
 
 def runs_by_branch(runs: DataFrame, branches: DataFrame, branch: str | None = None,
                    status: str | None = None) -> DataFrame:
+    """Run count per branch code, numbered largest first."""
     counted = (attach_branch(filter_runs(runs, branches, branch, status), branches)
                .groupBy("branch").agg(F.count(F.lit(1)).alias("runs")))
     ranked = with_position(counted, [], [F.col("runs").desc(), F.col("branch").asc()])
@@ -273,6 +277,7 @@ def runs_by_branch(runs: DataFrame, branches: DataFrame, branch: str | None = No
 
 def runs_by_month(runs: DataFrame, branches: DataFrame, branch: str | None = None,
                   status: str | None = None) -> DataFrame:
+    """Run count per UTC execution month, dated runs only."""
     month = F.date_format(br.utc_wall_clock("executed_at"), "yyyy-MM")
     return (filter_runs(runs, branches, branch, status)
             .where(F.col("executed_at").isNotNull())
@@ -294,6 +299,7 @@ def latest_runs(runs: DataFrame, branches: DataFrame, branch: str | None = None,
 
 
 def run_history(runs: DataFrame, branches: DataFrame, branch: str | None = None) -> DataFrame:
+    """Passing runs numbered newest first."""
     listed = attach_branch(filter_runs(runs, branches, branch), branches).select(
         "run_id", "branch", "period", "executed_at", "finance_total", "receipt_total",
         "difference", "n_divergences", "status", "note")
@@ -332,6 +338,7 @@ def stored_divergences(divergences: DataFrame, run_id: int) -> DataFrame:
 
 
 def ranked_divergences(divergences: DataFrame) -> DataFrame:
+    """Stored divergences numbered by signed difference, largest first."""
     one = divergences.select(*STORED_DIVERGENCE_COLUMNS)
     ranked = with_position(one, [], [F.col("difference").desc(), F.col("document").asc(),
                                      F.col("series").asc(), F.col("divergence_id").asc()])

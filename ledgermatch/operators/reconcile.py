@@ -63,6 +63,7 @@ def utc_instant(executed_at: datetime) -> datetime:
 
 
 def side_tagged(finance: DataFrame, receipt: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """Both prepared ledgers in one table, flagged by ``is_finance``."""
     cols = [*scope, "document", "series", "amount", "posted_at"]
     return (finance.select(*cols, F.lit(True).alias("is_finance"))
             .unionByName(receipt.select(*cols, F.lit(False).alias("is_finance"))))
@@ -159,15 +160,18 @@ def finish_matched(paired: DataFrame, tolerance=DEFAULT_TOLERANCE,
 
 
 def key_difference(matched: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """Amounts and difference per key."""
     return matched.select(*scope, "document", "series", "finance_amount", "receipt_amount",
                           "difference")
 
 
 def classify(matched: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """The outcome per key."""
     return matched.select(*scope, "document", "series", "outcome")
 
 
 def flag_date_drift(matched: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """The date-drift flag per key."""
     return matched.select(*scope, "document", "series", "date_drift")
 
 
@@ -219,6 +223,7 @@ def _outcome_count(outcome: str) -> Column:
 
 
 def outcome_counts(matched: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """Divergences per outcome, OK keys and date drifts per scope."""
     return matched.groupBy(*scope).agg(
         F.count_if(F.col("outcome") != OK).alias("n_divergences"),
         _outcome_count(FINANCE_ONLY).alias("n_finance_only"),

@@ -94,10 +94,12 @@ def locate_sheets(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 
 def select_sheet(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """The chosen sheet of each file."""
     return locate_sheets(manifest, sheet_rows).select("path", "side", "sheet_idx", "sheet_name")
 
 
 def detect_header(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """The header row of each file's chosen sheet."""
     return locate_sheets(manifest, sheet_rows).select("path", "header_row_idx")
 
 
@@ -275,6 +277,7 @@ def missing_side_scopes(manifest: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def reconcilable_scopes(manifest: DataFrame, report: DataFrame) -> DataFrame:
+    """Scopes with both sides and no rejected file."""
     status = scope_status(manifest, report)
     return status.where((F.col("finance_files") > 0) & (F.col("receipt_files") > 0)
                         & (F.col("rejected_files") == 0)).select("branch", "period")

@@ -15,16 +15,19 @@ from ledgermatch.sources.tables import read_table
 
 def export_divergences(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE
                        ) -> DataFrame:
+    """One workbook of divergences per branch and period that has any."""
     return export.divergence_workbooks(ledgers.rank_divergences(spark, tables_dir, tolerance))
 
 
 def export_stored_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One workbook per stored run with its divergences as report text."""
     return export.stored_divergence_workbooks(read_table(spark, tables_dir, "divergences"),
                                               read_table(spark, tables_dir, "runs"))
 
 
 def export_divergences_csv(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE,
                            out_dir: str | None = None) -> DataFrame:
+    """Divergences written as delimited text, one folder per scope, read back."""
     out = out_dir or new_work_dir(spark, "divergences-csv")
     return export.write_divergences_csv(spark, ledgers.rank_divergences(spark, tables_dir, tolerance),
                                         out)

@@ -32,10 +32,12 @@ def _newest_run_id(runs: DataFrame) -> DataFrame:
 
 
 def active_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active branches numbered by code."""
     return hist.active_branches(_branches(spark, tables_dir))
 
 
 def attach_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run with the code of its active branch ('' otherwise)."""
     return hist.attach_branch(_runs(spark, tables_dir).select("run_id", "branch_id"),
                               _branches(spark, tables_dir)).select("run_id", "branch_id", "branch")
 
@@ -48,31 +50,37 @@ def resolve_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_runs(spark: SparkSession, tables_dir: str, branch: str | None = None,
                 status: str | None = None) -> DataFrame:
+    """Runs of one branch code and one status, either filter optional."""
     return hist.filter_runs(_runs(spark, tables_dir), _branches(spark, tables_dir), branch,
                             status).select(*hist.RUN_COLUMNS)
 
 
 def runs_between(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Runs executed on an inclusive range of UTC days, either end optional."""
     return hist.runs_between(_runs(spark, tables_dir), start, end).select("run_id", "executed_at")
 
 
 def match_run_text(spark: SparkSession, tables_dir: str, term: str | None = None) -> DataFrame:
+    """Runs whose id, branch code, period or note contains the term."""
     return hist.match_run_text(_runs(spark, tables_dir), _branches(spark, tables_dir), term)
 
 
 def runs_with_document(spark: SparkSession, tables_dir: str, term: str | None = None
                        ) -> DataFrame:
+    """Stored runs with a divergence whose document or key contains the term."""
     return hist.runs_with_document(_runs(spark, tables_dir), _divergences(spark, tables_dir),
                                    term)
 
 
 def matching_run_ids(spark: SparkSession, tables_dir: str, term: str | None = None) -> DataFrame:
+    """Distinct run ids of divergences hit by the term, stored or not."""
     return hist.matching_run_ids(_divergences(spark, tables_dir), term)
 
 
 def search_history(spark: SparkSession, tables_dir: str, branch: str | None = None,
                    status: str | None = None, start=None, end=None, term: str | None = None,
                    mode: str = "literal") -> DataFrame:
+    """Runs passing every given filter, newest first."""
     return hist.search_history(_runs(spark, tables_dir), _branches(spark, tables_dir),
                                _divergences(spark, tables_dir), branch, status, start, end, term,
                                mode)
@@ -81,38 +89,45 @@ def search_history(spark: SparkSession, tables_dir: str, branch: str | None = No
 def history_summary(spark: SparkSession, tables_dir: str, branch: str | None = None,
                     status: str | None = None, start=None, end=None, term: str | None = None
                     ) -> DataFrame:
+    """Runs, divergent runs, divergences and difference of a search result."""
     return hist.history_summary(
         search_history(spark, tables_dir, branch, status, start, end, term))
 
 
 def clean_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run metrics with missing counts and differences as zero."""
     return hist.clean_run_metrics(_runs(spark, tables_dir))
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str, branch: str | None = None,
                    status: str | None = None) -> DataFrame:
+    """Management indicators over the runs passing the filters."""
     return hist.dashboard_kpis(_runs(spark, tables_dir), _branches(spark, tables_dir), branch,
                                status)
 
 
 def runs_by_branch(spark: SparkSession, tables_dir: str, branch: str | None = None,
                    status: str | None = None) -> DataFrame:
+    """Run count per branch code, largest first."""
     return hist.runs_by_branch(_runs(spark, tables_dir), _branches(spark, tables_dir), branch,
                                status)
 
 
 def runs_by_month(spark: SparkSession, tables_dir: str, branch: str | None = None,
                   status: str | None = None) -> DataFrame:
+    """Run count per UTC execution month."""
     return hist.runs_by_month(_runs(spark, tables_dir), _branches(spark, tables_dir), branch,
                               status)
 
 
 def latest_runs(spark: SparkSession, tables_dir: str, branch: str | None = None,
                 status: str | None = None) -> DataFrame:
+    """The ten most recently executed runs."""
     return hist.latest_runs(_runs(spark, tables_dir), _branches(spark, tables_dir), branch, status)
 
 
 def run_history(spark: SparkSession, tables_dir: str, branch: str | None = None) -> DataFrame:
+    """All runs newest first with totals, status and note."""
     return hist.run_history(_runs(spark, tables_dir), _branches(spark, tables_dir), branch)
 
 
@@ -136,29 +151,36 @@ def stored_divergences(spark: SparkSession, tables_dir: str, run_id: int | None
 
 
 def latest_run_per_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest run of each branch and period, with the run count."""
     return hist.latest_run_per_scope(_runs(spark, tables_dir))
 
 
 def rerun_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Divergent keys resolved or new between consecutive runs of a scope."""
     return hist.rerun_changes(_runs(spark, tables_dir), _divergences(spark, tables_dir))
 
 
 def branch_divergence_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored divergences per branch code and outcome."""
     return hist.branch_divergence_totals(_divergences(spark, tables_dir), _runs(spark, tables_dir),
                                          _branches(spark, tables_dir))
 
 
 def format_br_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run totals and differences as Brazilian currency text."""
     return hist.format_br_amounts(_runs(spark, tables_dir))
 
 
 def format_br_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The OK-run rate of each branch as Brazilian percentage text."""
     return hist.format_br_rates(_runs(spark, tables_dir))
 
 
 def format_report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Execution times as ISO and day-first report text (UTC)."""
     return hist.format_report_dates(_runs(spark, tables_dir))
 
 
 def build_archive_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive path of every uploaded workbook."""
     return hist.build_archive_paths(read_table(spark, tables_dir, "ledger_files"))

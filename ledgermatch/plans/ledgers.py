@@ -20,21 +20,25 @@ from ledgermatch.sources.tables import read_table
 
 
 def finance_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw finance ledger export."""
     return read_table(spark, tables_dir, "finance_lines")
 
 
 def receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw receipts ledger export."""
     return read_table(spark, tables_dir, "receipt_lines")
 
 
 def prepared_ledgers(spark: SparkSession, tables_dir: str, amount_locale: str | None = None
                      ) -> tuple[DataFrame, DataFrame]:
+    """Both ledgers in canonical form (finance, receipts)."""
     return (prep.prepare_finance(finance_lines(spark, tables_dir), amount_locale=amount_locale),
             prep.prepare_receipt(receipt_lines(spark, tables_dir), amount_locale=amount_locale))
 
 
 def matched_keys(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE,
                  amount_locale: str | None = None) -> DataFrame:
+    """Every key of both ledgers, paired and classified."""
     finance, receipt = prepared_ledgers(spark, tables_dir, amount_locale)
     return rec.reconcile(finance, receipt, tolerance)
 
@@ -81,32 +85,39 @@ def coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The canonical finance ledger; lines without a document are dropped."""
     return prep.prepare_finance(finance_lines(spark, tables_dir))
 
 
 def prepare_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The canonical receipts ledger (credits only); lines without a document are dropped."""
     return prep.prepare_receipt(receipt_lines(spark, tables_dir))
 
 
 def build_match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct normalised (document, series) pair with its display key."""
     return prep.build_match_keys(*prepared_ledgers(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- reconciliation
 
 def input_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, distinct keys and undated lines per branch, period and side."""
     return rec.input_quality(*prepared_ledgers(spark, tables_dir))
 
 
 def approx_input_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The input profile with a sketched distinct-key count, in one pass."""
     return rec.approx_input_quality(*prepared_ledgers(spark, tables_dir))
 
 
 def totals_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount sum, earliest date, line count and undated lines per side and key."""
     return rec.totals_by_key(*prepared_ledgers(spark, tables_dir))
 
 
 def match_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both sides' totals per key with presence flags (null for an absent side)."""
     return rec.match_ledgers(*prepared_ledgers(spark, tables_dir))
 
 
@@ -120,37 +131,45 @@ def reconcile_ledgers(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAUL
 
 
 def key_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finance minus receipt per key, an absent side counting as zero."""
     return rec.key_difference(matched_keys(spark, tables_dir))
 
 
 def classify(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE) -> DataFrame:
+    """The outcome of every key."""
     return rec.classify(matched_keys(spark, tables_dir, tolerance))
 
 
 def flag_date_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the earliest dates of both sides fall on different days, per key."""
     return rec.flag_date_drift(matched_keys(spark, tables_dir))
 
 
 def list_divergences(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE
                      ) -> DataFrame:
+    """The keys that are not OK, with dates, amounts, difference and outcome."""
     return rec.list_divergences(matched_keys(spark, tables_dir, tolerance))
 
 
 def rank_divergences(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE
                      ) -> DataFrame:
+    """Divergences numbered per scope by absolute difference, largest first."""
     return rec.rank_divergences(matched_keys(spark, tables_dir, tolerance))
 
 
 def date_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose dates differ, numbered per scope by latest finance date."""
     return rec.date_drift_report(matched_keys(spark, tables_dir))
 
 
 def ledger_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finance and receipt totals and their difference per scope, in cents."""
     return rec.ledger_totals(matched_keys(spark, tables_dir))
 
 
 def outcome_counts(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE
                    ) -> DataFrame:
+    """Divergences per outcome, OK keys and date drifts per scope."""
     return rec.outcome_counts(matched_keys(spark, tables_dir, tolerance))
 
 

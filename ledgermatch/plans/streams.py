@@ -16,6 +16,7 @@ from ledgermatch.streaming.reconcile_stream import FileStream
 
 def stream_reconcile(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE,
                      work_dir: str | None = None) -> DataFrame:
+    """The reconciliation kept by a streaming job over both ledgers, once all input is consumed."""
     work = work_dir or new_work_dir(spark, "stream-reconcile")
     query = reconcile_stream.start_reconcile_stream(
         spark,
@@ -30,6 +31,7 @@ def stream_reconcile(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT
 
 def stream_dashboard_kpis(spark: SparkSession, tables_dir: str, work_dir: str | None = None
                           ) -> DataFrame:
+    """The indicators kept by a streaming job over the runs, once all input is consumed."""
     work = work_dir or new_work_dir(spark, "stream-kpis")
     query = kpi_stream.start_kpi_stream(
         spark, FileStream(tables_dir, "runs.parquet"), read_table(spark, tables_dir, "runs").schema,

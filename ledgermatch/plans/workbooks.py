@@ -23,14 +23,17 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def select_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data sheet chosen for each uploaded workbook."""
     return wb.select_sheet(*_inputs(spark, tables_dir))
 
 
 def detect_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The header row of each workbook's chosen sheet."""
     return wb.detect_header(*_inputs(spark, tables_dir))
 
 
 def drop_empty_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns holding a value below the header, with their header cells."""
     return wb.file_plan(*_inputs(spark, tables_dir))["kept"]
 
 
@@ -41,22 +44,27 @@ def _roles_of(spark, tables_dir, side: str) -> DataFrame:
 
 
 def map_finance_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document, amount, date and series positions of each finance workbook."""
     return _roles_of(spark, tables_dir, "finance")
 
 
 def map_receipt_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document, amount, date and series positions of each receipts workbook."""
     return _roles_of(spark, tables_dir, "receipt")
 
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acceptance of each workbook with its missing roles and available headers."""
     return wb.file_plan(*_inputs(spark, tables_dir))["report"]
 
 
 def ingest_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared ledger lines of every accepted workbook."""
     return wb.ingest_ledgers(*_inputs(spark, tables_dir))
 
 
 def missing_side_scopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scopes held back for a missing side or a rejected file."""
     manifest, rows = _inputs(spark, tables_dir)
     return wb.missing_side_scopes(manifest, wb.file_plan(manifest, rows)["report"])
 

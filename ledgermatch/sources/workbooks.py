@@ -52,6 +52,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 
 def ingest_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Sheet rows of every workbook file below a folder."""
     return decode_workbooks(read_workbook_files(spark, folder, pattern))
 
 
@@ -97,4 +98,5 @@ def workbooks_by_group(rows: DataFrame, group: Sequence[str], order, columns: Se
 
 
 def group_sizes(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Row count per group."""
     return rows.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"))
