@@ -61,6 +61,7 @@ def test_workbook_folder_decodes(spark):
 
 
 def test_archive_never_overwrites(spark):
+    # Made-up uploads for the test.
     archive = tempfile.mkdtemp(prefix="archive-")
     at = dt.datetime(2026, 8, 1, 9, 0, tzinfo=dt.timezone.utc)
     schema = "path string, side string, branch string, period string, uploaded_at timestamp, content binary"

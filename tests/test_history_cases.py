@@ -12,6 +12,7 @@ UTC = dt.timezone.utc
 
 @pytest.fixture(scope="module")
 def tables(spark):
+    # Made-up branches, runs and divergences for the test.
     branches = spark.createDataFrame(
         [(1, "101", "Matriz", True), (2, "103", "Filial 103", True), (3, "104", "Filial 104", True),
          (4, "106", "Filial 106", False)],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.normalize import match_key, normalize_document, normalize_series
 from ledgermatch.operators import prepare, reconcile as rec
 
+# Made-up ledger values for the generated tests.
 DOCS = st.sampled_from(["1", "01", " 001 ", "2", "0002", "3", "\t3"])
 SERIES = st.sampled_from(["1", "10", "100", "7", "700", "A1", " a 1", None, "0"])
 AMOUNTS = st.sampled_from(["1.00", "2.5", "0.01", "0.02", "0.03", "-4", "abc", None, "1e1"])

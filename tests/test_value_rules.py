@@ -11,6 +11,9 @@ from ledgermatch.functions import locale_br as br
 from ledgermatch.functions import normalize as fn
 
 
+# The values below are made up for the test.
+
+
 def apply(spark, rule, values, kind="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {kind}")
     return [r.x for r in df.select(rule(F.col("v")).alias("x")).collect()]

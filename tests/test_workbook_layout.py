@@ -3,6 +3,7 @@
 
 from ledgermatch.operators import workbook_layout as wb
 
+# Made-up spreadsheet grids for the test.
 HEADER_F = ["Título", "Série", "Valor Movto", "Dat Transac"]
 ROW_F = ["000123", "1", "10.00", "2026-07-01"]
 
