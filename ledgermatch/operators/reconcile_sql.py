@@ -250,3 +250,16 @@ SELECT m.branch, m.period, c.tolerance,
        count(*) FILTER (WHERE m.finance_line_count IS NOT NULL AND m.receipt_line_count IS NOT NULL
                         AND abs(m.difference) <= c.tolerance) AS n_ok
 FROM matched m, candidates c GROUP BY ALL"""
+
+
+def br_or_zero_sql(c: str) -> str:
+    return f"coalesce({br_amount_sql(c)}, CAST(0 AS DECIMAL(24,6)))"
+
+
+RECONCILE_WITH_BR_AMOUNTS_SQL = "WITH " + matched_cte(
+    f"""SELECT branch, period, {document_sql('titulo')} AS document, {series_sql('serie')} AS series,
+       {br_or_zero_sql('valor_movto')} AS amount, {date_sql('dat_transac')} AS posted_at
+FROM finance_lines WHERE titulo IS NOT NULL""",
+    f"""SELECT branch, period, {document_sql('documento')} AS document, {series_sql('serie')} AS series,
+       {br_or_zero_sql('credito')} AS amount, {date_sql('data_trans')} AS posted_at
+FROM receipt_lines WHERE documento IS NOT NULL""") + "\nSELECT * FROM matched"

@@ -185,3 +185,11 @@ def tolerance_sensitivity(spark: SparkSession, tables_dir: str,
     """Divergence counts per scope for each candidate tolerance."""
     return rec.tolerance_sensitivity(matched_keys(spark, tables_dir), tolerances)
 
+
+
+def reconcile_with_br_amounts(spark: SparkSession, tables_dir: str,
+                              tolerance=rec.DEFAULT_TOLERANCE) -> DataFrame:
+    """The reconciliation with amounts also read in Brazilian notation
+    (``R$ 1.234,56``), so such lines count with their value instead of 0;
+    unreadable amounts still count as 0."""
+    return matched_keys(spark, tables_dir, tolerance, amount_locale="pt_BR")

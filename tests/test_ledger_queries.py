@@ -19,6 +19,8 @@ CASES = [
     ("totals_by_key", ledgers.totals_by_key, sql.TOTALS_BY_KEY_SQL),
     ("match_ledgers", ledgers.match_ledgers, sql.MATCH_LEDGERS_SQL),
     ("reconcile_ledgers", ledgers.reconcile_ledgers, sql.RECONCILE_LEDGERS_SQL),
+    ("reconcile_with_br_amounts", ledgers.reconcile_with_br_amounts,
+     sql.RECONCILE_WITH_BR_AMOUNTS_SQL),
     ("key_difference", ledgers.key_difference, sql.KEY_DIFFERENCE_SQL),
     ("classify", ledgers.classify, sql.CLASSIFY_SQL),
     ("flag_date_drift", ledgers.flag_date_drift, sql.FLAG_DATE_DRIFT_SQL),
