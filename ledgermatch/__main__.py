@@ -1,11 +1,13 @@
 """Command line: run one job over a folder of tables and write its result.
 
     python -m ledgermatch JOB --tables DIR --out DIR [--tolerance 0.02]
-                          [--master local[8]] [--checkpoint-dir DIR]
+                          [--param NAME=VALUE ...] [--master local[8]] [--checkpoint-dir DIR]
 
 JOB is any job of ``ledgermatch.plans`` (for example reconcile_ledgers,
 rank_divergences, run_record, reconcile_workbooks, search_history,
-dashboard_kpis, reconcile_and_store). The result is written as Parquet.
+dashboard_kpis, reconcile_and_store). ``--param`` passes a job parameter
+by name, for example ``--param branch=101 --param term=123456`` for
+search_history. The result is written as Parquet.
 """
 
 from __future__ import annotations
@@ -29,21 +31,35 @@ def find_job(name: str):
     raise SystemExit(f"unknown job: {name}")
 
 
+def job_parameters(job, pairs: list[str]) -> dict[str, str]:
+    """``NAME=VALUE`` pairs checked against the job's parameters."""
+    accepted = set(inspect.signature(job).parameters) - {"spark", "tables_dir"}
+    kwargs = {}
+    for pair in pairs:
+        name, sep, value = pair.partition("=")
+        if not sep or name not in accepted:
+            raise SystemExit(f"{job.__name__} takes {sorted(accepted)}; got {pair!r}")
+        kwargs[name] = value
+    return kwargs
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgermatch", description=__doc__.split("\n")[0])
     parser.add_argument("job")
     parser.add_argument("--tables", required=True, help="folder with one Parquet table per name")
     parser.add_argument("--out", required=True, help="where the result is written as Parquet")
     parser.add_argument("--tolerance", default=None, help="absolute money tolerance")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="job parameter, repeatable")
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None,
                         help="shared folder for intermediate tables (spark.checkpoint.dir)")
     args = parser.parse_args(argv)
     job = find_job(args.job)
+    kwargs = job_parameters(job, args.param)
     spark = build_session(master=args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    kwargs = {}
     if args.tolerance is not None and "tolerance" in inspect.signature(job).parameters:
         kwargs["tolerance"] = args.tolerance
     job(spark, args.tables, **kwargs).write.mode("overwrite").parquet(args.out)
