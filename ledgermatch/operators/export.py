@@ -99,7 +99,10 @@ def write_divergences_csv(spark: SparkSession, ranked: DataFrame, out_dir: str)
     instead of one task. Scope values live in the folder names.
     """
     rows = ranked.select(*CSV_COLUMNS)
-    ordered = (rows.repartitionByRange(F.col("branch"), F.col("period"), F.col("position"))
+    # One range per core keeps the folder writes parallel even when the rows
+    # are few (an unnumbered repartition may be coalesced into one task).
+    ranges = spark.sparkContext.defaultParallelism
+    ordered = (rows.repartitionByRange(ranges, F.col("branch"), F.col("period"), F.col("position"))
                .sortWithinPartitions("branch", "period", "position"))
     (ordered.write.partitionBy(*SCOPE).option("header", "true")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
