@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.strip() understands it: Unicode separators,
 # tab to carriage return, the information separators U+001C..U+001F and NEL.
-WHITESPACE_CLASS = r"[\pZ\t-\r\x1c-\x1f\x85]"
 WHITESPACE_CHARS = "".join(
     ch for ch in map(chr, range(0x110000))
     if unicodedata.category(ch) in ("Zs", "Zl", "Zp") or "\t" <= ch <= "\r"

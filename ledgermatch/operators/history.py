@@ -242,11 +242,6 @@ def kpi_aggregates() -> list[Column]:
     ]
 
 
-KPI_COLUMNS = ("runs", "ok_runs", "divergent_runs", "divergences", "ok_rate", "documents",
-               "difference_sum", "difference_mean_abs", "difference_max_abs",
-               "latest_executed_at")
-
-
 def finish_kpis(aggregated: DataFrame) -> DataFrame:
     """Rates and means from the additive aggregates; no row for no runs."""
     return aggregated.where(F.col("runs") > 0).select(

@@ -19,8 +19,6 @@ from ledgermatch.functions.normalize import (
     normalize_series)
 
 SCOPE = ("branch", "period")
-LEDGER_COLUMNS = ("document", "series", "match_key", "amount", "posted_at")
-
 
 @dataclass(frozen=True)
 class RawLayout:

@@ -233,12 +233,6 @@ def outcome_counts(matched: DataFrame, scope: Sequence[str] = SCOPE) -> DataFram
         F.count_if(F.col("date_drift")).alias("n_date_drift"))
 
 
-RUN_RECORD_COLUMNS = (
-    "executed_at", "tolerance", "finance_total", "receipt_total", "difference",
-    "finance_keys", "receipt_keys", "n_divergences", "n_finance_only", "n_receipt_only",
-    "n_amount_mismatch", "status")
-
-
 def run_record(matched: DataFrame, tolerance, executed_at: datetime,
                scope: Sequence[str] = SCOPE) -> DataFrame:
     """The run row of each scope: totals, key counts, outcome counts, status

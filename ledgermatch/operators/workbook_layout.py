@@ -230,10 +230,6 @@ def file_plan(manifest: DataFrame, sheet_rows: DataFrame,
             "files": files}
 
 
-LEDGER_LINE_COLUMNS = ("path", "side", "branch", "period", "row_idx", "document", "series",
-                       "amount", "posted_at")
-
-
 def ingest_ledgers(manifest: DataFrame, sheet_rows: DataFrame, plan: dict | None = None
                    ) -> DataFrame:
     """Prepared ledger lines of every accepted file: rows below the header of

@@ -39,11 +39,6 @@ from ledgermatch.sources.tables import read_table
 
 SCOPE = ("branch", "period")
 
-APPENDED_RUN_COLUMNS = (
-    "run_id", "branch", "branch_id", "period", "executed_at", "tolerance", "finance_total",
-    "receipt_total", "difference", "finance_keys", "receipt_keys", "n_divergences",
-    "n_finance_only", "n_receipt_only", "n_amount_mismatch", "status", "finance_file",
-    "receipt_file", "note")
 APPENDED_DIVERGENCE_COLUMNS = (
     "divergence_id", "run_id", "document", "series", "match_key", "finance_date", "receipt_date",
     "finance_amount", "receipt_amount", "difference", "outcome")
