@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.hashing import WordHashes, window_hashes
+from ledgermatch.llm.hashing import WordHashes, is_in, window_hashes
 from ledgermatch.session import ship_package
 
 SHINGLE = 5
@@ -50,6 +50,10 @@ def _votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.where(bits == 1, weights[:, None], -weights[:, None])
 
 
+def _fingerprints(votes: np.ndarray) -> np.ndarray:
+    return np.packbits(votes > 0, axis=1).view(">u8").astype(np.uint64).ravel()
+
+
 def weighted_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weight common to two bags of shingles over the weight of their union."""
     weight = dict(zip(np.concatenate([a[0], b[0]]).tolist(), np.concatenate([a[1], b[1]]).tolist()))
@@ -66,22 +70,39 @@ class ItemIndex:
         self.similarity, self.known = similarity, WordHashes()
         edges = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
         self.blocks = [(np.uint64(lo), np.uint64((1 << hi - lo) - 1)) for lo, hi in zip(edges, edges[1:])]
-        self.items, self.filed, all_shingles = [], {}, [np.zeros(0, np.uint64)]
+        self.items: dict[int, list[tuple]] = {}            # by number of words
+        self.filed: dict[int, list[dict[int, list[int]]]] = {}
+        all_shingles = [np.zeros(0, np.uint64)]
         for item_id, text in items:
             words = plain_words(text)
             if len(words) < SHINGLE:
                 continue
-            shingles = _shingles(words, self.known)
-            print_ = np.packbits(_votes(*shingles).sum(0) > 0).view(">u8").astype(np.uint64)[0]
-            filed = self.filed.setdefault(len(words), {})
-            for k, (shift, mask) in enumerate(self.blocks):
-                filed.setdefault((k, int(print_ >> shift & mask)), []).append(len(self.items))
-            self.items.append((item_id, shingles, print_))
-            all_shingles.append(shingles[0])
+            hashes, weights = _shingles(words, self.known)
+            print_ = _fingerprints(_votes(hashes, weights).sum(0)[None])
+            same_size = self.items.setdefault(len(words), [])
+            filed = self.filed.setdefault(len(words), [{} for _ in self.blocks])
+            for table, (shift, mask) in zip(filed, self.blocks):
+                table.setdefault(int(print_[0] >> shift & mask), []).append(len(same_size))
+            same_size.append((item_id, (hashes, weights), print_[0]))
+            all_shingles.append(hashes)
         self.shingles = np.unique(np.concatenate(all_shingles))
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.shingles >> np.uint64(64 - _FILTER_BITS)] = True
 
+    def _near(self, prints: np.ndarray, size: int) -> list[tuple[int, int]]:
+        """Places in ``prints`` and items of ``size`` words within the radius."""
+        items = self.items[size]
+        agree = np.zeros((len(prints), len(items)), bool)
+        for table, (shift, mask) in zip(self.filed[size], self.blocks):
+            values = prints >> shift & mask
+            for value in set(values.tolist()) & table.keys():
+                for item in table[value]:
+                    agree[:, item] |= values == value
+        at, item = np.nonzero(agree)
+        filed = np.array([i[2] for i in items], np.uint64)
+        near = np.bitwise_count(prints[at] ^ filed[item]) <= RADIUS
+        return list(zip(at[near].tolist(), item[near].tolist()))
+
     def find(self, text: bytes | None) -> list[tuple[int, float, int, int]]:
         """Item id, similarity, first word and number of words of the best window
         for each item that the text holds."""
@@ -90,31 +111,31 @@ class ItemIndex:
             return []
         hashes = window_hashes(self.known.of(words), SHINGLE)
         maybe = np.flatnonzero(self.filter[hashes >> np.uint64(64 - _FILTER_BITS)])
-        maybe = maybe[np.isin(hashes[maybe], self.shingles)]
+        maybe = maybe[is_in(hashes[maybe], self.shingles)]
         if not len(maybe):
             return []
         weights = _shingles(words, self.known)[1]
         shared = np.zeros(len(hashes), np.int64)
         shared[maybe] = weights[maybe]
         shared, total = (np.concatenate([[0], np.cumsum(x)]) for x in (shared, weights))
-        best: dict[int, tuple[float, int, int]] = {}
-        for size, filed in self.filed.items():
+        best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        for size in self.items:
             span = size - SHINGLE + 1
-            if span > len(hashes):
-                continue
-            rich = shared[span:] - shared[:-span] >= self.similarity * (total[span:] - total[:-span])
-            for start in np.flatnonzero(rich).tolist():
-                window = hashes[start:start + span], weights[start:start + span]
-                print_ = np.packbits(_votes(*window).sum(0) > 0).view(">u8").astype(np.uint64)[0]
-                near = {i for k, (shift, mask) in enumerate(self.blocks)
-                        for i in filed.get((k, int(print_ >> shift & mask)), ())}
-                for i in near:
-                    item_id, shingles, other = self.items[i]
-                    if np.bitwise_count(print_ ^ other) <= RADIUS:
-                        found = weighted_similarity(window, shingles)
-                        if found >= self.similarity and found > best.get(i, (0.0,))[0]:
-                            best[i] = found, start, size
-        return [(self.items[i][0], *found) for i, found in sorted(best.items())]
+            rich = np.flatnonzero(shared[span:] - shared[:-span] >= self.similarity * (total[span:] - total[:-span]))
+            # Votes are summed up over one stretch of text at a time.
+            for starts in np.split(rich, np.flatnonzero((np.diff(rich) > size) | (np.diff(rich // 4096) > 0)) + 1):
+                if not len(starts):
+                    continue
+                low, high = starts[0], starts[-1] + span
+                votes = np.concatenate([np.zeros((1, 64), np.int64), np.cumsum(_votes(hashes[low:high], weights[low:high]), axis=0)])
+                prints = _fingerprints(votes[starts - low + span] - votes[starts - low])
+                for at, item in self._near(prints, size):
+                    start = int(starts[at])
+                    found = weighted_similarity((hashes[start:start + span], weights[start:start + span]),
+                                                self.items[size][item][1])
+                    if found >= self.similarity and found > best.get((size, item), (0.0,))[0]:
+                        best[size, item] = found, start, size
+        return sorted((self.items[size][item][0], *found) for (size, item), found in best.items())
 
 
 _MATCHES = "array<struct<item_id:long,similarity:double,start:int,words:int>>"

@@ -52,3 +52,10 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     total ^= total >> np.uint64(29)
     total *= np.uint64(0xBF58476D1CE4E5B9)
     return total ^ (total >> np.uint64(32))
+
+
+def is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` occur in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values

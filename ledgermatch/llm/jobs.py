@@ -23,8 +23,8 @@ TOXIC_CATEGORIES = ("toxic", "toxic_prose", "toxic_junk")
 
 
 def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level BPE tokenizer in ``folder`` or the one ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The ranks of the byte-level BPE tokenizer in ``folder`` or the one ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from base64 import b64decode
 from collections import deque
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from ledgermatch.session import ship_package
 
@@ -30,6 +31,9 @@ DOCUMENT_CUT, SENTENCE_CUT, TRUNCATION = 0, 2, 12
 STEP = 16
 #: Tokens that are planned together; a longer document is planned as a whole.
 PLANNED_TOKENS = 1 << 18
+#: The split pattern and the end mark that belong to the vocabulary.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 _AMBIGUOUS = re.compile(r"\s (?:\s|\Z)")
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -37,35 +41,47 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit numbers, from a byte-level BPE
-    tokenizer that never joins text across a space. Words are encoded with the
-    space before them and remembered, up to ``limit`` of them."""
+    """Token ids of texts as little-endian 32-bit numbers.
 
-    def __init__(self, definition: str, limit: int = 400_000):
-        self.tokenizer = Tokenizer.from_str(definition)
+    The tokenizer never joins text across a space, so words are encoded with the
+    space before them and remembered, up to ``limit`` of them. ``ranks`` is the
+    content of a ``.tiktoken`` file.
+    """
+
+    def __init__(self, ranks: bytes, limit: int = 400_000):
+        ids = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.coding = Encoding("byte-level BPE", pat_str=PATTERN, mergeable_ranks=ids,
+                               special_tokens={END_OF_TEXT: len(ids)})
         self.known: dict[str, bytes] = {}
         self.limit = limit
-        last = [t.rstrip("\"')") or t for t in map(self._text, range(self.tokenizer.get_vocab_size()))]
-        self.ends_sentence = np.array([t[-1:] in (".", "!", "?", "\n") for t in last])
-
-    def _text(self, token: int) -> str:
-        return self.tokenizer.decode([token], skip_special_tokens=False)
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        self.starts_word, self.ends_sentence = np.zeros((2, len(ids) + 1), bool)
+        for token, rank in ids.items():
+            self.starts_word[rank] = token.startswith(b" ")
+            self.ends_sentence[rank] = token.rstrip(b"\"')").endswith((b".", b"!", b"?", b"\n"))
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self.coding.encode_to_numpy(text, allowed_special="all").astype("<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words in one go; each starts with the only token that has a space."""
+        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
+        ids = self._ids("".join([" " + w for w in plain]))
+        stream, starts = ids.tobytes(), (4 * np.flatnonzero(self.starts_word[ids])).tolist()
+        self.known.update(zip(plain, map(stream.__getitem__, map(slice, starts, [*starts[1:], None]))))
+        for word in set(words).difference(plain):
+            self.known[word] = self._ids(" " + word).tobytes()
 
     def encode(self, text: str) -> bytes:
         if _AMBIGUOUS.search(text):    # runs of white space are tokens of their own
-            return self._ids([text])[0]
+            return self._ids(text).tobytes()
         first, *words = text.split(" ")
         known = self.known
-        if new := {w for w in words if w not in known}:
+        if new := [w for w in set(words) if w not in known]:
             if len(known) + len(new) > self.limit:
                 known.clear()
-                new = set(words)
-            known.update(zip(new, self._ids([" " + w for w in new])))
-        return b"".join([*(self._ids([first]) if first else ()), *map(known.__getitem__, words)])
+                new = list(set(words))
+            self._learn(new)
+        return b"".join([self._ids(first).tobytes(), *map(known.__getitem__, words)])
 
 
 def choose_cuts(places: list[int], costs: list[int], size: int) -> list[int]:
@@ -179,11 +195,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 1024, end_i
     same order, such as a stored one.
     """
     ship_package(docs.sparkSession)
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(tokenizer_path, "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches):
-        encoder = WordEncoder(definition.value)
+        encoder = WordEncoder(ranks.value)
         rows = (row for b in batches for row in zip(b["doc_id"].astype(object), b["text"]))
         rows = ((None if pd.isna(i) else int(i), text) for i, text in rows)
         names = [c.split()[0] for c in PIECES.split(", ")]

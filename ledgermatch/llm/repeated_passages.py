@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.hashing import WordHashes, window_hashes
+from ledgermatch.llm.hashing import WordHashes, is_in, window_hashes
 from ledgermatch.session import ship_package
 
 #: Positions modulo 13 whose differences give every residue.
@@ -85,7 +85,7 @@ def _passage_rows(anchor: int, length: int):
                 values = known.of(text.split())
                 passages = window_hashes(values, length).view(np.int64)
                 places = anchor_positions(len(values) - anchor + 1)
-                places = places[np.isin(window_hashes(values, anchor)[places].view(np.int64), anchors)]
+                places = places[is_in(window_hashes(values, anchor)[places].view(np.int64), np.sort(anchors))]
                 starts = np.unique(places[:, None] - np.arange(PERIOD))
                 starts = starts[(starts >= 0) & (starts < len(passages))]
                 found.append(np.stack([passages[starts], np.full(len(starts), doc_id),

@@ -72,7 +72,9 @@ def train_chain(texts: Sequence[bytes | None], labels: np.ndarray, folds: int =
     found = [np.unique([f for w in words_of(t) for f in features_of(w)]).astype(np.int64) for t in texts]
     names, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
     names = names[counts >= 3]
-    rows = SparseRows([np.searchsorted(names, f[np.isin(f, names, assume_unique=True)]) for f in found], len(names))
+    place = np.full(FEATURES, -1)
+    place[names] = np.arange(len(names))
+    rows = SparseRows([at[at >= 0] for at in (place[f] for f in found)], len(names))
     fold = np.arange(rows.count) % folds
     earlier, models = np.zeros((rows.count, 0)), []
     for k in range(labels.shape[1]):
