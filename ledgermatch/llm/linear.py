@@ -26,6 +26,14 @@ class SparseRows:
         part.count, part.size = int(chosen.sum()), self.size
         return part
 
+    def only(self, features: np.ndarray) -> SparseRows:
+        """The rows without the features that are false in ``features``."""
+        part = object.__new__(SparseRows)
+        kept = features[self.features]
+        part.features, part.owners = self.features[kept], self.owners[kept]
+        part.count, part.size = self.count, self.size
+        return part
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.owners, weights[self.features], self.count)
 
@@ -47,6 +55,7 @@ def fit_sparse(rows: SparseRows, extra: np.ndarray, labels: np.ndarray, steps: i
     seen = rows.back(np.ones(rows.count))
     ratio = np.log(with_label / without) * (seen / (seen + 5))     # rare features count less
     ratio[np.abs(ratio) < 1] = 0
+    rows = rows.only(ratio != 0)
     dense = np.column_stack([extra, np.ones(rows.count)])
     weights, dense_weights = np.zeros(rows.size), np.zeros(dense.shape[1])
     squares, dense_squares = np.full(rows.size, 1e-6), np.full(dense.shape[1], 1e-6)

@@ -12,8 +12,9 @@ inflected and newly coined forms of an abusive word recognisable.
 from __future__ import annotations
 
 import string
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from zlib import crc32
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,58 +24,48 @@ from pyspark.sql import functions as F
 from ledgermatch.llm.linear import SparseRows, fit_sparse, sigmoid
 from ledgermatch.session import ship_package
 
-FEATURES = 1 << 20
+#: Lengths in bytes of the word beginnings that count beside whole words.
 STEMS = (4, 5)
 _LETTERS = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def words_of(text: bytes | None) -> set[bytes]:
-    return set(text.translate(_LETTERS).translate(_MARKS).split()) if text else set()
-
-
-def features_of(word: bytes) -> list[int]:
-    return [crc32(word) % FEATURES, *(crc32(b"%d:%s" % (n, word[:n])) % FEATURES for n in STEMS)]
+def features_of(text: bytes | None) -> list[set[bytes]]:
+    """The distinct words of a text, and their beginnings of each length."""
+    words = set(text.translate(_LETTERS).translate(_MARKS).split()) if text else set()
+    return [words, *({w[:n] for w in words} for n in STEMS)]
 
 
 class Chain:
-    """The fitted models, applied to the words of a text."""
+    """The fitted models, applied to the words of a text. A model is a list of
+    features (each the number of its kind and the bytes), their weights, and the
+    weights of the earlier probabilities with the bias last."""
 
-    def __init__(self, models: list[tuple], limit: int = 400_000):
+    def __init__(self, models: list[tuple]):
         self.dense = [dense for *_, dense in models]
-        self.weights: dict[int, np.ndarray] = {}
+        self.weights: list[dict[bytes, np.ndarray]] = [{} for _ in range(1 + len(STEMS))]
         for k, (features, weights, _) in enumerate(models):
-            for feature, weight in zip(features.tolist(), weights):
-                self.weights.setdefault(feature, np.zeros(len(models)))[k] = weight
-        self.known: dict[bytes, list[int]] = {}
-        self.limit = limit
-
-    def _features(self, word: bytes) -> list[int]:
-        if len(self.known) >= self.limit:
-            self.known.clear()
-        found = self.known[word] = [f for f in features_of(word) if f in self.weights]
-        return found
+            for (kind, part), weight in zip(features, weights):
+                self.weights[kind].setdefault(part, np.zeros(len(models)))[k] = weight
 
     def __call__(self, text: bytes | None) -> list[float]:
-        known, active = self.known, set()
-        for word in words_of(text):
-            active.update(known[word] if word in known else self._features(word))
-        scores = sum((self.weights[f] for f in sorted(active)), np.zeros(len(self.dense)))
-        chain: list[float] = []
+        scores = np.zeros(len(self.dense))
+        for weights, parts in zip(self.weights, features_of(text)):
+            for part in sorted(weights.keys() & parts):
+                scores += weights[part]
+        found: list[float] = []
         for score, dense in zip(scores, self.dense):
-            chain.append(float(sigmoid(score + np.dot(dense, [*chain, 1.0]))))
-        return chain
+            found.append(float(sigmoid(score + np.dot(dense, [*found, 1.0]))))
+        return found
 
 
 def train_chain(texts: Sequence[bytes | None], labels: np.ndarray, folds: int = 3) -> list[tuple]:
-    """One model per column of ``labels`` (0 or 1), in order: features with their
-    weights, and the weights of the earlier probabilities with the bias last."""
-    found = [np.unique([f for w in words_of(t) for f in features_of(w)]).astype(np.int64) for t in texts]
-    names, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-    names = names[counts >= 3]
-    place = np.full(FEATURES, -1)
-    place[names] = np.arange(len(names))
-    rows = SparseRows([at[at >= 0] for at in (place[f] for f in found)], len(names))
+    """One model per column of ``labels`` (0 or 1), in order."""
+    found = [[(kind, part) for kind, parts in enumerate(features_of(t)) for part in parts] for t in texts]
+    counts = Counter(chain.from_iterable(found))
+    names = sorted(f for f, n in counts.items() if n >= 3)
+    place = {f: k for k, f in enumerate(names)}
+    rows = SparseRows([np.array([place[f] for f in own if f in place], np.int64) for own in found], len(names))
     fold = np.arange(rows.count) % folds
     earlier, models = np.zeros((rows.count, 0)), []
     for k in range(labels.shape[1]):
@@ -86,7 +77,7 @@ def train_chain(texts: Sequence[bytes | None], labels: np.ndarray, folds: int =
                 part = np.column_stack([earlier[fold == f], np.ones((fold == f).sum())])
                 held_out[fold == f] = sigmoid(rows.take(fold == f).times(weights) + part @ dense)
             earlier = np.column_stack([earlier, held_out])
-    return [(names[w != 0], w[w != 0], dense) for w, dense in models]
+    return [([names[k] for k in np.flatnonzero(w)], w[w != 0], dense) for w, dense in models]
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample: int = 12_000) -> list[tuple]:
@@ -104,10 +95,12 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
     def fit(batches):
         data = pd.concat([*batches] or [pd.DataFrame(columns=["text", *names])])
         for k, (features, weights, dense) in enumerate(train_chain(data["text"].tolist(), data[names].to_numpy(int))):
-            yield pd.DataFrame({"k": [k], "features": [features], "weights": [weights], "dense": [dense]})
+            yield pd.DataFrame({"k": [k], "kinds": [[f[0] for f in features]], "parts": [[f[1] for f in features]],
+                                "weights": [weights], "dense": [dense]})
 
-    fitted = rows.mapInPandas(fit, "k int, features array<long>, weights array<float>, dense array<double>")
-    return [(np.array(r.features, int), np.array(r.weights), np.array(r.dense)) for r in sorted(fitted.collect())]
+    fitted = rows.mapInPandas(fit, "k int, kinds array<int>, parts array<binary>, weights array<float>, dense array<double>")
+    return [([*zip(r.kinds, map(bytes, r.parts))], np.array(r.weights), np.array(r.dense))
+            for r in sorted(fitted.collect(), key=lambda r: r.k)]
 
 
 def score_toxicity(docs: DataFrame, models: list[tuple], categories: Sequence[str], threshold: float = 0.5,
@@ -125,9 +118,9 @@ def score_toxicity(docs: DataFrame, models: list[tuple], categories: Sequence[st
 
     @F.pandas_udf(fields)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        chain = Chain(shared.value)
+        judge = Chain(shared.value)
         for texts in batches:
-            yield pd.DataFrame([chain(t) for t in texts], columns=list(categories), dtype=float)
+            yield pd.DataFrame([judge(t) for t in texts], columns=list(categories), dtype=float)
 
     scored = docs.withColumn("toxicity", score(F.col(text_col).cast("binary")))
     return scored.withColumn("is_toxic", F.col("toxicity")[categories[0]] >= threshold)
