@@ -93,9 +93,9 @@ def _passage_rows(anchor: int, length: int):
             passages, docs, versions, starts = np.concatenate(found, axis=1)
             own, first = np.arange(len(starts)), _first_of(passages, docs, starts)
             repeated = (docs != docs[first]) | (starts != starts[first])
-            yield pd.DataFrame({"passage": passages, "doc_id": docs, "version": versions.astype(np.int32),
-                                "start": starts.astype(np.int32), "repeated": repeated,
-                                "spread": np.where(repeated, own, 0).astype(np.int32)})
+            # A known repeat needs no hash; its number spreads it over the tasks.
+            yield pd.DataFrame({"passage": np.where(repeated, own, passages), "doc_id": docs,
+                                "place": (starts << 32) + (versions & 0xFFFFFFFF), "repeated": repeated})
     return rows
 
 
@@ -122,28 +122,26 @@ def without_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "
                .mapInPandas(_anchor_rows(anchor), "anchor long, doc_id long, spread int, shared boolean")
                .withColumn("shared", F.col("shared") | (F.count("*").over(holders) > 1)).where("shared")
                .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
-    equal = Window.partitionBy("passage", "spread")
-    here = F.struct("doc_id", "start")
+    equal = Window.partitionBy("passage", "repeated")
+    here = F.struct("doc_id", F.shiftright("place", 32))
     repeats = (rows.join(anchors, "doc_id", "left")
-               .mapInPandas(_passage_rows(anchor, length), "passage long, doc_id long, version int, start int, "
-                                                           "repeated boolean, spread int")
+               .mapInPandas(_passage_rows(anchor, length), "passage long, doc_id long, place long, repeated boolean")
                .withColumn("repeated", F.col("repeated") | (F.min(here).over(equal) < here)).where("repeated")
-               .groupBy("doc_id").agg(F.collect_list("start").alias("starts"),
-                                      F.collect_list("version").alias("versions")))
+               .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
-    def cut(texts: pd.Series, own: pd.Series, starts: pd.Series, versions: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, own: pd.Series, places: pd.Series) -> pd.DataFrame:
         kept = []
-        for text, version, at, of in zip(texts, own, starts, versions):
+        for text, version, at in zip(texts, own, places):
             words = text.split() if text else []
             if at is None:
                 kept.append((len(words), 0, b" ".join(words).decode()))
                 continue
-            gone = removed_words(at[of == version], len(words), length)
+            gone = removed_words(at[at & 0xFFFFFFFF == version & 0xFFFFFFFF] >> 32, len(words), length)
             left = b" ".join(compress(words, ~gone))
             kept.append((len(words), int(gone.sum()), left.decode()))
         return pd.DataFrame(kept, columns=["n_words", "n_removed", "kept_text"])
 
     return (rows.join(repeats, "doc_id", "left")
-            .select(F.nullif("doc_id", no_id).alias(id_col), cut("text", "version", "starts", "versions").alias("_cut"))
+            .select(F.nullif("doc_id", no_id).alias(id_col), cut("text", "version", "places").alias("_cut"))
             .select(id_col, "_cut.*"))
