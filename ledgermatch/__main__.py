@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
+from datetime import datetime, timezone
+from decimal import Decimal
 
 from ledgermatch.plans import exports, history, ledgers, store, streams, workbooks
 from ledgermatch.session import build_session
@@ -21,6 +24,21 @@ from ledgermatch.session import build_session
 MODULES = (ledgers, history, workbooks, store, streams, exports)
 
 
+def _listed(kind):
+    return lambda text: [kind(part.strip()) for part in text.split(",")]
+
+
+def _moment(text: str) -> datetime:
+    """An ISO date and time; without an offset it is in UTC."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+#: How parameters that are not text are written: lists with commas, filters as JSON.
+PARAMETER_TYPES = {"run_ids": _listed(int), "run_id": int, "executed_at": _moment, "tolerances": _listed(Decimal),
+                   "columns": _listed(str), "filters": lambda text: [tuple(f) for f in json.loads(text)]}
+
+
 def find_job(name: str):
     for module in MODULES:
         job = getattr(module, name, None)
@@ -39,7 +57,7 @@ def job_parameters(job, pairs: list[str]) -> dict[str, str]:
         name, sep, value = pair.partition("=")
         if not sep or name not in accepted:
             raise SystemExit(f"{job.__name__} takes {sorted(accepted)}; got {pair!r}")
-        kwargs[name] = value
+        kwargs[name] = PARAMETER_TYPES.get(name, str)(value)
     return kwargs
 
 

@@ -6,6 +6,8 @@ whatever the session time zone is.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utc_wall_clock(ts: Column | str) -> Column:
-    """Shift an instant so that formatting in the session time zone shows its
-    UTC wall-clock time (identity when the session already runs in UTC)."""
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+def utc_text(ts: Column | str) -> Column:
+    """The UTC date and time of an instant as ``yyyy-MM-dd HH:mm:ss``. It is built
+    without a time zone, so no session zone or daylight saving changes it."""
+    seconds = (F.unix_micros(_col(ts).cast("timestamp")) / F.lit(Decimal(1_000_000))).cast("decimal(18,6)")
+    wall_clock = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.substring(wall_clock.cast("string"), 1, 19)
 
 
 def format_br_number(c: Column | str) -> Column:
@@ -51,16 +55,17 @@ def format_br_rate(numerator: Column | str, denominator: Column | str) -> Column
 
 
 def format_iso_date(ts: Column | str) -> Column:
-    return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd")
+    return F.substring(utc_text(ts), 1, 10)
 
 
 def format_br_date(ts: Column | str) -> Column:
-    return F.date_format(utc_wall_clock(ts), "dd/MM/yyyy")
+    text = utc_text(ts)
+    return F.concat(F.substring(text, 9, 2), F.lit("/"), F.substring(text, 6, 2), F.lit("/"), F.substring(text, 1, 4))
 
 
 def format_br_minute(ts: Column | str) -> Column:
     """Day-first date and time to the minute; seconds are dropped, not rounded."""
-    return F.date_format(utc_wall_clock(ts), "dd/MM/yyyy HH:mm")
+    return F.concat(format_br_date(ts), F.substring(utc_text(ts), 11, 6))
 
 
 # Characters that may not appear in an archived file name, each replaced by '_'.
@@ -88,6 +93,6 @@ def archive_path(branch: Column | str, period: Column | str, side: Column | str,
     side = _col(side)
     side_folder = (F.when(side == "finance", F.lit(SIDE_FOLDERS["finance"]))
                    .when(side == "receipt", F.lit(SIDE_FOLDERS["receipt"])))
-    stamp = F.date_format(utc_wall_clock(uploaded_at), "yyyyMMdd_HHmmss")
+    stamp = F.translate(utc_text(uploaded_at), " -:", "_")
     return F.concat(_col(branch), F.lit("/"), archive_period_folder(period), F.lit("/"),
                     side_folder, F.lit("/"), stamp, F.lit("_"), archive_file_name(path))

@@ -189,8 +189,9 @@ def coerce_date(c: Column | str, formats: tuple[str, ...] = DEFAULT_DATE_FORMATS
             start, width = fields[field]
             return F.substring(t, start, width).try_cast("int")
 
-        value = F.try_make_timestamp_ntz(part("year"), part("month"), part("day"), part("hour"),
-                                         part("minute"), part("second"))
+        # A timestamp accepts second 60 and year 0; neither is a real time here.
+        value = F.when((part("year") >= 1) & (part("second") < 60), F.try_make_timestamp_ntz(
+            part("year"), part("month"), part("day"), part("hour"), part("minute"), part("second")))
         result = (F.when(shape == layout, value) if result is None
                   else result.when(shape == layout, value))
     return result

@@ -1,5 +1,5 @@
 """Divergence reports as files: one workbook per branch and period, one
-workbook per stored run, or delimited text for scopes too large for a sheet.
+workbook per stored run (several where there are very many rows), or delimited text.
 
 Report values are prepared with Spark expressions (ordering positions,
 Brazilian text formats) before any Python runs; Python only serialises each
@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from ledgermatch.functions import locale_br as br
 from ledgermatch.operators.reconcile import DIVERGENCE_COLUMNS
-from ledgermatch.sources.workbooks import group_sizes, workbooks_by_group
-from ledgermatch.sources.xlsx import MAX_SHEET_ROWS
+from ledgermatch.operators.ranking import with_position
+from ledgermatch.sources.workbooks import PART_ROWS, workbooks_by_group
 
 SCOPE = ("branch", "period")
 DIVERGENCE_SHEET = "Divergencias"
@@ -32,54 +32,45 @@ def _period_folder(period: str | None) -> str:
     return folder or "sem-periodo"
 
 
-def scopes_fitting_a_sheet(ranked: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
-    """Scopes whose divergences fit one sheet below its header line."""
-    return group_sizes(ranked, scope).where(F.col("rows") < MAX_SHEET_ROWS).select(*scope)
-
-
-def oversized_scopes(ranked: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
-    """Scopes that must use the delimited-text export instead."""
-    return group_sizes(ranked, scope).where(F.col("rows") >= MAX_SHEET_ROWS)
-
-
-def divergence_workbooks(ranked: DataFrame) -> DataFrame:
-    """One workbook per (branch, period) with divergences: sheet
-    ``Divergencias``, the nine report columns as typed values (dates as
-    dates, money as numbers), largest absolute gap first. Scopes with no
-    divergences get no workbook; scopes too large for a sheet are left to
-    the delimited-text export."""
-    fitting = ranked.join(scopes_fitting_a_sheet(ranked), list(SCOPE), "left_semi")
+def divergence_workbooks(ranked: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """Workbooks per (branch, period) with divergences: sheet ``Divergencias``,
+    the nine report columns as typed values (dates as dates, money as numbers),
+    largest absolute gap first. Scopes with more than ``part_rows`` divergences
+    get several; scopes without divergences get none."""
     return workbooks_by_group(
-        fitting, SCOPE, "position", DIVERGENCE_COLUMNS, DIVERGENCE_HEADERS, DIVERGENCE_SHEET,
-        lambda key: f"divergencias_{key['branch']}_{_period_folder(key['period'])}.xlsx")
+        ranked, SCOPE, DIVERGENCE_COLUMNS, DIVERGENCE_HEADERS, DIVERGENCE_SHEET,
+        lambda key: f"divergencias_{key['branch']}_{_period_folder(key['period'])}.xlsx", part_rows)
 
 
-def stored_divergence_workbooks(divergences: DataFrame, runs: DataFrame) -> DataFrame:
-    """One workbook per stored run with divergences, by signed difference
-    (largest first, then document, series and id), ids kept, dates and money
-    already rendered as Brazilian text. A run's rows are ordered inside the
-    task that writes its workbook."""
+def stored_divergence_workbooks(divergences: DataFrame, runs: DataFrame,
+                                part_rows: int = PART_ROWS) -> DataFrame:
+    """Workbooks per stored run with divergences, by signed difference (largest
+    first, then document, series and id), ids kept, dates and money already
+    rendered as Brazilian text. Runs with more than ``part_rows`` divergences
+    get several."""
     owned = divergences.join(runs.select("run_id"), "run_id", "left_semi")
     text = owned.select(
         "run_id", "divergence_id", "document", "series", "match_key",
-        F.coalesce(br.format_br_date("finance_date"), F.lit("")).alias("finance_date"),
-        F.coalesce(br.format_br_date("receipt_date"), F.lit("")).alias("receipt_date"),
+        F.coalesce(F.date_format("finance_date", "dd/MM/yyyy"), F.lit("")).alias("finance_date"),
+        F.coalesce(F.date_format("receipt_date", "dd/MM/yyyy"), F.lit("")).alias("receipt_date"),
         br.format_br_money("finance_amount").alias("finance_amount"),
         br.format_br_money("receipt_amount").alias("receipt_amount"),
         br.format_br_money("difference").alias("difference_text"),
         F.col("difference").alias("_difference"), "outcome")
     columns = ["divergence_id", "run_id", "document", "series", "match_key", "finance_date",
                "receipt_date", "finance_amount", "receipt_amount", "difference_text", "outcome"]
-    fitting = text.join(group_sizes(text, ["run_id"]).where(F.col("rows") < MAX_SHEET_ROWS)
-                        .select("run_id"), "run_id", "left_semi")
-    order = [("_difference", False), ("document", True), ("series", True), ("divergence_id", True)]
-    return workbooks_by_group(fitting, ["run_id"], order, columns, STORED_DIVERGENCE_HEADERS,
-                              DIVERGENCE_SHEET,
-                              lambda key: f"divergencias_execucao_{key['run_id']}.xlsx")
+    ordered = with_position(text, ["run_id"], [F.col("_difference").desc(), F.col("document"),
+                                               F.col("series"), F.col("divergence_id")], sort_result=False)
+    return workbooks_by_group(ordered, ["run_id"], columns, STORED_DIVERGENCE_HEADERS, DIVERGENCE_SHEET,
+                              lambda key: f"divergencias_execucao_{key['run_id']}.xlsx", part_rows)
 
 
 # Written for a missing value, so that an empty text value stays distinct from it.
 NULL_MARKER = "\\N"
+#: Every value is quoted and quotes are doubled, so blanks, line breaks and
+#: backslashes come back unchanged.
+CSV_FORMAT = {"nullValue": NULL_MARKER, "emptyValue": "", "quoteAll": "true", "escape": '"', "lineSep": "\n",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_COLUMNS = ("branch", "period", "position", *DIVERGENCE_COLUMNS)
 
 
@@ -106,13 +97,12 @@ def write_divergences_csv(spark: SparkSession, ranked: DataFrame, out_dir: str)
                .sortWithinPartitions("branch", "period", "position"))
     (ordered.write.partitionBy(*SCOPE).option("header", "true")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-     .option("nullValue", NULL_MARKER).option("emptyValue", '""').csv(out_dir))
+     .options(**CSV_FORMAT).csv(out_dir))
     return read_divergences_csv(spark, out_dir, csv_schema(ranked))
 
 
 def read_divergences_csv(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     back = (spark.read.schema(schema).option("header", "true")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .option("nullValue", NULL_MARKER).option("emptyValue", "")
-            .option("basePath", out_dir).csv(out_dir))
+            .options(**CSV_FORMAT).option("multiLine", "true").option("basePath", out_dir).csv(out_dir))
     return back.select(*CSV_COLUMNS)

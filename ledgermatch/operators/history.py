@@ -273,7 +273,7 @@ def runs_by_branch(runs: DataFrame, branches: DataFrame, branch: str | None = No
 def runs_by_month(runs: DataFrame, branches: DataFrame, branch: str | None = None,
                   status: str | None = None) -> DataFrame:
     """Run count per UTC execution month, dated runs only."""
-    month = F.date_format(br.utc_wall_clock("executed_at"), "yyyy-MM")
+    month = F.substring(br.utc_text("executed_at"), 1, 7)
     return (filter_runs(runs, branches, branch, status)
             .where(F.col("executed_at").isNotNull())
             .groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("runs"))

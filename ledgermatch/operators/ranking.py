@@ -44,9 +44,9 @@ def with_position(df: DataFrame, group: Sequence[str], order: Sequence[Column |
         Window.unboundedPreceding, -1)
     slices = slices.withColumn(
         "_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).cast("long"))
-    numbered = (ordered.join(slices.drop("_rows"), ["_slice", *group], "inner",
-                             ) if group else
-                ordered.join(slices.drop("_rows"), ["_slice"], "inner"))
+    slices = slices.drop("_rows").toDF(*("_of_" + c for c in ("_slice", *group)), "_first", "_before")
+    same = [F.col(c).eqNullSafe(F.col("_of_" + c)) for c in ("_slice", *group)]
+    numbered = ordered.join(slices, same).drop(*("_of_" + c for c in ("_slice", *group)))
     numbered = numbered.withColumn(
         name, (F.col("_row") - F.col("_first") + F.lit(1) + F.col("_before")).cast("long")
     ).drop("_slice", "_row", "_first", "_before")

@@ -173,3 +173,8 @@ WITH {LINES_CTE},
     f"SELECT * FROM lines WHERE side = 'finance' AND (branch, period) IN {_ELIGIBLE}",
     f"SELECT * FROM lines WHERE side = 'receipt' AND (branch, period) IN {_ELIGIBLE}")}
 SELECT * FROM matched"""
+
+# Decoding the uploaded files must give the grids of the readable ones.
+INGEST_WORKBOOKS_SQL = """
+SELECT s.path, s.sheet_idx, s.sheet_name, s.row_idx, s.cells
+FROM sheet_rows s JOIN workbook_files f USING (path)"""

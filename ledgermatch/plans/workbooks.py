@@ -1,5 +1,5 @@
-"""Workbook jobs over a folder holding ``ledger_files`` (the upload manifest)
-and ``sheet_rows`` (the decoded grids of those workbooks)."""
+"""Workbook jobs over a folder holding ``ledger_files`` (the upload manifest),
+``workbook_files`` (the uploads' bytes) and ``sheet_rows`` (their decoded grids)."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.locale_br import archive_path
-
 from ledgermatch.operators import reconcile as rec
 from ledgermatch.operators import workbook_layout as wb
+from ledgermatch.session import new_work_dir
+from ledgermatch.sources import workbooks as files
 from ledgermatch.sources.archive import archive_uploads
 from ledgermatch.sources.history_store import HistoryStore
 from ledgermatch.sources.tables import read_table
@@ -138,3 +139,22 @@ def run_workbook_job(spark: SparkSession, manifest: DataFrame, sheet_rows: DataF
     return {"rejected_files": spark.read.parquet(f"{report_dir}/rejected_files"),
             "held_back_scopes": spark.read.parquet(f"{report_dir}/held_back_scopes"),
             "archive": archived, "runs": stored["runs"], "divergences": stored["divergences"]}
+
+
+def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sheet rows of every uploaded workbook in ``workbook_files``. Files that are
+    not readable workbooks give none; ``unreadable_uploads`` lists them."""
+    return files.decode_workbooks(read_table(spark, tables_dir, "workbook_files"))
+
+
+def unreadable_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The uploaded files that cannot be read as workbooks, and why."""
+    return files.unreadable_workbooks(read_table(spark, tables_dir, "workbook_files"))
+
+
+def archive_sources(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Store each upload under its archive path and report the paths that collide.
+    Without ``archive_dir`` a new archive is started below the shared folder."""
+    uploads = read_table(spark, tables_dir, "ledger_files").join(
+        read_table(spark, tables_dir, "workbook_files"), "path", "left")
+    return archive_uploads(spark, uploads, archive_dir or new_work_dir(spark, "archive"))

@@ -44,10 +44,10 @@ APPENDED_DIVERGENCE_COLUMNS = (
     "finance_amount", "receipt_amount", "difference", "outcome")
 
 
-def job_id_for(executed_at: datetime, tolerance) -> str:
-    """Deterministic id of a store job: a restart with the same execution
-    time and tolerance is the same job."""
-    text = f"{rec.utc_instant(executed_at).isoformat()}|{rec.check_tolerance(tolerance)}"
+def job_id_for(executed_at: datetime, tolerance, inputs: str = "") -> str:
+    """Deterministic id of a store job: a restart over the same ``inputs`` with
+    the same execution time and tolerance is the same job."""
+    text = f"{rec.utc_instant(executed_at).isoformat()}|{rec.check_tolerance(tolerance)}|{inputs}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -136,13 +136,16 @@ class HistoryStore:
         return best
 
     def id_floors(self) -> tuple[int, int]:
-        """Largest run id and divergence id ever handed out (two numbers)."""
+        """Largest run id and divergence id ever used, by this store or by the
+        base tables, which may have grown since the last job (two numbers).
+        One job at a time may write to a store."""
+        runs = self._max_of("run_id", ("runs", "divergences"))
+        divergences = self._max_of("divergence_id", ("divergences",))
         marks = self._read_appended("id_marks")
         if marks is not None:
             row = marks.agg(F.max("max_run_id"), F.max("max_divergence_id")).first()
-            return int(row[0]), int(row[1])
-        return (self._max_of("run_id", ("runs", "divergences")),
-                self._max_of("divergence_id", ("divergences",)))
+            runs, divergences = max(runs, int(row[0])), max(divergences, int(row[1]))
+        return runs, divergences
 
     def _mark(self, job_id: str, max_run_id: int, max_divergence_id: int) -> None:
         self.spark.createDataFrame(

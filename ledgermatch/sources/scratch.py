@@ -3,8 +3,7 @@
 A DataFrame used by several branches of one plan is otherwise recomputed
 from its sources in each branch. Writing it below the session's shared
 folder computes it once, fixes any generated ids, and cuts the lineage so a
-lost executor never forces a recomputation from the raw inputs. Without a
-shared folder the rows are kept in executor storage instead.
+lost executor never forces a recomputation from the raw inputs.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from ledgermatch.session import new_work_dir
 
 def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        return df.persist()
     target = new_work_dir(spark, purpose)
     df.write.parquet(target)
     return spark.read.parquet(target)

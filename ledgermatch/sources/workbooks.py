@@ -4,9 +4,10 @@ Decoding: ``binaryFile`` lists and reads a folder of uploads (one row per
 file; a workbook is not splittable, so files are the unit of parallelism) and
 ``mapInPandas`` turns each file into its sheet rows, emitted in bounded
 batches. Encoding: report rows are grouped by the file they belong to and
-each group is written as one workbook with ``applyInPandas``; a group is
-bounded by the sheet row limit, larger groups belong in the delimited-text
-export.
+each group is written as one workbook with ``applyInPandas``. Rows are
+numbered across the cluster first, and a group with more rows than a part holds
+is cut into several workbooks by those numbers, so no task gets a whole large
+group.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.session import ship_package
-from ledgermatch.sources.xlsx import MAX_SHEET_ROWS, decode_workbook, encode_workbook
+from ledgermatch.sources.xlsx import MAX_SHEET_ROWS, UNREADABLE, decode_workbook, encode_workbook
 
+#: Rows of one workbook: below a sheet's limit, and little enough for one task.
+PART_ROWS = 200_000
 SHEET_ROW_SCHEMA = "path string, sheet_idx int, sheet_name string, row_idx int, cells array<string>"
 OUTPUT_BATCH_ROWS = 10_000
 
@@ -30,25 +33,48 @@ def read_workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx
             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
 
 
+def _readable_rows(path: str, content: bytes):
+    """The rows of a workbook, or one row with the reason why it cannot be read.
+    A file that turns out to be damaged halfway gives no rows but that one."""
+    try:
+        rows = list(decode_workbook(bytes(content)))
+        width: dict[int, int] = {}
+        for sheet, _, _, cells in rows:
+            width[sheet] = max(width.get(sheet, 0), len(cells))
+        return [(path, sheet, name, row, cells + [None] * (width[sheet] - len(cells)), None)
+                for sheet, name, row, cells in rows]
+    except UNREADABLE as problem:
+        return [(path, None, None, None, None, f"{type(problem).__name__}: {problem}")]
+
+
 def _decode_batches(batches):
+    columns = ["path", "sheet_idx", "sheet_name", "row_idx", "cells", "problem"]
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
-            for sheet_idx, sheet_name, row_idx, cells in decode_workbook(bytes(content)):
-                out.append((path, sheet_idx, sheet_name, row_idx, cells))
-                if len(out) >= OUTPUT_BATCH_ROWS:
-                    yield pd.DataFrame(out, columns=["path", "sheet_idx", "sheet_name", "row_idx",
-                                                     "cells"])
-                    out = []
-        if out:
-            yield pd.DataFrame(out, columns=["path", "sheet_idx", "sheet_name", "row_idx", "cells"])
+            rows = _readable_rows(path, content)
+            for start in range(0, len(rows), OUTPUT_BATCH_ROWS):
+                part = pd.DataFrame(rows[start:start + OUTPUT_BATCH_ROWS], columns=columns)
+                yield part.astype({"sheet_idx": "Int32", "row_idx": "Int32"})
+
+
+def decode_with_problems(files: DataFrame) -> DataFrame:
+    """Sheet rows of every workbook in ``files`` (``path, content``) and, for a
+    file that is not a readable workbook, one row with only its ``problem``."""
+    ship_package(files.sparkSession)
+    return files.select("path", "content").where("content is not null").mapInPandas(
+        _decode_batches, SHEET_ROW_SCHEMA + ", problem string")
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Sheet rows (``path, sheet_idx, sheet_name, row_idx, cells``) of every
-    workbook in ``files`` (``path, content``); empty cells are null."""
-    ship_package(files.sparkSession)
-    return files.select("path", "content").mapInPandas(_decode_batches, SHEET_ROW_SCHEMA)
+    readable workbook; empty cells are null. ``unreadable_workbooks`` tells
+    which files are left out."""
+    return decode_with_problems(files).where("problem is null").drop("problem")
+
+
+def unreadable_workbooks(files: DataFrame) -> DataFrame:
+    """``path, problem`` of every file that is not a readable workbook."""
+    return decode_with_problems(files).where("problem is not null").select("path", "problem")
 
 
 def ingest_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
@@ -68,35 +94,35 @@ def _cell_value(v):
     return v
 
 
-def workbooks_by_group(rows: DataFrame, group: Sequence[str], order, columns: Sequence[str],
-                       headers: Sequence[str], sheet_name: str, file_name) -> DataFrame:
-    """One workbook per ``group``: a single sheet with a header line and the
-    group's rows in ``order`` (a column name, or ``(column, ascending)``
-    pairs; the group is already in one task, so it is sorted there).
-    ``file_name`` maps the group's key values (a dict) to the file name.
-    Returns the group columns plus ``file_name``, ``rows`` and ``content``."""
-    keys = [(order, True)] if isinstance(order, str) else list(order)
+def workbooks_by_group(rows: DataFrame, group: Sequence[str], columns: Sequence[str],
+                       headers: Sequence[str], sheet_name: str, file_name,
+                       part_rows: int = PART_ROWS) -> DataFrame:
+    """The rows of each ``group`` as workbooks: one sheet each, with a header line
+    and up to ``part_rows`` rows by ``position`` (1, 2, ... in the group).
+    ``file_name`` maps the group's key values (a dict) to a name; further parts
+    end in ``_part2`` and so on. Returns the group columns plus ``part``,
+    ``file_name``, ``rows`` and ``content``."""
+    if part_rows >= MAX_SHEET_ROWS:
+        raise ValueError(f"a sheet holds {MAX_SHEET_ROWS - 1} rows below its header")
     group = list(group)
     columns = list(columns)
     out_schema = (", ".join(f"{g} {dict(rows.dtypes)[g]}" for g in group)
-                  + ", file_name string, rows long, content binary")
+                  + ", part int, file_name string, rows long, content binary")
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([k for k, _ in keys], ascending=[a for _, a in keys],
-                              kind="stable")
-        if len(pdf) + 1 > MAX_SHEET_ROWS:
-            raise ValueError("group exceeds one sheet; use the delimited-text export")
+        pdf = pdf.sort_values("position")
+        part = int(pdf["part"].iloc[0])
         body = [[_cell_value(v) for v in rec] for rec in pdf[columns].itertuples(index=False)]
         key = {g: _cell_value(pdf[g].iloc[0]) for g in group}
         content = encode_workbook([(sheet_name, [list(headers), *body])])
-        return pd.DataFrame([{**key, "file_name": file_name(key), "rows": len(body),
+        name = file_name(key)
+        if part > 1:
+            name = name.replace(".xlsx", f"_part{part}.xlsx")
+        return pd.DataFrame([{**key, "part": part, "file_name": name, "rows": len(body),
                               "content": content}])
 
     ship_package(rows.sparkSession)
-    needed = list(dict.fromkeys([*group, *[k for k, _ in keys], *columns]))
-    return rows.select(*needed).groupBy(*group).applyInPandas(build, out_schema)
-
-
-def group_sizes(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Row count per group."""
-    return rows.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"))
+    needed = list(dict.fromkeys([*group, "position", *columns]))
+    part = (F.floor((F.col("position") - 1) / part_rows) + 1).cast("int")
+    return (rows.select(*needed).withColumn("part", part)
+            .groupBy(*group, "part").applyInPandas(build, out_schema))

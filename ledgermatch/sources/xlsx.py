@@ -17,8 +17,9 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -86,6 +87,11 @@ def _date_styles(archive: zipfile.ZipFile) -> set[int]:
     return result
 
 
+#: What decoding raises for a file that is damaged or not a workbook.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, ValueError, IndexError,
+              AttributeError, NotImplementedError, OverflowError)
+
+
 def _serial_to_text(value: str, date1904: bool) -> str:
     serial = float(value)
     base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
@@ -133,22 +139,35 @@ def _cell_text(cell, shared, date_styles, date1904):
         return _unescape(v.text)
     if int(cell.get("s", "0")) in date_styles:
         return _serial_to_text(v.text, date1904)
-    return v.text
+    return _plain_number(v.text)
+
+
+def _plain_number(text: str) -> str:
+    """A stored number without exponent, and without decimals when it is whole."""
+    try:
+        number = Decimal(text)
+    except InvalidOperation:
+        return text
+    if not number.is_finite() or abs(number.adjusted()) > 40:
+        return text
+    return str(int(number)) if number == number.to_integral_value() else f"{number:f}"
 
 
 def _decode_sheet(stream, sheet_idx, sheet_name, shared, date_styles, date1904):
-    width = 0
+    width, row_idx = 0, -1
     for event, element in ET.iterparse(stream, events=("end",)):
         tag = element.tag
         if tag == f"{_M}dimension":
             ref = element.get("ref", "A1").split(":")[-1]
             width = _column_index(ref) + 1
         elif tag == f"{_M}row":
-            row_idx = int(element.get("r")) - 1
+            # Without a reference, a row or cell follows the one before it.
+            row_idx = int(element.get("r", row_idx + 2)) - 1
             values: dict[int, str | None] = {}
-            for position, cell in enumerate(element.findall(f"{_M}c")):
+            col = -1
+            for cell in element.findall(f"{_M}c"):
                 ref = cell.get("r")
-                col = _column_index(ref) if ref else position
+                col = _column_index(ref) if ref else col + 1
                 values[col] = _cell_text(cell, shared, date_styles, date1904)
             size = max(width, max(values) + 1 if values else 0)
             yield sheet_idx, sheet_name, row_idx, [values.get(i) for i in range(size)]

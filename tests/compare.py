@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("branches", "ledger_files", "sheet_rows", "finance_lines", "receipt_lines", "runs",
-          "divergences")
+          "divergences", "workbook_files")
 
 
 def duckdb_rows(sql: str, tables_dir: str):

@@ -1,9 +1,11 @@
 """Job lookup and parameter parsing of the command line (no session needed)."""
 
+import datetime as dt
+
 import pytest
 
 from ledgermatch.__main__ import find_job, job_parameters
-from ledgermatch.plans import history, ledgers
+from ledgermatch.plans import history, ledgers, store
 
 
 def test_find_job():
@@ -17,3 +19,12 @@ def test_job_parameters():
         "branch": "101", "term": "a=b"}
     with pytest.raises(SystemExit):
         job_parameters(history.search_history, ["colour=red"])
+
+
+def test_parameters_get_their_types():
+    assert job_parameters(store.delete_runs, ["run_ids=12"]) == {"run_ids": [12]}
+    assert job_parameters(store.delete_runs, ["run_ids=12, 7"]) == {"run_ids": [12, 7]}
+    assert job_parameters(store.save_runs, ["executed_at=2026-08-01T09:00:00"]) == {
+        "executed_at": dt.datetime(2026, 8, 1, 9, tzinfo=dt.timezone.utc)}
+    assert job_parameters(store.scan_table, ['filters=[["status", "=", "OK"]]', "columns=run_id,status"]) == {
+        "filters": [("status", "=", "OK")], "columns": ["run_id", "status"]}

@@ -10,7 +10,7 @@ from decimal import Decimal
 from ledgermatch.operators import export
 from ledgermatch.plans import exports, ledgers
 from ledgermatch.sources.archive import archive_uploads
-from ledgermatch.sources.workbooks import decode_workbooks, read_workbook_files
+from ledgermatch.sources.workbooks import decode_workbooks, read_workbook_files, unreadable_workbooks
 from ledgermatch.sources.xlsx import decode_workbook, encode_workbook
 
 
@@ -85,3 +85,33 @@ def test_stored_workbook_order(spark, sf_small):
     rows = [cells for _, _, _, cells in decode_workbook(bytes(first.content))][1:]
     expected = history.stored_divergences(spark, sf_small, first.run_id).collect()
     assert [int(c[0]) for c in rows] == [r.divergence_id for r in expected]
+
+
+def test_large_groups_fill_several_workbooks(spark, sf_small):
+    ranked = ledgers.rank_divergences(spark, sf_small).cache()
+    books = export.divergence_workbooks(ranked, part_rows=3).orderBy("branch", "period", "part").collect()
+    found = [(b.branch, b.period, cells[2]) for b in books
+             for cells in [c for *_, c in decode_workbook(bytes(b.content))][1:]]
+    rows = ranked.orderBy("branch", "period", "position").collect()
+    assert found == [(r.branch, r.period, r.match_key) for r in rows]
+    assert max(b.rows for b in books) == 3
+    assert len({b.file_name for b in books}) == len(books)
+
+
+def test_csv_keeps_blanks_quotes_and_line_breaks(spark, sf_small):
+    # Made-up documents with the characters that delimited text can break on.
+    odd = [" 123", "a\nb", 'say "x"', "back\\slash", "a,b", "", "trailing ", "\\", '"']
+    ranked = ledgers.rank_divergences(spark, sf_small)
+    rows = spark.createDataFrame([tuple({**r.asDict(), "document": d}.values()) for r, d in zip(ranked.take(len(odd)), odd)],
+                                 ranked.schema)
+    back = export.write_divergences_csv(spark, rows, os.path.join(tempfile.mkdtemp(prefix="csv-"), "x"))
+    assert sorted(r.document for r in back.collect()) == sorted(odd)
+
+
+def test_damaged_uploads_are_reported_and_skipped(spark):
+    # Made-up uploads: one good workbook and four files that are none.
+    good = encode_workbook([("S", [["Documento", 12], ["1", 2.5]])])
+    files = spark.createDataFrame([("a", good), ("b", good[:200]), ("c", b""), ("d", b"x;y\n1;2"), ("e", b"\xd0\xcf\x11\xe0")],
+                                  "path string, content binary")
+    assert [list(r.cells) for r in decode_workbooks(files).orderBy("row_idx").collect()] == [["Documento", "12"], ["1", "2.5"]]
+    assert {r.path for r in unreadable_workbooks(files).collect()} == {"b", "c", "d", "e"}

@@ -70,3 +70,11 @@ def test_kpi_restart_counts_each_run_once(spark, odd_dir):
     run()
     assert_same_rows(kpi_stream.current_kpis(spark, os.path.join(work, "out")),
                      history_sql.DASHBOARD_KPIS_SQL, odd_dir)
+
+
+def test_streams_read_tables_written_as_folders(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("finance_lines", "receipt_lines", "runs"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    streamed, batch = streams.stream_reconcile(spark, folder), ledgers.reconcile_ledgers(spark, sf_small)
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0 and streamed.count() == batch.count()

@@ -96,3 +96,24 @@ def test_configured_date_formats(spark):
                    None, None]
     with pytest.raises(ValueError):
         fn.date_layout("dd/MMM/yyyy")
+
+
+def test_impossible_times_are_no_dates(spark):
+    from ledgermatch.functions.normalize import coerce_date
+    raw = ["2026-07-01 10:00:60", "2026-12-31 23:59:60", "01/01/0000", "0000-01-01", "2026-07-01 10:00:59"]
+    df = spark.createDataFrame([(r,) for r in raw], "raw string").select(coerce_date("raw").isNull().alias("none"))
+    assert [r.none for r in df.collect()] == [True, True, True, True, False]
+
+
+def test_report_times_are_utc_in_every_session_zone(spark):
+    from ledgermatch.functions.locale_br import format_br_date, utc_text
+    from pyspark.sql import functions as F
+    try:
+        for zone in ("UTC", "Europe/Berlin", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            moments = spark.sql("select timestamp_seconds(s) t from values (1772937000L), (1793500200L), (1793503800L) v(s)")
+            shown = moments.select(F.substring(utc_text("t"), 1, 16), format_br_date("t")).collect()
+            assert [tuple(r) for r in shown] == [("2026-03-08 02:30", "08/03/2026"), ("2026-11-01 02:30", "01/11/2026"),
+                                                 ("2026-11-01 03:30", "01/11/2026")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

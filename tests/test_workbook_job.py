@@ -1,4 +1,4 @@
-"""The end-to-end upload job on workbooks rebuilt from the test grids."""
+"""The end-to-end upload job."""
 
 import datetime as dt
 import os
@@ -6,7 +6,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from _checks.ledgermatch.uploads import upload_contents
 from ledgermatch.plans import workbooks
 from ledgermatch.sources.history_store import HistoryStore
 from ledgermatch.sources.tables import read_table
@@ -20,7 +19,7 @@ def test_upload_job(spark, odd_dir):
     done = workbooks.run_workbook_job(
         spark, manifest, rows, read_table(spark, odd_dir, "branches"), store,
         os.path.join(work, "reports"), dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc),
-        uploads=upload_contents(spark, odd_dir), archive_dir=os.path.join(work, "archive"))
+        uploads=manifest.join(read_table(spark, odd_dir, "workbook_files"), "path", "left"), archive_dir=os.path.join(work, "archive"))
     matched = workbooks.reconcile_workbooks(spark, odd_dir)
     scopes = matched.select("branch", "period").distinct().count()
     assert done["runs"].count() == scopes

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgermatch.operators import workbook_sql as sql
+from ledgermatch.operators.history_sql import ARCHIVE_SOURCES_SQL
 from ledgermatch.plans import workbooks
 from tests.compare import assert_same_rows
 
@@ -14,6 +15,8 @@ CASES = [
     ("map_receipt_columns", workbooks.map_receipt_columns, sql.MAP_RECEIPT_COLUMNS_SQL),
     ("check_required_columns", workbooks.check_required_columns, sql.CHECK_REQUIRED_COLUMNS_SQL),
     ("ingest_ledgers", workbooks.ingest_ledgers, sql.INGEST_LEDGERS_SQL),
+    ("ingest_workbooks", workbooks.ingest_workbooks, sql.INGEST_WORKBOOKS_SQL),
+    ("archive_sources", workbooks.archive_sources, ARCHIVE_SOURCES_SQL),
     ("missing_side_scopes", workbooks.missing_side_scopes, sql.MISSING_SIDE_SCOPES_SQL),
     ("reconcile_workbooks", workbooks.reconcile_workbooks, sql.RECONCILE_WORKBOOKS_SQL),
 ]
