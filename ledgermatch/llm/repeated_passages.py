@@ -11,6 +11,7 @@ hash, and each passage but the earliest is removed.
 
 from __future__ import annotations
 
+import zlib
 from itertools import compress
 
 import numpy as np
@@ -23,6 +24,8 @@ from ledgermatch.session import ship_package
 
 #: Positions modulo 13 whose differences give every residue.
 PERIOD, COVER = 13, (0, 1, 3, 9)
+#: Groups of passages that are compared together, per shuffle partition.
+BUCKETS = 4
 
 
 def anchor_positions(count: int) -> np.ndarray:
@@ -72,9 +75,23 @@ def _anchor_rows(length: int):
     return rows
 
 
-def _passage_rows(anchor: int, length: int):
-    """Passages around shared anchors, by hash. Within a batch only the earliest of
-    equal passages has to be compared further; the others are known repeats."""
+def pack_places(places: np.ndarray) -> bytes:
+    """A table of 64-bit numbers, one column per place, small when neighbours are alike."""
+    steps = np.ascontiguousarray(np.diff(places, axis=1, prepend=0))
+    return zlib.compress(steps.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+
+
+def unpack_places(packed: bytes, rows: int = 3) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8)
+    planes = planes.reshape(8, len(planes) // 8)
+    steps = np.ascontiguousarray(planes.T).view(np.int64)
+    return np.cumsum(steps.reshape(rows, len(steps) // rows), axis=1)
+
+
+def _passage_rows(anchor: int, length: int, buckets: int):
+    """Passages around shared anchors, dealt into ``buckets`` by hash. Within a batch
+    only the earliest of equal passages has to be compared further; the others are
+    known repeats, which are spread evenly."""
     def rows(batches):
         known = WordHashes()
         for batch in batches:
@@ -88,17 +105,36 @@ def _passage_rows(anchor: int, length: int):
                 places = places[is_in(window_hashes(values, anchor)[places].view(np.int64), np.sort(anchors))]
                 starts = np.unique(places[:, None] - np.arange(PERIOD))
                 starts = starts[(starts >= 0) & (starts < len(passages))]
-                found.append(np.stack([passages[starts], np.full(len(starts), doc_id),
-                                       np.full(len(starts), version), starts]))
-            passages, docs, versions, starts = np.concatenate(found, axis=1)
-            own, first = np.arange(len(starts)), _first_of(passages, docs, starts)
+                found.append(np.stack([np.full(len(starts), doc_id), np.full(len(starts), version), starts,
+                                       passages[starts]]))
+            found = np.concatenate(found, axis=1)
+            docs, _, starts, passages = found
+            first = _first_of(passages, docs, starts)
             repeated = (docs != docs[first]) | (starts != starts[first])
-            # A known repeat needs no hash; its number spreads it over the tasks.
-            yield pd.DataFrame({"passage": np.where(repeated, own, passages), "doc_id": docs,
-                                "place": (starts << 32) + (versions & 0xFFFFFFFF), "repeated": repeated})
+            repeats, open_ = found[:3, repeated], found[:, ~repeated]
+            bucket = (open_[3].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            open_, ends = open_[:, order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+            shares = np.arange(buckets + 1) * repeats.shape[1] // buckets
+            yield pd.DataFrame(
+                [(k, open_[3, ends[k]:ends[k + 1]].tobytes(), pack_places(open_[:3, ends[k]:ends[k + 1]]),
+                  pack_places(repeats[:, shares[k]:shares[k + 1]]))
+                 for k in range(buckets) if ends[k] < ends[k + 1] or shares[k] < shares[k + 1]],
+                columns=["bucket", "passages", "places", "repeats"])
     return rows
 
 
+def _repeats_in_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
+    """Every passage of a bucket but the earliest of its kind, and the known repeats."""
+    passages = np.frombuffer(b"".join(bucket["passages"]), np.int64)
+    places = np.concatenate([unpack_places(p) for p in bucket["places"]], axis=1)
+    docs, _, starts = places
+    first = _first_of(passages, docs, starts)
+    later = (docs != docs[first]) | (starts != starts[first])
+    docs, versions, starts = np.concatenate([places[:, later], *map(unpack_places, bucket["repeats"])], axis=1)
+    return pd.DataFrame({"doc_id": docs, "place": (starts << 32) + (versions & 0xFFFFFFFF)})
+
+
 def without_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "doc_id",
                               text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id, ``n_words``, ``n_removed`` and
@@ -122,11 +158,12 @@ def without_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "
                .mapInPandas(_anchor_rows(anchor), "anchor long, doc_id long, spread int, shared boolean")
                .withColumn("shared", F.col("shared") | (F.count("*").over(holders) > 1)).where("shared")
                .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
-    equal = Window.partitionBy("passage", "repeated")
-    here = F.struct("doc_id", F.shiftright("place", 32))
+    # Buckets are dealt by hash, so each holds a fixed part of a shuffle partition.
+    buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     repeats = (rows.join(anchors, "doc_id", "left")
-               .mapInPandas(_passage_rows(anchor, length), "passage long, doc_id long, place long, repeated boolean")
-               .withColumn("repeated", F.col("repeated") | (F.min(here).over(equal) < here)).where("repeated")
+               .mapInPandas(_passage_rows(anchor, length, buckets),
+                            "bucket int, passages binary, places binary, repeats binary")
+               .groupBy("bucket").applyInPandas(_repeats_in_bucket, "doc_id long, place long")
                .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
