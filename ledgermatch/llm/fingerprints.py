@@ -28,10 +28,11 @@ def distinct_words(text: Column) -> Column:
 
 
 def fingerprint_texts(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
-    """``keys`` and ``fingerprint`` (64 bits, signed) for each key whose text has a
-    word. Rows with equal keys must have equal texts."""
-    votes = texts.select(*keys, F.explode(distinct_words(F.col(text_col))).alias("_word")).select(
-        *keys, F.xxhash64("_word").alias("_hash"), F.least(F.length("_word"), F.lit(HEAVIEST)).cast("long").alias("_weight"))
+    """``keys`` and ``fingerprint`` (64 bits, signed) for each key; 0 for null texts
+    and texts without words. Rows with equal keys must have equal texts."""
+    weight = F.when(F.col("_word").isNull(), 0).otherwise(F.least(F.length("_word"), F.lit(HEAVIEST)))
+    votes = texts.select(*keys, F.explode_outer(distinct_words(F.col(text_col))).alias("_word")).select(
+        *keys, F.xxhash64("_word").alias("_hash"), weight.cast("long").alias("_weight"))
     halves = [F.sum(F.shiftrightunsigned("_hash", k).bitwiseAND(F.lit(_HALVES)) * F.col("_weight")).alias(f"_{k}")
               for k in range(32)]
     counted = votes.groupBy(*keys).agg(F.sum("_weight").alias("_all"), *halves)
