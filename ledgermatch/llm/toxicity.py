@@ -12,9 +12,7 @@ inflected and newly coined forms of an abusive word recognisable.
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -61,11 +59,14 @@ class Chain:
 
 def train_chain(texts: Sequence[bytes | None], labels: np.ndarray, folds: int = 3) -> list[tuple]:
     """One model per column of ``labels`` (0 or 1), in order."""
-    found = [[(kind, part) for kind, parts in enumerate(features_of(t)) for part in parts] for t in texts]
-    counts = Counter(chain.from_iterable(found))
-    names = sorted(f for f, n in counts.items() if n >= 3)
-    place = {f: k for k, f in enumerate(names)}
-    rows = SparseRows([np.array([place[f] for f in own if f in place], np.int64) for own in found], len(names))
+    numbers: dict[tuple[int, bytes], int] = {}     # one object per distinct feature, not per occurrence
+    found = [np.fromiter((numbers.setdefault((kind, part), len(numbers))
+                          for kind, parts in enumerate(features_of(t)) for part in parts), np.int32) for t in texts]
+    counts = np.bincount(np.concatenate([np.zeros(0, np.int32), *found]), minlength=len(numbers))
+    names = sorted(f for f, k in numbers.items() if counts[k] >= 3)
+    place = np.full(len(numbers), -1)
+    place[[numbers[f] for f in names]] = np.arange(len(names))
+    rows = SparseRows([own[own >= 0] for own in (place[f] for f in found)], len(names))
     fold = np.arange(rows.count) % folds
     earlier, models = np.zeros((rows.count, 0)), []
     for k in range(labels.shape[1]):
