@@ -15,6 +15,7 @@ import zlib
 from base64 import b64decode
 from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -204,7 +205,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 1024, end_i
         rows = ((None if pd.isna(i) else int(i), text) for i, text in rows)
         names = [c.split()[0] for c in PIECES.split(", ")]
         found = pack_stream(rows, encoder, size, end_id, TaskContext.get().partitionId() << 32)
-        while some := [row for row, _ in zip(found, range(4_000))]:
+        while some := list(islice(found, 4_000)):
             yield pd.DataFrame(some, columns=names).astype({"doc_id": "Int64"})
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
