@@ -31,11 +31,14 @@ RADIUS = 15
 ITEMS_PER_PASS = 20_000
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + string.punctuation.encode(),
                          string.ascii_lowercase.encode() + b" " * len(string.punctuation))
+_AS_IT_IS = "surrogateescape"    # keeps bytes that are not UTF-8
 _FILTER_BITS = 22
 
 
 def plain_words(text: bytes | None) -> list[bytes]:
-    """Words in lower case (ASCII) without ASCII punctuation."""
+    """Words without ASCII punctuation and without differences of case, in any alphabet."""
+    if text and not text.isascii():
+        text = text.decode("utf-8", _AS_IT_IS).casefold().encode("utf-8", _AS_IT_IS)
     return text.translate(_PLAIN).split() if text else []
 
 
