@@ -108,28 +108,40 @@ def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 7) -> Model:
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Each distinct candidate of a text with its place (characters before its first
-    occurrence) and the text before it."""
+    """Each candidate of a text, once for every place where it stands (``start``:
+    characters before it), with the text before it."""
     text = F.col("_text")
     values = F.array_distinct(F.concat(F.regexp_extract_all(text, F.lit(_KEY_BLOCK), F.lit(0)),
                                        F.regexp_extract_all(text, F.lit(_WITH_DIGIT), F.lit(0)),
                                        F.regexp_extract_all(text, F.lit(_ASSIGNED), F.lit(1))))
 
+    def starts(value: Column) -> Column:
+        first = F.instr(text, value)
+        quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        between = F.split(text, quoted)
+        ends = lambda found: F.coalesce(F.try_element_at(found, F.lit(-1)) + F.length(value), F.lit(0))
+        every = F.aggregate(F.slice(between, 1, F.size(between) - 1), F.array().cast("array<int>"),
+                            lambda found, part: F.array_append(found, ends(found) + F.length(part)))
+        return F.when(F.position(value, text, first + 1) == 0, F.array(first - 1)).otherwise(every)
+
     def placed(value: Column) -> Column:
-        at = F.instr(text, value)
-        return F.struct(value.alias("value"), (at - 1).alias("start"),
-                        F.substring(text, F.greatest(at - CONTEXT, F.lit(1)), F.least(at - 1, F.lit(CONTEXT))).alias("before"))
+        return F.transform(starts(value), lambda start: F.struct(
+            value.alias("value"), start.alias("start"),
+            F.substring(text, F.greatest(start + 1 - CONTEXT, F.lit(1)), F.least(start, F.lit(CONTEXT))).alias("before")))
 
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(path_col).cast("string").alias("path"),
                         F.col(text_col).alias("_text"))
             .withColumn("text_hash", F.xxhash64("_text"))
-            .select("doc_id", "text_hash", "path", F.inline(F.transform(values, placed))))
+            .select("doc_id", "text_hash", "path", F.inline(F.flatten(F.transform(values, placed)))))
 
 
 def find_credentials(docs: DataFrame, forest: Model | None = None, threshold: float = 0.5, id_col: str = "doc_id",
                      text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """One row per text and distinct credential: the id, ``text_hash`` (tells texts
-    of one id apart), ``path``, ``value``, ``start`` and ``probability``.
+    """One row per place of a credential: the id, ``text_hash`` (tells texts of one
+    id apart), ``path``, ``value``, ``start`` and ``probability``.
+
+    Each place is judged by the words before it. A value that is a credential in
+    one place is reported in all places of the text, with its highest probability.
 
     Null and empty texts have none; a null path is like an unknown one. Repeated
     rows are reported as often as they occur. Without a ``forest`` one is trained
@@ -138,8 +150,11 @@ def find_credentials(docs: DataFrame, forest: Model | None = None, threshold: fl
     forest = forest or fit_forest(labelled_findings(docs.sparkSession))
     found = candidates(docs, id_col, text_col, path_col)
     judged = forest.transform(found.withColumns(_features()))
-    return (judged.withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= threshold)
-            .select(F.col("doc_id").alias(id_col), "text_hash", "path", "value", F.col("start").cast("long"), "probability"))
+    return (judged.withColumn("probability", vector_to_array("probability")[1])
+            .groupBy("doc_id", "text_hash", "path", "value")
+            .agg(F.max("probability").alias("probability"), F.collect_list(F.col("start").cast("long")).alias("starts"))
+            .where(F.col("probability") >= threshold)
+            .select(F.col("doc_id").alias(id_col), "text_hash", "path", "value", F.explode("starts").alias("start"), "probability"))
 
 
 def redact_credentials(docs: DataFrame, forest: Model | None = None, threshold: float = 0.5,
