@@ -1,14 +1,11 @@
 """Finding benchmark items inside documents.
 
-Every document is read through windows as long as the benchmark items. A window
-gets a SimHash fingerprint of its word shingles, weighted by their length.
-Fingerprints of items are filed by bit blocks: one more block than the radius
-has bits, so any item within the radius agrees with the window on a whole block
-and is found. The weighted similarity of the shingles themselves then decides.
-
-A window can only reach the similarity asked for if that share of its own weight
-lies in shingles of the benchmark, so all others are passed over before any
-fingerprint is made.
+Every document is read through windows as long as the benchmark items, and
+compared by word shingles, weighted by their length. A window can only reach the
+similarity asked for if that share of its own weight lies in shingles of the
+benchmark, and of one item in particular. An index from shingles to items finds
+the pairs for which this holds, so none is missed; the weighted similarity of
+the shingles themselves then decides.
 """
 
 from __future__ import annotations
@@ -26,7 +23,6 @@ from ledgermatch.llm.hashing import WordHashes, is_in, window_hashes
 from ledgermatch.session import ship_package
 
 SHINGLE = 5
-RADIUS = 15
 #: Items that are searched in one pass; a larger benchmark takes more passes.
 ITEMS_PER_PASS = 20_000
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + string.punctuation.encode(),
@@ -48,15 +44,6 @@ def _shingles(words: list[bytes], known: WordHashes) -> tuple[np.ndarray, np.nda
     return window_hashes(known.of(words), SHINGLE), letters[SHINGLE:] - letters[:-SHINGLE]
 
 
-def _votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    bits = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    return np.where(bits == 1, weights[:, None], -weights[:, None])
-
-
-def _fingerprints(votes: np.ndarray) -> np.ndarray:
-    return np.packbits(votes > 0, axis=1).view(">u8").astype(np.uint64).ravel()
-
-
 def weighted_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weight common to two bags of shingles over the weight of their union."""
     weight = dict(zip(np.concatenate([a[0], b[0]]).tolist(), np.concatenate([a[1], b[1]]).tolist()))
@@ -67,44 +54,45 @@ def weighted_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
 
 
 class ItemIndex:
-    """Benchmark items by length and by the blocks of their fingerprints."""
+    """Benchmark items by length and by their shingles."""
 
     def __init__(self, items: list[tuple[int, bytes]], similarity: float):
         self.similarity, self.known = similarity, WordHashes()
-        edges = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-        self.blocks = [(np.uint64(lo), np.uint64((1 << hi - lo) - 1)) for lo, hi in zip(edges, edges[1:])]
+        self.least = similarity - 1e-9                     # for bounds, which rounding must not tighten
         self.items: dict[int, list[tuple]] = {}            # by number of words
-        self.filed: dict[int, list[dict[int, list[int]]]] = {}
         all_shingles = [np.zeros(0, np.uint64)]
         for item_id, text in items:
             words = plain_words(text)
             if len(words) < SHINGLE:
                 continue
             hashes, weights = _shingles(words, self.known)
-            print_ = _fingerprints(_votes(hashes, weights).sum(0)[None])
-            same_size = self.items.setdefault(len(words), [])
-            filed = self.filed.setdefault(len(words), [{} for _ in self.blocks])
-            for table, (shift, mask) in zip(filed, self.blocks):
-                table.setdefault(int(print_[0] >> shift & mask), []).append(len(same_size))
-            same_size.append((item_id, (hashes, weights), print_[0]))
+            self.items.setdefault(len(words), []).append((item_id, (hashes, weights), np.unique(hashes)))
             all_shingles.append(hashes)
         self.shingles = np.unique(np.concatenate(all_shingles))
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.shingles >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def _near(self, prints: np.ndarray, size: int) -> list[tuple[int, int]]:
-        """Places in ``prints`` and items of ``size`` words within the radius."""
-        items = self.items[size]
-        agree = np.zeros((len(prints), len(items)), bool)
-        for table, (shift, mask) in zip(self.filed[size], self.blocks):
-            values = prints >> shift & mask
-            for value in set(values.tolist()) & table.keys():
-                for item in table[value]:
-                    agree[:, item] |= values == value
-        at, item = np.nonzero(agree)
-        filed = np.array([i[2] for i in items], np.uint64)
-        near = np.bitwise_count(prints[at] ^ filed[item]) <= RADIUS
-        return list(zip(at[near].tolist(), item[near].tolist()))
+        self.totals = {size: np.array([i[1][1].sum() for i in same]) for size, same in self.items.items()}
+        self.holders = {size: self._file([i[2] for i in same]) for size, same in self.items.items()}
+
+    @staticmethod
+    def _file(shingles: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct shingles, where the items of each begin, and the items."""
+        hashes, items = np.concatenate(shingles), np.repeat(np.arange(len(shingles)), [*map(len, shingles)])
+        order = np.argsort(hashes, kind="stable")
+        distinct, begins = np.unique(hashes[order], return_index=True)
+        return distinct, np.append(begins, len(hashes)), items[order]
+
+    def _likely(self, hashes: np.ndarray, weights: np.ndarray, size: int) -> list[int]:
+        """Items of ``size`` words of which a stretch of text holds enough weight."""
+        distinct, begins, items = self.holders[size]
+        own = is_in(hashes, distinct)
+        found, at, count = np.unique(hashes[own], return_index=True, return_counts=True)
+        k = np.searchsorted(distinct, found)
+        holders = begins[k + 1] - begins[k]
+        places = np.repeat(begins[k] - np.cumsum(holders) + holders, holders) + np.arange(holders.sum())
+        held = np.bincount(items[places], np.repeat(weights[own][at] * count, holders), len(self.items[size]))
+        return np.flatnonzero(held >= self.least * self.totals[size]).tolist()
 
     def find(self, text: bytes | None) -> list[tuple[int, float, int, int]]:
         """Item id, similarity, first word and number of words of the best window
@@ -124,20 +112,25 @@ class ItemIndex:
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for size in self.items:
             span = size - SHINGLE + 1
-            rich = np.flatnonzero(shared[span:] - shared[:-span] >= self.similarity * (total[span:] - total[:-span]))
-            # Votes are summed up over one stretch of text at a time.
+            rich = np.flatnonzero(shared[span:] - shared[:-span] >= self.least * (total[span:] - total[:-span]))
+            # One stretch of text at a time is compared.
             for starts in np.split(rich, np.flatnonzero((np.diff(rich) > size) | (np.diff(rich // 4096) > 0)) + 1):
                 if not len(starts):
                     continue
                 low, high = starts[0], starts[-1] + span
-                votes = np.concatenate([np.zeros((1, 64), np.int64), np.cumsum(_votes(hashes[low:high], weights[low:high]), axis=0)])
-                prints = _fingerprints(votes[starts - low + span] - votes[starts - low])
-                for at, item in self._near(prints, size):
-                    start = int(starts[at])
-                    found = weighted_similarity((hashes[start:start + span], weights[start:start + span]),
-                                                self.items[size][item][1])
-                    if found >= self.similarity and found > best.get((size, item), (0.0,))[0]:
-                        best[size, item] = found, start, size
+                part, heavy = hashes[low:high], weights[low:high]
+                for item in self._likely(part, heavy, size):
+                    _, shingles, distinct = self.items[size][item]
+                    held = np.concatenate([[0], np.cumsum(np.where(is_in(part, distinct), heavy, 0))])
+                    most = ((held[starts - low + span] - held[starts - low])
+                            / np.maximum(total[starts + span] - total[starts], self.totals[size][item]))
+                    for k in np.flatnonzero(most >= self.least).tolist():
+                        if most[k] <= best.get((size, item), (0.0,))[0]:
+                            continue
+                        start = int(starts[k])
+                        found = weighted_similarity((hashes[start:start + span], weights[start:start + span]), shingles)
+                        if found >= self.similarity and found > best.get((size, item), (0.0,))[0]:
+                            best[size, item] = found, start, size
         return sorted((self.items[size][item][0], *found) for (size, item), found in best.items())
 
 
