@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from ledgermatch.llm.training_pages import labelled_pages
 from ledgermatch.session import ship_package
 
+# Of the elements whose content is skipped, only an svg can close itself.
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(?i:(script|style|template|noscript|iframe|svg|title))\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?i:\1)\s*>|\Z)"
+    r"|(?i:svg)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|(?i:(script|style|template|noscript|iframe|svg|title))(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
+    r".*?(?:</(?i:\1)(?=[\s/>])[^>]*>|\Z)"
     r"|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|[!?/][^>]*>)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)

@@ -32,3 +32,9 @@ def test_main_text_of_unseen_layouts(spark):
     found = {r.page_id: r.main_text for r in extract_main_text(pages, labeller).collect()}
     assert found[1] == "A & B\n\nFirst bold text.\n\nSecond one, which is unclosed."
     assert found[2] == found[3] == ""
+
+
+def test_only_skipped_elements_take_their_content_along():
+    page = ('<title-bar>Bar</title-bar><p>One<svg-icon name="x"></svg-icon></p><p>Two <svg viewBox="0 0 1 1"/>three</p>'
+            '<SVG/><p>Four</p><svg a="/"><text>drawn</text></svg ><script>code</script x><p>Five</p><title>T</title>')
+    assert [b[0] for b in blocks_of(page)] == ["Bar", "One", "Two three", "Four", "Five"]
