@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.llm import (credential_scan, decontamination, main_text, near_duplicates, packing, quality,
-                             repeated_passages, toxicity, url_filter)
+from ledgermatch.llm import (credential_scan, curriculum, decontamination, filter_audit, main_text, near_duplicates,
+                             packing, quality, repeated_passages, resampling, toxicity, url_filter)
 from ledgermatch.llm.fingerprints import as_hex
 from ledgermatch.sources.tables import read_table
 
@@ -20,6 +20,9 @@ SHINGLE, RADIUS = 3, 3
 SEQUENCE_TOKENS = 1024
 #: Toxic documents first, then the well-written ones among them and the junk.
 TOXIC_CATEGORIES = ("toxic", "toxic_prose", "toxic_junk")
+#: Source weights, and when in the training each weight's sources are used: the
+#: heaviest more and more, the lightest less and less.
+MIX_WEIGHTS, MIX_SCHEDULES = (5, 2, 1), ((1, 3), (1, 1), (3, 1))
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -89,3 +92,18 @@ def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     ranking = quality.fit_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return quality.score_quality(docs, ranking).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def draw_benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's weight by its likeness to the benchmark, and its rank if it is among the drawn 5 %."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document to train on and when, in the order of first use."""
+    return curriculum.plan_mix(read_table(spark, tables_dir, "documents"), MIX_WEIGHTS, MIX_SCHEDULES)
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes from each source, at every step of every order."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
