@@ -10,7 +10,7 @@ from ledgermatch.operators import export
 from ledgermatch.operators import reconcile as rec
 from ledgermatch.plans import ledgers
 from ledgermatch.session import new_work_dir
-from ledgermatch.sources.tables import read_table
+from ledgermatch.sources.history_store import HistoryStore
 
 
 def export_divergences(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE
@@ -19,10 +19,11 @@ def export_divergences(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAU
     return export.divergence_workbooks(ledgers.rank_divergences(spark, tables_dir, tolerance))
 
 
-def export_stored_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One workbook per stored run with its divergences as report text."""
-    return export.stored_divergence_workbooks(read_table(spark, tables_dir, "divergences"),
-                                              read_table(spark, tables_dir, "runs"))
+def export_stored_divergences(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """One workbook per stored run with its divergences as report text, saved runs
+    of the store at ``store_dir`` included."""
+    stored = HistoryStore(spark, store_dir, base_dir=tables_dir)
+    return export.stored_divergence_workbooks(stored.divergences(), stored.runs())
 
 
 def export_divergences_csv(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE,

@@ -44,14 +44,14 @@ def plan_archive(uploads: DataFrame, existing: DataFrame | None) -> DataFrame:
 def archive_uploads(spark: SparkSession, uploads: DataFrame, archive_dir: str) -> DataFrame:
     """Append the bytes of every non-colliding upload to the archive and
     return the collision report. ``uploads`` holds ``path, side, branch,
-    period, uploaded_at, content``. The report is fixed (written) before
+    period, uploaded_at, content``; one without content is not stored. The report is fixed (written) before
     the archive changes."""
     archive_dir = archive_dir.rstrip("/")
     report = plan_archive(uploads, archived_objects(spark, archive_dir))
     staged = f"{archive_dir}/_reports/{uuid.uuid4().hex}"
     report.write.parquet(staged)
     report = spark.read.parquet(staged)
-    stored = (uploads.join(report.where(~F.col("collision")).select("path", "archive_path"), "path")
+    stored = (uploads.where("content is not null").join(report.where(~F.col("collision")).select("path", "archive_path"), "path")
               .select("archive_path", "path", "side", "branch", "period", "uploaded_at", "content"))
     stored.write.mode("append").parquet(f"{archive_dir}/objects")
     return report

@@ -1,32 +1,178 @@
-"""The end-to-end upload job."""
+"""The upload job: what it stores, stops between any two writes, and the way from upload to history and out again."""
 
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgermatch.plans import workbooks
+from ledgermatch.plans import history, store, workbooks
+from ledgermatch.sources.archive import plan_archive
 from ledgermatch.sources.history_store import HistoryStore
 from ledgermatch.sources.tables import read_table
 
+EXECUTED = dt.datetime(2028, 1, 2, 9, 0, 0, tzinfo=dt.timezone.utc)
 
-def test_upload_job(spark, odd_dir):
-    work = tempfile.mkdtemp(prefix="upload-job-")
-    manifest = read_table(spark, odd_dir, "ledger_files")
-    rows = read_table(spark, odd_dir, "sheet_rows")
-    store = HistoryStore(spark, os.path.join(work, "store"), base_dir=odd_dir)
-    done = workbooks.run_workbook_job(
-        spark, manifest, rows, read_table(spark, odd_dir, "branches"), store,
-        os.path.join(work, "reports"), dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc),
-        uploads=manifest.join(read_table(spark, odd_dir, "workbook_files"), "path", "left"), archive_dir=os.path.join(work, "archive"))
-    matched = workbooks.reconcile_workbooks(spark, odd_dir)
-    scopes = matched.select("branch", "period").distinct().count()
-    assert done["runs"].count() == scopes
-    assert done["divergences"].count() == matched.where(F.col("outcome") != "OK").count()
-    held = done["held_back_scopes"].select("branch", "period")
-    assert held.join(done["runs"], ["branch", "period"]).count() == 0
-    assert done["rejected_files"].where("accepted").count() == 0
-    archived = spark.read.parquet(os.path.join(work, "archive", "objects")).count()
-    assert archived == done["archive"].where(~F.col("collision")).count()
-    assert done["runs"].where(F.col("finance_file") == "").count() == 0
+
+def fresh_dir():
+    return tempfile.mkdtemp(prefix="upload-job-")
+
+
+def rows_of(frame):
+    return sorted((r.asDict() for r in frame.collect()), key=lambda r: (r["branch"], r["period"]))
+
+
+@pytest.fixture(scope="module")
+def done(spark, sf_small):
+    folder = fresh_dir()
+    rows = rows_of(workbooks.run_workbook_job(spark, sf_small, executed_at=EXECUTED, note="Year end", job_name="007/a", store_dir=folder))
+    return folder, rows
+
+
+def test_every_scope_is_stored_or_held_back(spark, sf_small, done):
+    folder, rows = done
+    manifest = read_table(spark, sf_small, "ledger_files")
+    assert [(r["branch"], r["period"]) for r in rows] == sorted({(r.branch, r.period) for r in manifest.collect()})
+    reasons = {(r.branch, r.period): r.reason for r in workbooks.missing_side_scopes(spark, sf_small).collect()}
+    archive = {r.path: r for r in plan_archive(manifest, None).collect()}
+    files = {}
+    for r in manifest.collect():
+        files.setdefault((r.branch, r.period), []).append((r.side, archive[r.path]))
+    matched = {}
+    for r in workbooks.reconcile_workbooks(spark, sf_small).collect():
+        matched.setdefault((r.branch, r.period), []).append(r)
+    for r in rows:
+        scope = r["branch"], r["period"]
+        reason = reasons.get(scope) or ("ARCHIVE_COLLISION" if any(a.collision for _, a in files[scope]) else None)
+        assert r["held_back"] == reason
+        if reason:
+            assert set(r.values()) == {*scope, reason, None}
+            continue
+        keys = matched.get(scope, [])
+        assert r["n_divergences"] == sum(k.outcome != "OK" for k in keys)
+        assert r["finance_keys"] == sum(k.finance_line_count is not None for k in keys)
+        assert r["finance_total"] == round(sum((k.finance_amount for k in keys), Decimal(0)), 2)
+        assert r["status"] == ("HAS_DIVERGENCES" if r["n_divergences"] else "OK")
+        assert r["finance_files"] == sorted(a.archive_path for side, a in files[scope] if side == "finance")
+        assert r["receipt_files"] == sorted(a.archive_path for side, a in files[scope] if side == "receipt")
+        assert r["note"] == "Year end"
+    assert any(r["held_back"] is None for r in rows)
+    history_store = HistoryStore(spark, folder, base_dir=sf_small)
+    named = {p for r in rows for p in (r["finance_files"] or []) + (r["receipt_files"] or [])}
+    contents = {r.path: r.content for r in read_table(spark, sf_small, "workbook_files").collect()}
+    archived = {r.archive_path: r for r in history_store.archived_files().collect()}
+    assert set(archived) == named and all(r.content == contents[r.path] for r in archived.values())
+    rejected = workbooks.check_required_columns(spark, sf_small).where("not accepted").drop("accepted")
+    assert sorted(history_store.report("rejected_files", "007/a").collect()) == sorted(rejected.collect())
+    assert history_store.report("held_back_scopes", "007/a").count() == sum(r["held_back"] is not None for r in rows)
+
+
+def test_calling_again_changes_nothing(spark, sf_small, done):
+    folder, rows = done
+    again = workbooks.run_workbook_job(spark, sf_small, tolerance="5", note="other", job_name="007/a", store_dir=folder)
+    assert rows_of(again) == rows
+    other = rows_of(workbooks.run_workbook_job(spark, sf_small, executed_at=EXECUTED, job_name="next", store_dir=folder))
+    assert {r["held_back"] for r in other} >= {"ARCHIVE_COLLISION"} and all(r["held_back"] for r in other)
+
+
+def test_a_stop_between_any_two_writes_leaves_nothing_half_done(spark, sf_small, done, monkeypatch):
+    _, expected = done
+    folder, write = fresh_dir(), HistoryStore.append
+    before = history.run_history(spark, sf_small).count()
+    stop_after, stopped = 0, True
+    while stopped:
+        written = []
+
+        def append(self, name, rows):
+            if len(written) == stop_after:
+                raise InterruptedError(name)
+            write(self, name, rows)
+            written.append(name)
+
+        monkeypatch.setattr(HistoryStore, "append", append)
+        try:
+            found = rows_of(workbooks.run_workbook_job(spark, sf_small, note="Year end", store_dir=folder))
+            stopped = False
+        except InterruptedError:
+            visible = history.run_history(spark, sf_small, store_dir=folder).count()
+            archived = HistoryStore(spark, folder, sf_small).archived_files()
+            assert visible == before + ("runs" in written) * sum(r["held_back"] is None for r in expected)
+            assert ("runs" in written) == (archived is not None and not archived.isEmpty())
+        stop_after += 1
+    assert stop_after > 7
+    ignored = {"run_id", "executed_at"}
+    assert [{k: v for k, v in r.items() if k not in ignored} for r in found] == \
+        [{k: v for k, v in r.items() if k not in ignored} for r in expected]
+    assert history.run_history(spark, sf_small, store_dir=folder).count() == before + sum(r["held_back"] is None for r in expected)
+    assert len({r["executed_at"] for r in found if r["run_id"]}) == 1
+
+
+def test_from_upload_to_history_and_out_again(spark, sf_small, done):
+    """A saved run is found by its note and documents and counted; once deleted it is gone with its files."""
+    _, rows = done
+    folder = fresh_dir()
+    ran = rows_of(workbooks.run_workbook_job(spark, sf_small, executed_at=EXECUTED, note="Needle in April", store_dir=folder))
+    new = {r["run_id"]: r for r in ran if r["run_id"]}
+    found = history.search_history(spark, sf_small, term="needle IN", store_dir=folder)
+    assert {r.run_id for r in found.collect()} == set(new)
+    assert history.search_history(spark, sf_small, term="needle IN").count() == 0
+    kpis = [history.dashboard_kpis(spark, sf_small, store_dir=d).first() for d in (None, folder)]
+    assert kpis[1].runs - kpis[0].runs == len(new)
+    assert kpis[1].divergences - kpis[0].divergences == sum(r["n_divergences"] for r in new.values())
+    assert kpis[1].latest_executed_at == EXECUTED.astimezone().replace(tzinfo=None)
+    chosen = next(r for r in new.values() if r["n_divergences"])
+    listed = history.stored_divergences(spark, sf_small, chosen["run_id"], store_dir=folder).collect()
+    assert len(listed) == chosen["n_divergences"]
+    hits = history.runs_with_document(spark, sf_small, listed[0].match_key, store_dir=folder).collect()
+    assert chosen["run_id"] in {r.run_id for r in hits}
+    assert history.run_detail(spark, sf_small, chosen["run_id"], store_dir=folder).first().note_shown == "Needle in April"
+    assert store.scan_table(spark, sf_small, filters=[("eq", "run_id", chosen["run_id"])], store_dir=folder).count() == 1
+
+    with pytest.raises(ValueError):
+        store.delete_runs(spark, sf_small, store_dir=folder)
+    report = store.delete_runs(spark, sf_small, [chosen["run_id"], -5], store_dir=folder).collect()
+    assert {(r.run_id, r.found) for r in report} == {(chosen["run_id"], True), (-5, False)}
+    assert history.search_history(spark, sf_small, term="needle", store_dir=folder).count() == len(new) - 1
+    assert history.stored_divergences(spark, sf_small, chosen["run_id"], store_dir=folder).count() == 0
+    assert history.dashboard_kpis(spark, sf_small, store_dir=folder).first().runs == kpis[1].runs - 1
+    gone = set(chosen["finance_files"] + chosen["receipt_files"])
+    kept = {p for r in new.values() for p in r["finance_files"] + r["receipt_files"]} - gone
+    assert {r.archive_path for r in HistoryStore(spark, folder, sf_small).archived_files().select("archive_path").collect()} == kept
+    later = rows_of(workbooks.run_workbook_job(spark, sf_small, job_name="again", store_dir=folder))
+    assert [r["branch"] for r in later if r["run_id"]] == [chosen["branch"]]          # its paths are free again
+
+
+def test_a_file_of_another_run_stays(spark, sf_small):
+    """Two runs name the same archived file; it goes with the second one."""
+    folder = fresh_dir()
+    ran = [r for r in rows_of(workbooks.run_workbook_job(spark, sf_small, job_name="a", store_dir=folder)) if r["run_id"]]
+    history_store = HistoryStore(spark, folder, sf_small)
+    first = history_store.job_rows("a").where(F.col("run_id") == ran[0]["run_id"])
+    twin = first.withColumns({"run_id": F.col("run_id") + 1000, "job_id": F.lit("b")})
+    history_store.append("runs", spark.createDataFrame(twin.collect(), twin.schema))
+    files = set(ran[0]["finance_files"])
+    for run_id, left in ((ran[0]["run_id"], files), (ran[0]["run_id"] + 1000, set())):
+        store.delete_runs(spark, sf_small, [run_id], store_dir=folder)
+        archived = {r.archive_path for r in history_store.archived_files().select("archive_path").collect()}
+        assert archived & files == left
+
+
+def test_unknown_branches_and_bad_tolerances_store_nothing(spark, sf_small):
+    tables, folder = fresh_dir(), fresh_dir()
+    for name in ("ledger_files", "sheet_rows", "workbook_files", "runs", "divergences"):
+        read_table(spark, sf_small, name).write.parquet(f"{tables}/{name}.parquet")
+    read_table(spark, sf_small, "branches").limit(1).write.parquet(f"{tables}/branches.parquet")
+    with pytest.raises(Exception, match="unknown branch code"):
+        workbooks.run_workbook_job(spark, tables, store_dir=folder)
+    with pytest.raises(ValueError):
+        workbooks.run_workbook_job(spark, sf_small, tolerance=-1, store_dir=folder)
+    assert os.listdir(folder) == []
+
+
+def test_ingested_lines_and_report_are_written(spark, odd_dir):
+    out = f"{fresh_dir()}/out"
+    lines = workbooks.ingest_ledgers(spark, odd_dir, out_dir=out)
+    assert lines.count() == spark.read.parquet(f"{out}/lines").count() > 0
+    assert spark.read.parquet(f"{out}/acceptance_report").count() == read_table(spark, odd_dir, "ledger_files").count()
