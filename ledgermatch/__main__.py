@@ -35,7 +35,7 @@ def _moment(text: str) -> datetime:
 
 
 #: How parameters that are not text are written: lists with commas, filters as JSON.
-PARAMETER_TYPES = {"run_ids": _listed(int), "run_id": int, "executed_at": _moment, "tolerances": _listed(Decimal),
+PARAMETER_TYPES = {"run_ids": _listed(int), "run_id": int, "days": int, "executed_at": _moment, "tolerances": _listed(Decimal),
                    "columns": _listed(str), "filters": lambda text: [tuple(f) for f in json.loads(text)]}
 
 

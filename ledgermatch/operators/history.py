@@ -10,13 +10,15 @@ run ids, so a run matched only by its own fields is never lost.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import locale_br as br
 from ledgermatch.operators.ranking import with_position
-from ledgermatch.operators.reconcile import STATUS_DIVERGENT, STATUS_OK, TOTAL_TYPE
+from ledgermatch.operators.reconcile import (
+    AMOUNT_MISMATCH, FINANCE_ONLY, RECEIPT_ONLY, STATUS_DIVERGENT, STATUS_OK, TOTAL_TYPE)
 
 # Filter value that switches a branch or status filter off, as history screens offer it.
 ALL = "Todos"
@@ -443,3 +445,55 @@ def build_archive_paths(ledger_files: DataFrame) -> DataFrame:
         "path", br.archive_path("branch", "period", "side", "uploaded_at", "path")
         .alias("archive_path"))
 
+
+
+def open_divergences(runs: DataFrame, divergences: DataFrame) -> DataFrame:
+    """The divergent keys of each scope's current run, with the number of runs in an
+    unbroken row up to it that have the key, and when the first of these ran.
+
+    Runs are numbered backwards from the current one, and so are the runs that
+    have a key; as long as both numbers agree, no run in between lacks it. Runs
+    without an execution time and divergences without a run take no part.
+    """
+    dated = runs.where(F.col("executed_at").isNotNull()).select("run_id", "branch_id", "period", "executed_at")
+    numbered = with_position(dated, ["branch_id", "period"], newest_first(), name="back", sort_result=False)
+    keys = divergences.groupBy("run_id", "document", "series").agg(F.sum("difference").alias("difference"))
+    seen = keys.join(numbered, "run_id")
+    key = ["branch_id", "period", "document", "series"]
+    current = seen.where(F.col("back") == 1).select(*(F.col(c).alias(f"_{c}") for c in key))
+    still_open = seen.join(current, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left_semi")
+    counted = with_position(still_open, key, ["back"], name="nth", sort_result=False)
+    latest = F.col("back") == 1
+    return counted.where(F.col("back") == F.col("nth")).groupBy(*key).agg(
+        F.max(F.when(latest, F.col("run_id"))).alias("run_id"),
+        F.max(F.when(latest, F.col("difference"))).cast(TOTAL_TYPE).alias("difference"),
+        F.max("back").alias("runs_open"), F.min("executed_at").alias("open_since")
+    ).select("branch_id", "period", "run_id", "document", "series", "difference", "runs_open", "open_since")
+
+
+def audit_history(runs: DataFrame, divergences: DataFrame, branches: DataFrame) -> DataFrame:
+    """Runs that contradict their own divergences, totals or branch, and
+    divergences whose run is missing: one row per run id and ``problem``, with the
+    number of its ``divergences``. Sound runs give none."""
+    outcomes = {"n_finance_only": FINANCE_ONLY, "n_receipt_only": RECEIPT_ONLY, "n_amount_mismatch": AMOUNT_MISMATCH}
+    keys = divergences.groupBy("run_id", "document", "series").agg(
+        F.count("*").alias("_n"), *(F.count_if(F.col("outcome") == o).alias(f"_{c}") for c, o in outcomes.items()))
+    found = keys.groupBy("run_id").agg(F.sum("_n").alias("divergences"), F.max("_n").alias("_most"),
+                                       *(F.sum(f"_{c}").alias(f"_{c}") for c in outcomes))
+    known = branches.select("branch_id").distinct().withColumn("_known", F.lit(True))
+    stored = runs.withColumn("_stored", F.lit(True)).join(known, "branch_id", "left")
+    both = stored.join(found, "run_id", "full").fillna(0, ["divergences", "_most", *(f"_{c}" for c in outcomes)])
+
+    def unequal(column: str, value: Column) -> Column:
+        return ~F.col(column).eqNullSafe(value)
+
+    expected = F.when(F.col("divergences") == 0, STATUS_OK).otherwise(STATUS_DIVERGENT)
+    gap = F.abs(F.col("difference") - (F.col("finance_total") - F.col("receipt_total")))
+    wrong_outcomes = [unequal(c, F.col(f"_{c}")) for c in outcomes]
+    problems = {"COUNT": unequal("n_divergences", F.col("divergences")),
+                "OUTCOMES": wrong_outcomes[0] | wrong_outcomes[1] | wrong_outcomes[2],
+                "STATUS": unequal("status", expected), "DIFFERENCE": F.coalesce(gap > Decimal("0.01"), F.lit(True)),
+                "BRANCH": F.col("_known").isNull(), "TIME": F.col("executed_at").isNull(), "REPEATED_KEY": F.col("_most") > 1}
+    of_run = F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))
+    listed = F.when(F.col("_stored"), of_run).otherwise(F.array(F.lit("NO_RUN")))
+    return both.select("run_id", F.explode(listed).alias("problem"), "divergences")

@@ -161,6 +161,17 @@ def rerun_changes(spark: SparkSession, tables_dir: str, store_dir: str | None =
     return hist.rerun_changes(_runs(spark, tables_dir, store_dir), _divergences(spark, tables_dir, store_dir))
 
 
+def open_divergences(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """What is unresolved in each scope's current run, and since when."""
+    return hist.open_divergences(_runs(spark, tables_dir, store_dir), _divergences(spark, tables_dir, store_dir))
+
+
+def audit_history(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stored runs and divergences that contradict each other."""
+    return hist.audit_history(_runs(spark, tables_dir, store_dir), _divergences(spark, tables_dir, store_dir),
+                              _branches(spark, tables_dir))
+
+
 def branch_divergence_totals(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stored divergences per branch code and outcome."""
     return hist.branch_divergence_totals(_divergences(spark, tables_dir, store_dir), _runs(spark, tables_dir, store_dir),

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.functions import normalize as fn
+from ledgermatch.operators import counterparts, mismatches
 from ledgermatch.operators import prepare as prep
 from ledgermatch.operators import reconcile as rec
 from ledgermatch.operators.reconcile_sql import SENSITIVITY_TOLERANCES
@@ -193,3 +194,14 @@ def reconcile_with_br_amounts(spark: SparkSession, tables_dir: str,
     (``R$ 1.234,56``), so such lines count with their value instead of 0;
     unreadable amounts still count as 0."""
     return matched_keys(spark, tables_dir, tolerance, amount_locale="pt_BR")
+
+
+def suggest_counterparts(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE, days: int = 30
+                         ) -> DataFrame:
+    """Leftover keys of both ledgers that are probably one payment."""
+    return counterparts.suggest_counterparts(matched_keys(spark, tables_dir, tolerance), tolerance, days)
+
+
+def explain_mismatches(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE) -> DataFrame:
+    """Every amount mismatch with the input fault that explains it, if any."""
+    return mismatches.explain_mismatches(finance_lines(spark, tables_dir), receipt_lines(spark, tables_dir), tolerance)
