@@ -133,7 +133,7 @@ def parse_br_amount(c: Column | str) -> Column:
     """Amount written Brazilian style: drop every 'R$' and space; when a comma
     remains, dots are thousands separators and the comma is the decimal mark.
     Unreadable or blank text gives null."""
-    text = remove_blanks(F.replace(strip_blanks(c), F.lit("R$"), F.lit("")))
+    text = F.translate(F.replace(strip_blanks(c), F.lit("R$"), F.lit("")), " ", "")
     decimal_comma = F.translate(F.replace(text, F.lit("."), F.lit("")), ",", ".")
     candidate = F.when(text.contains(","), decimal_comma).otherwise(text)
     return _plain_number(candidate)

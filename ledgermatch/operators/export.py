@@ -8,9 +8,10 @@ group's rows into a workbook.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,19 +66,22 @@ def stored_divergence_workbooks(divergences: DataFrame, runs: DataFrame,
                               lambda key: f"divergencias_execucao_{key['run_id']}.xlsx", part_rows)
 
 
-# Written for a missing value, so that an empty text value stays distinct from it.
-NULL_MARKER = "\\N"
 #: Every value is quoted and quotes are doubled, so blanks, line breaks and
-#: backslashes come back unchanged.
-CSV_FORMAT = {"nullValue": NULL_MARKER, "emptyValue": "", "quoteAll": "true", "escape": '"', "lineSep": "\n",
+#: backslashes come back unchanged. Missing dates are written as empty text.
+CSV_FORMAT = {"emptyValue": "", "quoteAll": "true", "escape": '"', "lineSep": "\n",
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_DATES = ("finance_date", "receipt_date")
+CSV_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 CSV_COLUMNS = ("branch", "period", "position", *DIVERGENCE_COLUMNS)
 
 
-def csv_schema(ranked: DataFrame) -> T.StructType:
-    types = dict((f.name, f.dataType) for f in ranked.schema.fields)
-    return T.StructType([T.StructField(c, types[c]) for c in CSV_COLUMNS if c not in SCOPE]
-                        + [T.StructField(c, T.StringType()) for c in SCOPE])
+def _folder_name(scope: Column) -> Column:
+    """A scope value as it names its folder: an empty name would be read back as missing."""
+    return F.when((scope == "") | scope.startswith("%"), F.concat(F.lit("%"), scope)).otherwise(scope)
+
+
+def _scope_value(folder: Column) -> Column:
+    return F.when(folder.startswith("%"), F.substr(folder, F.lit(2))).otherwise(folder)
 
 
 def write_divergences_csv(spark: SparkSession, ranked: DataFrame, out_dir: str) -> DataFrame:
@@ -87,22 +91,30 @@ def write_divergences_csv(spark: SparkSession, ranked: DataFrame, out_dir: str)
 
     Rows are range-partitioned on (branch, period, position) and sorted
     within each task, so a large scope is split over several ordered files
-    instead of one task. Scope values live in the folder names.
+    instead of one task. Scope values live in the folder names, an empty one or
+    one that begins with ``%`` behind a further ``%``.
     """
-    rows = ranked.select(*CSV_COLUMNS)
-    # One range per core keeps the folder writes parallel even when the rows
+    rows = ranked.select(*CSV_COLUMNS).withColumns(
+        {c: F.coalesce(F.date_format(c, CSV_DATE_FORMAT), F.lit("")) for c in CSV_DATES} | {c: _folder_name(F.col(c)) for c in SCOPE})
+    # One range per core at least keeps the folder writes parallel even when the rows
     # are few (an unnumbered repartition may be coalesced into one task).
-    ranges = spark.sparkContext.defaultParallelism
+    ranges = spark.sparkContext.defaultParallelism + ranked.count() // CSV_FILE_ROWS
     ordered = (rows.repartitionByRange(ranges, F.col("branch"), F.col("period"), F.col("position"))
                .sortWithinPartitions("branch", "period", "position"))
-    (ordered.write.partitionBy(*SCOPE).option("header", "true")
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-     .options(**CSV_FORMAT).csv(out_dir))
-    return read_divergences_csv(spark, out_dir, csv_schema(ranked))
+    ordered.write.partitionBy(*SCOPE).option("header", "true").options(**CSV_FORMAT).csv(out_dir)
+    return read_divergences_csv(spark, out_dir, ranked.schema)
+
+
+CSV_FILE_ROWS = 1_000_000
 
 
 def read_divergences_csv(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    back = (spark.read.schema(schema).option("header", "true")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    """The written rows, in the types of ``schema``."""
+    written = T.StructType([T.StructField(c, T.StringType() if c in CSV_DATES else schema[c].dataType)
+                            for c in (*(c for c in CSV_COLUMNS if c not in SCOPE), *SCOPE)])
+    # Nothing was written as missing, so no text may be taken for it: the marker is one that no file holds.
+    back = (spark.read.schema(written).option("header", "true").option("nullValue", uuid.uuid4().hex)
             .options(**CSV_FORMAT).option("multiLine", "true").option("basePath", out_dir).csv(out_dir))
-    return back.select(*CSV_COLUMNS)
+    return back.withColumns(
+        {c: F.to_timestamp_ntz(F.nullif(c, F.lit("")), F.lit(CSV_DATE_FORMAT)) for c in CSV_DATES}
+        | {c: _scope_value(F.col(c)) for c in SCOPE}).select(*CSV_COLUMNS)

@@ -43,7 +43,7 @@ def amount_sql(c: str) -> str:
 
 
 def br_amount_sql(c: str) -> str:
-    text = f"regexp_replace(regexp_replace({strip_sql(c)}, 'R\\$', '', 'g'), '{WS}', '', 'g')"
+    text = f"replace(replace({strip_sql(c)}, 'R$', ''), ' ', '')"
     comma = f"replace(replace({text}, '.', ''), ',', '.')"
     candidate = f"CASE WHEN contains({text}, ',') THEN {comma} ELSE {text} END"
     return plain_number_sql(candidate)

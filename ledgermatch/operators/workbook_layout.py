@@ -108,10 +108,18 @@ def drop_empty_columns(located: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     header cell of each (null when absent)."""
     rows = sheet_rows.join(located.select("path", "sheet_idx", "header_row_idx"),
                            ["path", "sheet_idx"])
-    below = rows.where(F.col("row_idx") > F.col("header_row_idx"))
-    filled = (below.select("path", F.posexplode("cells").alias("position", "cell"))
-              .where(F.col("cell").isNotNull())
-              .select("path", "position").distinct())
+    # Filled positions are bits, 64 columns to a number, so that rows combine
+    # before anything is shuffled and no cell becomes a row.
+    blocks = F.sequence(F.lit(0), F.floor((F.size("cells") - 1) / 64).cast("int"))
+    below = rows.where((F.col("row_idx") > F.col("header_row_idx")) & (F.size("cells") > 0)).select(
+        "path", "cells", F.explode(blocks).alias("block"))
+    bits = F.transform(F.slice("cells", F.col("block") * 64 + 1, F.lit(64)),
+                       lambda cell, k: F.when(cell.isNotNull(), F.call_function("shiftleft", F.lit(1).cast("long"), k))
+                       .otherwise(F.lit(0).cast("long")))
+    filled = below.groupBy("path", "block").agg(
+        F.bit_or(F.aggregate(bits, F.lit(0).cast("long"), lambda all_bits, bit: all_bits.bitwiseOR(bit))).alias("bits"))
+    position = F.explode(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda k: F.call_function("getbit", F.col("bits"), k) == 1))
+    filled = filled.select("path", "block", position.alias("k")).select("path", (F.col("block") * 64 + F.col("k")).alias("position"))
     header_cells = rows.where(F.col("row_idx") == F.col("header_row_idx")).select(
         "path", F.col("cells").alias("_header_cells"))
     return (filled.join(header_cells, "path", "left")

@@ -8,20 +8,25 @@ their period, lines uploaded weeks later), and every line must count, so the
 state holds one row per key — the size of the result table itself.
 
 Each micro-batch emits only the keys it changed (update mode). A
-``foreachBatch`` sink writes them to ``<output>/batch_id=<n>``, overwriting
+``foreachBatch`` sink writes them to ``<output>/changes/batch_id=<n>``, overwriting
 that folder if the batch is replayed after a restart, so the sink is
 idempotent and the checkpoint makes the source exactly-once. The current
-result is the latest version of every key; classification (outcome, date
-drift) is applied when reading, so changing the tolerance needs no replay.
+result is the latest version of every key. Every few batches all of them are
+written as a snapshot, so reading takes one snapshot and the few batches after
+it, however long the stream has run; older folders may be deleted.
+Classification (outcome, date drift) is applied when reading, so changing the
+tolerance needs no replay.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from ledgermatch.operators import prepare as prep
 from ledgermatch.operators import reconcile as rec
@@ -56,22 +61,26 @@ def _key_state(lines: DataFrame) -> DataFrame:
         F.count_if(rec_side).alias("receipt_lines"))
 
 
-def _batch_writer(output_dir: str):
+def _batch_writer(output_dir: str, snapshot_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{output_dir}/changes/batch_id={batch_id}")
+        if batch_id % snapshot_every == snapshot_every - 1:
+            latest_versions(batch.sparkSession, output_dir).write.mode("overwrite").parquet(
+                f"{output_dir}/snapshots/batch_id={batch_id}")
     return write
 
 
 def start_reconcile_stream(spark: SparkSession, finance: FileStream, receipt: FileStream,
                            finance_schema, receipt_schema, output_dir: str, checkpoint_dir: str,
-                           available_now: bool = True, processing_time: str | None = None
-                           ) -> StreamingQuery:
-    """Start the keyed aggregation over both ledger streams."""
+                           available_now: bool = True, processing_time: str | None = None,
+                           snapshot_every: int = 20) -> StreamingQuery:
+    """Start the keyed aggregation over both ledger streams. ``snapshot_every`` batches,
+    the whole result is written anew."""
     finance_lines = prep.prepare_finance(finance.read(spark, finance_schema))
     receipt_lines = prep.prepare_receipt(receipt.read(spark, receipt_schema))
     lines = rec.side_tagged(finance_lines, receipt_lines)
     writer = (_key_state(lines).writeStream.outputMode("update")
-              .foreachBatch(_batch_writer(output_dir))
+              .foreachBatch(_batch_writer(output_dir, snapshot_every))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -80,10 +89,29 @@ def start_reconcile_stream(spark: SparkSession, finance: FileStream, receipt: Fi
     return writer.start()
 
 
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    """The batches that a folder holds, from the names of its files."""
+    try:
+        files = spark.read.parquet(folder).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+    return sorted({int(re.search(r"/batch_id=(\d+)/", file)[1]) for file in files})
+
+
 def latest_versions(spark: SparkSession, output_dir: str, key=KEY) -> DataFrame:
     """The newest emitted version of every key: the largest batch id per key
-    (a hash aggregation) joined back to the emitted rows."""
-    emitted = spark.read.parquet(output_dir)
+    (a hash aggregation) joined back to the rows of the last snapshot and of
+    the batches after it. A snapshot counts once its stream went on, as a
+    stopped one may be incomplete."""
+    changes = _batches(spark, f"{output_dir}/changes")
+    whole = [n for n in _batches(spark, f"{output_dir}/snapshots") if n < changes[-1]]
+    folders = [f"{output_dir}/changes/batch_id={n}" for n in changes if not whole or n > whole[-1]]
+    emitted = spark.read.option("basePath", f"{output_dir}/changes").parquet(*folders)
+    if whole:
+        last = spark.read.parquet(f"{output_dir}/snapshots/batch_id={whole[-1]}")
+        emitted = emitted.unionByName(last.withColumn("batch_id", F.lit(whole[-1])))
     newest = emitted.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
     return emitted.join(newest, [*key, "batch_id"]).drop("batch_id")
 

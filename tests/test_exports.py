@@ -100,7 +100,7 @@ def test_large_groups_fill_several_workbooks(spark, sf_small):
 
 def test_csv_keeps_blanks_quotes_and_line_breaks(spark, sf_small):
     # Made-up documents with the characters that delimited text can break on.
-    odd = [" 123", "a\nb", 'say "x"', "back\\slash", "a,b", "", "trailing ", "\\", '"']
+    odd = [" 123", "a\nb", 'say "x"', "back\\slash", "a,b", "", "trailing ", "\\", '"', "\\N", "null"]
     ranked = ledgers.rank_divergences(spark, sf_small)
     rows = spark.createDataFrame([tuple({**r.asDict(), "document": d}.values()) for r, d in zip(ranked.take(len(odd)), odd)],
                                  ranked.schema)
@@ -108,6 +108,16 @@ def test_csv_keeps_blanks_quotes_and_line_breaks(spark, sf_small):
     assert sorted(r.document for r in back.collect()) == sorted(odd)
 
 
+def test_csv_keeps_empty_and_odd_scope_names(spark, sf_small):
+    # Made-up branch and period names that folder names can break on.
+    names = ["", "%", "%a", "a/b", "007", " x ", "__HIVE_DEFAULT_PARTITION__x"]
+    ranked = ledgers.rank_divergences(spark, sf_small)
+    rows = spark.createDataFrame([tuple({**r.asDict(), "branch": n, "period": m, "finance_date": None}.values())
+                                  for r, n, m in zip(ranked.take(len(names)), names, reversed(names))], ranked.schema)
+    back = export.write_divergences_csv(spark, rows, os.path.join(tempfile.mkdtemp(prefix="csv-"), "x"))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.select(*back.columns).collect()), key=str)
+
+
 def test_damaged_uploads_are_reported_and_skipped(spark):
     # Made-up uploads: one good workbook and four files that are none.
     good = encode_workbook([("S", [["Documento", 12], ["1", 2.5]])])

@@ -37,11 +37,11 @@ def test_restart_consumes_new_files_once(spark, odd_dir):
         q = reconcile_stream.start_reconcile_stream(
             spark, FileStream(fin_dir, max_files_per_trigger=1),
             FileStream(rec_dir, max_files_per_trigger=1), finance.schema, receipt.schema,
-            os.path.join(work, "out"), os.path.join(work, "checkpoint"))
+            os.path.join(work, "out"), os.path.join(work, "checkpoint"), snapshot_every=2)
         q.awaitTermination()
 
     run()
-    finance.where(F.col("line_no") % 3 != 0).write.mode("append").parquet(fin_dir)
+    finance.where(F.col("line_no") % 3 != 0).repartition(4).write.mode("append").parquet(fin_dir)
     receipt.where(F.col("line_no") % 3 == 2).write.mode("append").parquet(rec_dir)
     run()
     run()
@@ -49,6 +49,10 @@ def test_restart_consumes_new_files_once(spark, odd_dir):
     expected = ledgers.reconcile_ledgers(spark, odd_dir)
     assert result.exceptAll(expected).count() == 0
     assert expected.exceptAll(result).count() == 0
+    # However many batches ran, a snapshot and the batches after it are read.
+    assert os.listdir(os.path.join(work, "out", "snapshots"))
+    read = {os.path.dirname(f) for f in result.inputFiles()}
+    assert len(read) <= 3 < len(os.listdir(os.path.join(work, "out", "changes")))
 
 
 def test_kpi_restart_counts_each_run_once(spark, odd_dir):

@@ -47,7 +47,8 @@ def test_brazilian_amounts(spark):
     cases = {"0,02": Decimal("0.02"), "R$ 1.234,56": Decimal("1234.56"),
              "1234.56": Decimal("1234.56"), "-R$ 5,00": Decimal("-5"), "1.234": Decimal("1.234"),
              "1,234.56": Decimal("1.23456"), None: None, "": None, "abc": None, "1.234.567": None,
-             "(5,00)": None, "NaN": None, "#VALOR!": None}
+             "(5,00)": None, "NaN": None, "#VALOR!": None, " 1 234,5 ": Decimal("1234.5"),
+             "1\u00a0234": None, "1\t2": None}
     assert apply(spark, fn.parse_br_amount, list(cases)) == list(cases.values())
 
 

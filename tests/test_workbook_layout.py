@@ -103,3 +103,13 @@ def test_role_overrides(spark):
     pins = spark.createDataFrame([("r.xlsx", "document", 0)], "path string, role string, position int")
     pinned = wb.file_plan(m, r, pins)
     assert [x.document for x in wb.ingest_ledgers(m, r, pinned).collect()] == ["42"]
+
+
+def test_kept_columns_of_wide_and_ragged_sheets(spark):
+    wide = [["h%d" % k for k in range(130)], ["x" if k in (0, 63, 64, 129) else None for k in range(130)], [], ["", None, ""]]
+    m, r, plan = plan_of(spark, {"w.xlsx": ("finance", [("P", [["Título"], *wide])])})
+    kept = {row.position: row.header for row in plan["kept"].collect()}
+    assert kept == {k: None for k in range(130)} | {0: "Título"}
+    m, r, plan = plan_of(spark, {"w.xlsx": ("finance", [("P", [["Título", *wide[0][1:]], *wide[1:]])])})
+    kept = {row.position: row.header for row in plan["kept"].collect()}
+    assert kept == {0: "Título", 2: "h2", 63: "h63", 64: "h64", 129: "h129"}
