@@ -13,10 +13,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.functions import normalize as fn
-from ledgermatch.operators import counterparts, mismatches
+from ledgermatch.operators import closing, counterparts, mismatches
 from ledgermatch.operators import prepare as prep
 from ledgermatch.operators import reconcile as rec
 from ledgermatch.operators.reconcile_sql import SENSITIVITY_TOLERANCES
+from ledgermatch.session import new_work_dir
+from ledgermatch.sources.history_store import HistoryStore
 from ledgermatch.sources.tables import read_table
 
 
@@ -205,3 +207,23 @@ def suggest_counterparts(spark: SparkSession, tables_dir: str, tolerance=rec.DEF
 def explain_mismatches(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE) -> DataFrame:
     """Every amount mismatch with the input fault that explains it, if any."""
     return mismatches.explain_mismatches(finance_lines(spark, tables_dir), receipt_lines(spark, tables_dir), tolerance)
+
+
+def closing_status(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Whether each active branch and period is closed, and if not, why. With ``store_dir``,
+    runs saved there count and runs deleted there do not."""
+    periods = finance_lines(spark, tables_dir).select("period").unionByName(receipt_lines(spark, tables_dir).select("period"))
+    return closing.closing_status(read_table(spark, tables_dir, "branches"), periods, run_record(spark, tables_dir),
+                                  HistoryStore(spark, store_dir, base_dir=tables_dir).runs())
+
+
+def account_rollforward(spark: SparkSession, tables_dir: str, tolerance=rec.DEFAULT_TOLERANCE,
+                        out_dir: str | None = None) -> DataFrame:
+    """The clearing account of each branch carried forward month by month. Lines whose
+    period is no month are left out and written to ``out_dir`` as ``other_periods``
+    (below the shared folder without it)."""
+    rec.check_tolerance(tolerance)
+    lines = rec.side_tagged(*prepared_ledgers(spark, tables_dir)).withColumn("month", closing.period_month("period"))
+    out = (out_dir or new_work_dir(spark, "rollforward")).rstrip("/")
+    lines.where("month is null").drop("month").write.parquet(f"{out}/other_periods")
+    return closing.account_rollforward(lines.where("month is not null"), tolerance)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.operators import history as hist
+from ledgermatch.operators import overlaps, replay
 from ledgermatch.operators import reconcile as rec
 from ledgermatch.operators import workbook_layout as wb
 from ledgermatch.session import new_work_dir
@@ -207,3 +208,21 @@ def archive_sources(spark: SparkSession, tables_dir: str, archive_dir: str | Non
     uploads = read_table(spark, tables_dir, "ledger_files").join(
         read_table(spark, tables_dir, "workbook_files"), "path", "left")
     return archive_uploads(spark, uploads, archive_dir or new_work_dir(spark, "archive"))
+
+
+def replay_runs(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Whether each stored run can be reproduced from its archived workbooks. Without a
+    store, the upload job first runs over the given uploads in a fresh one."""
+    if store_dir is None:
+        store_dir = new_work_dir(spark, "history")
+        run_workbook_job(spark, tables_dir, store_dir=store_dir)
+    store = HistoryStore(spark, store_dir, base_dir=tables_dir)
+    archive = store.archived_files()
+    if archive is None:
+        archive = spark.createDataFrame([], "archive_path string, content binary")
+    return replay.replay_runs(store.runs_with_tolerance(), store.divergences(), store.run_sources(), archive)
+
+
+def overlapping_uploads(spark: SparkSession, tables_dir: str, share="0.5") -> DataFrame:
+    """Uploaded workbooks that repeat at least ``share`` of each other's postings."""
+    return overlaps.overlapping_files(wb.ingest_ledgers(*_inputs(spark, tables_dir)), share)

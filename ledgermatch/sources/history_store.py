@@ -139,6 +139,13 @@ class HistoryStore:
         return self._visible(self._base("divergences"), appended, APPENDED_DIVERGENCE_COLUMNS,
                              ("finance_amount", "receipt_amount", "difference"))
 
+    def runs_with_tolerance(self) -> DataFrame:
+        """``runs`` with the tolerance each was stored with; null for those of the base tables."""
+        runs, appended = self.runs(), self.appended_runs()
+        if appended is None:
+            return runs.withColumn("tolerance", F.lit(None).cast("decimal(24,6)"))
+        return runs.join(appended.select("run_id", "tolerance"), "run_id", "left")
+
     def run_sources(self) -> DataFrame:
         """``run_id, side, archive_path``: every file that a visible run names."""
         parts = []
