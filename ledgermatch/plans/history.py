@@ -2,7 +2,8 @@
 ``divergences``, ``branches`` and ``ledger_files`` of one folder.
 
 With ``store_dir``, the history also has the runs that jobs saved in that store,
-and lacks those deleted there.
+and lacks those deleted there. With ``index_dir``, a search for documents reads the
+index that ``index_documents`` keeps there instead of all divergences.
 
 Parameters mirror the history screens: an optional branch code and status
 (off when empty or ``Todos``), an optional inclusive range of UTC days and an
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.operators import history as hist
+from ledgermatch.session import new_work_dir
+from ledgermatch.sources import document_index
 from ledgermatch.sources.history_store import HistoryStore
 from ledgermatch.sources.tables import read_table
 
@@ -31,6 +34,15 @@ def _divergences(spark, tables_dir, store_dir=None):
     return HistoryStore(spark, store_dir, base_dir=tables_dir).divergences()
 
 
+def _divergences_with(spark, tables_dir, store_dir, index_dir, term, mode="literal"):
+    """The divergences to search for a term: all, or those that an index offers."""
+    stored = HistoryStore(spark, store_dir, base_dir=tables_dir)
+    term = hist.clean_term(term)
+    if not index_dir or not term or mode != "literal":
+        return stored.divergences()
+    return stored.without_deleted(document_index.candidates(stored.divergences(), index_dir, term))
+
+
 def _newest_run_id(runs: DataFrame) -> DataFrame:
     return runs.orderBy(*hist.newest_first()).limit(1).select("run_id")
 
@@ -69,26 +81,37 @@ def match_run_text(spark: SparkSession, tables_dir: str, term: str | None = None
     return hist.match_run_text(_runs(spark, tables_dir, store_dir), _branches(spark, tables_dir), term)
 
 
-def runs_with_document(spark: SparkSession, tables_dir: str, term: str | None = None, store_dir: str | None = None) -> DataFrame:
+def runs_with_document(spark: SparkSession, tables_dir: str, term: str | None = None, store_dir: str | None = None,
+                       index_dir: str | None = None) -> DataFrame:
     """Stored runs with a divergence whose document or key contains the term."""
-    return hist.runs_with_document(_runs(spark, tables_dir, store_dir), _divergences(spark, tables_dir, store_dir),
+    return hist.runs_with_document(_runs(spark, tables_dir, store_dir), _divergences_with(spark, tables_dir, store_dir, index_dir, term),
                                    term)
 
 
-def matching_run_ids(spark: SparkSession, tables_dir: str, term: str | None = None, store_dir: str | None = None) -> DataFrame:
+def matching_run_ids(spark: SparkSession, tables_dir: str, term: str | None = None, store_dir: str | None = None,
+                     index_dir: str | None = None) -> DataFrame:
     """Distinct run ids of divergences hit by the term, stored or not."""
-    return hist.matching_run_ids(_divergences(spark, tables_dir, store_dir), term)
+    return hist.matching_run_ids(_divergences_with(spark, tables_dir, store_dir, index_dir, term), term)
 
 
 def search_history(spark: SparkSession, tables_dir: str, branch: str | None = None,
                    status: str | None = None, start=None, end=None, term: str | None = None,
-                   mode: str = "literal", store_dir: str | None = None) -> DataFrame:
+                   mode: str = "literal", store_dir: str | None = None,
+                   index_dir: str | None = None) -> DataFrame:
     """Runs passing every given filter, newest first."""
     return hist.search_history(_runs(spark, tables_dir, store_dir), _branches(spark, tables_dir),
-                               _divergences(spark, tables_dir, store_dir), branch, status, start, end, term,
+                               _divergences_with(spark, tables_dir, store_dir, index_dir, term, mode), branch, status, start, end, term,
                                mode)
 
 
+def index_documents(spark: SparkSession, tables_dir: str, store_dir: str | None = None, index_dir: str | None = None
+                    ) -> DataFrame:
+    """Bring the document index at ``index_dir`` up to date with the stored divergences
+    (or start one below the shared folder), and count what was added for each run of
+    three characters."""
+    return document_index.extend_index(_divergences(spark, tables_dir, store_dir), index_dir or new_work_dir(spark, "document-index"))
+
+
 def history_summary(spark: SparkSession, tables_dir: str, branch: str | None = None,
                     status: str | None = None, start=None, end=None, term: str | None = None, store_dir: str | None = None) -> DataFrame:
     """Runs, divergent runs, divergences and difference of a search result."""

@@ -113,7 +113,8 @@ class HistoryStore:
         appended = self._read_appended("runs")
         return None if appended is None else appended.where("run_id is not null")
 
-    def _without_deleted(self, df: DataFrame) -> DataFrame:
+    def without_deleted(self, df: DataFrame) -> DataFrame:
+        """``df`` without the rows of deleted runs."""
         dead = self._read_appended("deleted_runs")
         return df if dead is None else df.join(dead, "run_id", "left_anti")
 
@@ -124,7 +125,7 @@ class HistoryStore:
                                            for c in columns]))
         if not parts:
             raise ValueError("the history store is empty")
-        return self._without_deleted(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+        return self.without_deleted(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
 
     def runs(self) -> DataFrame:
         """All visible runs in the stored-runs layout."""
@@ -156,7 +157,7 @@ class HistoryStore:
         named = parts[0]
         for part in parts[1:]:
             named = named.unionByName(part)
-        return self._without_deleted(named.where(F.col("archive_path") != ""))
+        return self.without_deleted(named.where(F.col("archive_path") != ""))
 
     def _of_finished_attempts(self, name: str) -> DataFrame | None:
         written, runs = self._read_appended(name), self._read_appended("runs")
