@@ -62,14 +62,17 @@ def row_text(cells: Column | str = "cells") -> Column:
 
 def sheet_summary(sheet_rows: DataFrame) -> DataFrame:
     """One row per sheet with its header candidates, in a single aggregation
-    over the decoded rows (grouping keys only plus numeric aggregates, so it
-    combines map-side). Row text is built only for the first rows."""
-    row = F.col("row_idx")
-    text = row_text("cells")
-    first_row_header = F.when(row == 0, _any_of(text, HEADER_WORDS))
-    hinted = F.when((row < HEADER_SEARCH_ROWS) & (_count_of(text, HEADER_HINT_WORDS) >= 2), row)
-    return sheet_rows.groupBy("path", "sheet_idx", "sheet_name").agg(
-        F.max(first_row_header).alias("_row0"), F.min(hinted).alias("_hinted"))
+    (grouping keys only plus numeric aggregates, so it combines map-side). Cells
+    are read of the first rows only; the others just say that their sheet exists."""
+    sheet = ["path", "sheet_idx", "sheet_name"]
+    row, text = F.col("row_idx"), F.col("_text")
+    first = sheet_rows.where(row < HEADER_SEARCH_ROWS).select(*sheet, "row_idx", row_text("cells").alias("_text"))
+    judged = first.select(
+        *sheet, F.when(row == 0, _any_of(text, HEADER_WORDS)).alias("_row0"),
+        F.when(_count_of(text, HEADER_HINT_WORDS) >= 2, row).alias("_hinted"))
+    others = sheet_rows.where(row >= HEADER_SEARCH_ROWS).select(*sheet)
+    return judged.unionByName(others, allowMissingColumns=True).groupBy(*sheet).agg(
+        F.max("_row0").alias("_row0"), F.min("_hinted").alias("_hinted"))
 
 
 def locate_sheets(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:

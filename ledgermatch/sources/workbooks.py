@@ -13,6 +13,7 @@ group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,26 +36,28 @@ def read_workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx
 
 def _readable_rows(path: str, content: bytes):
     """The rows of a workbook, or one row with the reason why it cannot be read.
-    A file that turns out to be damaged halfway gives no rows but that one."""
+
+    The file is read twice: first for the width of its sheets and for damage, as a
+    file that turns out to be damaged halfway gives no rows, then row by row. So a
+    task holds some rows of a workbook, never all.
+    """
+    width: dict[int, int] = {}
     try:
-        rows = list(decode_workbook(bytes(content)))
-        width: dict[int, int] = {}
-        for sheet, _, _, cells in rows:
+        for sheet, _, _, cells in decode_workbook(content):
             width[sheet] = max(width.get(sheet, 0), len(cells))
-        return [(path, sheet, name, row, cells + [None] * (width[sheet] - len(cells)), None)
-                for sheet, name, row, cells in rows]
     except UNREADABLE as problem:
-        return [(path, None, None, None, None, f"{type(problem).__name__}: {problem}")]
+        yield path, None, None, None, None, f"{type(problem).__name__}: {problem}"
+        return
+    for sheet, name, row, cells in decode_workbook(content):
+        yield path, sheet, name, row, cells + [None] * (width[sheet] - len(cells)), None
 
 
 def _decode_batches(batches):
     columns = ["path", "sheet_idx", "sheet_name", "row_idx", "cells", "problem"]
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = _readable_rows(path, content)
-            for start in range(0, len(rows), OUTPUT_BATCH_ROWS):
-                part = pd.DataFrame(rows[start:start + OUTPUT_BATCH_ROWS], columns=columns)
-                yield part.astype({"sheet_idx": "Int32", "row_idx": "Int32"})
+            for rows in batched(_readable_rows(path, bytes(content)), OUTPUT_BATCH_ROWS):
+                yield pd.DataFrame(rows, columns=columns).astype({"sheet_idx": "Int32", "row_idx": "Int32"})
 
 
 def decode_with_problems(files: DataFrame) -> DataFrame:

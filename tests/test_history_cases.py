@@ -121,3 +121,49 @@ def test_brazilian_amounts_in_reconciliation(spark):
     brazilian = rec.reconcile(prepare.prepare_finance(fin, amount_locale="pt_BR"),
                               prepare.prepare_receipt(recs, amount_locale="pt_BR")).first()
     assert brazilian.outcome == "OK"
+
+
+@pytest.fixture(scope="module")
+def reruns(spark):
+    # A made-up history: three runs of one scope, one undated; a tie; a run of an inactive branch.
+    def day(n):
+        return dt.datetime(2026, 7, n, tzinfo=UTC)
+
+    branches = spark.createDataFrame([(1, "101", True), (4, "106", False)], "branch_id long, code string, active boolean")
+    runs = spark.createDataFrame(
+        [(1, 1, "06/2026", day(1), "OK", 0, Decimal(1)), (2, 1, "06/2026", day(3), "HAS_DIVERGENCES", 3, Decimal(2)),
+         (3, 1, "06/2026", None, "OK", 0, Decimal(3)), (4, 1, "07/2026", day(2), "OK", None, Decimal(4)),
+         (5, 1, "07/2026", day(2), "HAS_DIVERGENCES", 2, None), (6, 4, "06/2026", day(9), "HAS_DIVERGENCES", 1, Decimal(6))],
+        "run_id long, branch_id long, period string, executed_at timestamp, status string, n_divergences long, difference decimal(18,2)"
+    ).selectExpr("*", "cast(run_id * 10 as decimal(18,2)) finance_total", "cast(0 as decimal(18,2)) receipt_total", "'n' note")
+    keys = {1: [("a", 1)], 2: [("b", -2), ("b", 5), ("c", 1)], 4: [("a", 3)], 5: [("a", 3), ("d", 1)], 6: [("a", -9)], 99: [("z", 7)]}
+    rows = [(run, document, "1", Decimal(d), "FINANCE_ONLY" if d > 0 else "RECEIPT_ONLY") for run, found in keys.items() for document, d in found]
+    return runs, branches, spark.createDataFrame(rows, "run_id long, document string, series string, difference decimal(18,2), outcome string")
+
+
+def test_newest_run_of_each_scope(reruns):
+    found = {(r.branch_id, r.period): (r.runs, r.run_id, r.status, r.n_divergences, r.difference) for r in hist.latest_run_per_scope(reruns[0]).collect()}
+    assert found == {(1, "06/2026"): (3, 2, "HAS_DIVERGENCES", 3, 2), (1, "07/2026"): (2, 5, "HAS_DIVERGENCES", 2, None),
+                     (4, "06/2026"): (1, 6, "HAS_DIVERGENCES", 1, 6)}
+
+
+def test_keys_resolved_and_new_between_runs(reruns):
+    changes = hist.rerun_changes(reruns[0], reruns[2]).collect()
+    assert sorted((r.run_id, r.previous_run_id, r.document, r.change, r.outcome) for r in changes) == [
+        (2, 1, "a", "RESOLVED", "FINANCE_ONLY"), (2, 1, "b", "NEW", "FINANCE_ONLY"), (2, 1, "c", "NEW", "FINANCE_ONLY"), (5, 4, "d", "NEW", "FINANCE_ONLY")]
+
+
+def test_divergence_totals_of_branches(reruns):
+    runs, branches, divergences = reruns
+    found = {tuple(r) for r in hist.branch_divergence_totals(divergences, runs, branches).collect()}
+    assert found == {("101", "FINANCE_ONLY", 6, 4, Decimal(14), Decimal(14)), ("101", "RECEIPT_ONLY", 1, 1, Decimal(2), Decimal(-2)),
+                     ("", "RECEIPT_ONLY", 1, 1, Decimal(9), Decimal(-9))}
+
+
+def test_runs_are_listed_newest_first(reruns):
+    runs, branches, _ = reruns
+    listed = hist.run_history(runs, branches).collect()
+    assert [(r.position, r.run_id, r.branch) for r in listed] == [(1, 6, ""), (2, 2, "101"), (3, 5, "101"), (4, 4, "101"), (5, 1, "101"), (6, 3, "101")]
+    assert [r.run_id for r in hist.run_history(runs, branches, "101").collect()] == [2, 5, 4, 1, 3]
+    latest = hist.latest_runs(runs, branches, status="HAS_DIVERGENCES", count=2).collect()
+    assert [(r.position, r.run_id, r.n_divergences) for r in latest] == [(1, 6, 1), (2, 2, 3)]

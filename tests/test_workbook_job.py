@@ -81,6 +81,11 @@ def test_a_stop_between_any_two_writes_leaves_nothing_half_done(spark, sf_small,
     _, expected = done
     folder, write = fresh_dir(), HistoryStore.append
     before = history.run_history(spark, sf_small).count()
+    # How the uploads are read does not depend on what was written before, so it is done once.
+    plan, matched = workbooks.wb.file_plan(*workbooks._inputs(spark, sf_small)), []
+    match = workbooks._matched_scopes
+    monkeypatch.setattr(workbooks.wb, "file_plan", lambda *_: plan)
+    monkeypatch.setattr(workbooks, "_matched_scopes", lambda *a: matched[0] if matched else matched.append(match(*a)) or matched[0])
     stop_after, stopped = 0, True
     while stopped:
         written = []
