@@ -18,13 +18,13 @@ from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_WITH_DIGIT = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]{0,64}[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}"
+_WITH_DIGIT = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{12,}={0,2}"
 _ASSIGNED = r"""[A-Za-z_]["']?\s?[=:]\s?["']?([A-Za-z0-9+/_\-!#$%&*@.]{8,}={0,2})"""
 _KEY_BLOCK = r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[^-]+-----END [A-Z ]{0,30}PRIVATE KEY-----"
-#: Characters kept on each side of a candidate.
+#: Characters kept before a candidate.
 CONTEXT = 32
 
 #: Words that make up names, paths and placeholders rather than random values.
@@ -107,32 +107,40 @@ def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 7) -> Model:
     ]).fit(findings.select("label", *(c.alias(n) for n, c in _features().items())))
 
 
+def _matches(text: Column, pattern: str, group: int) -> Column:
+    """What a pattern finds in a text, in order. The value, group ``group``, ends
+    each match. ``step`` counts the characters since the end of the match before,
+    and ``lead`` and ``tail`` are the last ones before and up to that end."""
+    found = F.arrays_zip(F.split(text, pattern).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    return F.transform(found, lambda m, at: F.struct(
+        F.lit(pattern).alias("pattern"), at.alias("at"), m["value"].alias("value"),
+        (F.length(m["gap"]) + F.length(m["match"])).alias("step"),
+        F.right(F.concat(m["gap"], F.left(m["match"], F.length(m["match"]) - F.length(m["value"]))), F.lit(CONTEXT)).alias("lead"),
+        F.right(m["match"], F.lit(CONTEXT)).alias("tail")))
+
+
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Each candidate of a text, once for every place where it stands (``start``:
-    characters before it), with the text before it."""
+    """Each candidate of a text, once for every place where a pattern finds it
+    (``start``: characters before it), with the text before it. ``row`` tells
+    repeated rows apart.
+
+    A text is read a fixed number of times, however many candidates it holds:
+    places are added up from what lies between the matches.
+    """
     text = F.col("_text")
-    values = F.array_distinct(F.concat(F.regexp_extract_all(text, F.lit(_KEY_BLOCK), F.lit(0)),
-                                       F.regexp_extract_all(text, F.lit(_WITH_DIGIT), F.lit(0)),
-                                       F.regexp_extract_all(text, F.lit(_ASSIGNED), F.lit(1))))
-
-    def starts(value: Column) -> Column:
-        first = F.instr(text, value)
-        quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-        between = F.split(text, quoted)
-        ends = lambda found: F.coalesce(F.try_element_at(found, F.lit(-1)) + F.length(value), F.lit(0))
-        every = F.aggregate(F.slice(between, 1, F.size(between) - 1), F.array().cast("array<int>"),
-                            lambda found, part: F.array_append(found, ends(found) + F.length(part)))
-        return F.when(F.position(value, text, first + 1) == 0, F.array(first - 1)).otherwise(every)
-
-    def placed(value: Column) -> Column:
-        return F.transform(starts(value), lambda start: F.struct(
-            value.alias("value"), start.alias("start"),
-            F.substring(text, F.greatest(start + 1 - CONTEXT, F.lit(1)), F.least(start, F.lit(CONTEXT))).alias("before")))
-
-    return (docs.select(F.col(id_col).alias("doc_id"), F.col(path_col).cast("string").alias("path"),
-                        F.col(text_col).alias("_text"))
-            .withColumn("text_hash", F.xxhash64("_text"))
-            .select("doc_id", "text_hash", "path", F.inline(F.flatten(F.transform(values, placed)))))
+    found = (docs.select(F.col(id_col).alias("doc_id"), F.col(path_col).cast("string").alias("path"),
+                         F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("text_hash"),
+                         F.monotonically_increasing_id().alias("row"))
+             .select("row", "doc_id", "text_hash", "path", F.inline(F.concat(
+                 _matches(text, _KEY_BLOCK, 0), _matches(text, _WITH_DIGIT, 0), _matches(text, _ASSIGNED, 1))))
+             .where("value is not null").repartition("row"))
+    in_order = Window.partitionBy("row", "pattern").orderBy("at")
+    return (found.withColumns({
+        "start": F.sum("step").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.length("value"),
+        "before": F.right(F.concat(F.lag("tail", 1, "").over(in_order), "lead"), F.lit(CONTEXT))})
+        .groupBy("row", "doc_id", "text_hash", "path", "value", "start").agg(F.max("before").alias("before")))
 
 
 def find_credentials(docs: DataFrame, forest: Model | None = None, threshold: float = 0.5, id_col: str = "doc_id",
@@ -141,20 +149,18 @@ def find_credentials(docs: DataFrame, forest: Model | None = None, threshold: fl
     id apart), ``path``, ``value``, ``start`` and ``probability``.
 
     Each place is judged by the words before it. A value that is a credential in
-    one place is reported in all places of the text, with its highest probability.
+    one place is reported wherever a pattern finds it in the text, with its
+    highest probability.
 
     Null and empty texts have none; a null path is like an unknown one. Repeated
     rows are reported as often as they occur. Without a ``forest`` one is trained
     on made-up findings.
     """
     forest = forest or fit_forest(labelled_findings(docs.sparkSession))
-    found = candidates(docs, id_col, text_col, path_col)
-    judged = forest.transform(found.withColumns(_features()))
-    return (judged.withColumn("probability", vector_to_array("probability")[1])
-            .groupBy("doc_id", "text_hash", "path", "value")
-            .agg(F.max("probability").alias("probability"), F.collect_list(F.col("start").cast("long")).alias("starts"))
-            .where(F.col("probability") >= threshold)
-            .select(F.col("doc_id").alias(id_col), "text_hash", "path", "value", F.explode("starts").alias("start"), "probability"))
+    judged = forest.transform(candidates(docs, id_col, text_col, path_col).withColumns(_features()))
+    highest = F.max(vector_to_array("probability")[1]).over(Window.partitionBy("row", "value"))
+    return (judged.select(F.col("doc_id").alias(id_col), "text_hash", "path", "value", "start", highest.alias("probability"))
+            .where(F.col("probability") >= threshold))
 
 
 def redact_credentials(docs: DataFrame, forest: Model | None = None, threshold: float = 0.5,
@@ -162,9 +168,11 @@ def redact_credentials(docs: DataFrame, forest: Model | None = None, threshold:
     """``docs`` (with ``doc_id``, ``text`` and ``source``) where every credential is
     replaced by ``mark``, with all rows and columns."""
     found = (find_credentials(docs, forest, threshold).groupBy("text_hash")
-             .agg(F.collect_set("value").alias("_values")).withColumnRenamed("text_hash", "_hash"))
+             .agg(F.collect_set("value").alias("values")))
     # Longer values first: one credential may be the start of another.
-    longest_first = F.sort_array(F.transform("_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False)
-    clean = F.aggregate(longest_first, F.col("text"), lambda text, c: F.replace(text, c["v"], F.lit(mark)))
-    return (docs.join(found, F.xxhash64("text") == F.col("_hash"), "left")
-            .withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns))
+    longest_first = F.sort_array(F.transform("values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v"))), asc=False)
+    clean = F.aggregate(longest_first, F.col("row.text"), lambda text, c: F.replace(text, c["v"], F.lit(mark)))
+    rows = docs.select(F.struct("*").alias("row"))             # keeps its columns apart from those found
+    return (rows.join(found, F.xxhash64("row.text") == F.col("text_hash"), "left")
+            .select(F.when(F.col("values").isNull(), F.col("row")).otherwise(F.col("row").withField("text", clean)).alias("row"))
+            .select("row.*"))
