@@ -18,8 +18,8 @@ from ledgermatch.sources.tables import read_table
 #: Words per shingle and differing bits that make two documents near copies.
 SHINGLE, RADIUS = 3, 3
 SEQUENCE_TOKENS = 1024
-#: Toxic documents first, then the well-written ones among them and the junk.
-TOXIC_CATEGORIES = ("toxic", "toxic_prose", "toxic_junk")
+#: Well-written toxic documents, toxic junk, and last the verdict, which builds on both.
+TOXIC_CATEGORIES = ("toxic_prose", "toxic_junk", "toxic")
 #: Source weights, and when in the training each weight's sources are used: the
 #: heaviest more and more, the lightest less and less.
 MIX_WEIGHTS, MIX_SCHEDULES = (5, 2, 1), ((1, 3), (1, 1), (3, 1))

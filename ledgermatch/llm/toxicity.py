@@ -16,9 +16,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.labels import sample_labels
 from ledgermatch.llm.linear import SparseRows, fit_sparse, sigmoid
 from ledgermatch.session import ship_package
 
@@ -57,6 +58,11 @@ class Chain:
         return found
 
 
+def unlearned(k: int) -> tuple:
+    """Model number ``k`` of a chain, for a category without examples."""
+    return [], np.zeros(0), np.append(np.zeros(k), -30.0)
+
+
 def train_chain(texts: Sequence[bytes | None], labels: np.ndarray, folds: int = 3) -> list[tuple]:
     """One model per column of ``labels`` (0 or 1), in order."""
     numbers: dict[tuple[int, bytes], int] = {}     # one object per distinct feature, not per occurrence
@@ -70,6 +76,10 @@ def train_chain(texts: Sequence[bytes | None], labels: np.ndarray, folds: int =
     fold = np.arange(rows.count) % folds
     earlier, models = np.zeros((rows.count, 0)), []
     for k in range(labels.shape[1]):
+        if len(np.unique(labels[:, k])) < 2:
+            models.append((np.zeros(len(names)), unlearned(k)[2]))
+            earlier = np.column_stack([earlier, np.zeros(rows.count)])
+            continue
         models.append(fit_sparse(rows, earlier, labels[:, k]))
         if k + 1 < labels.shape[1]:
             held_out = np.zeros(rows.count)
@@ -83,11 +93,14 @@ def train_chain(texts: Sequence[bytes | None], labels: np.ndarray, folds: int =
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample: int = 12_000) -> list[tuple]:
     """Train on at most about ``sample`` labelled documents, chosen by a hash of
-    their ids. One task fits all models; only their non-zero weights come back."""
+    their ids. One task fits all models; only their non-zero weights come back.
+
+    A category that the labelled documents all have, or all lack, cannot be
+    learned: its probability is practically 0 everywhere. So is that of every category if no
+    document is labelled.
+    """
     ship_package(docs.sparkSession)
-    known = labels.dropna(subset=["doc_id", *categories])
-    share = min(1.0, sample / max(1, known.count()))
-    chosen = (known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = (sample_labels(labels, categories, sample)
               .groupBy("doc_id").agg(*(F.max(c).cast("int").alias(f"label_{k}") for k, c in enumerate(categories))))
     rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
             .repartition(1).sortWithinPartitions("doc_id", F.xxhash64("text")))
@@ -100,28 +113,40 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
                                 "weights": [weights], "dense": [dense]})
 
     fitted = rows.mapInPandas(fit, "k int, kinds array<int>, parts array<binary>, weights array<float>, dense array<double>")
-    return [([*zip(r.kinds, map(bytes, r.parts))], np.array(r.weights), np.array(r.dense))
-            for r in sorted(fitted.collect(), key=lambda r: r.k)]
+    models = [([*zip(r.kinds, map(bytes, r.parts))], np.array(r.weights), np.array(r.dense))
+              for r in sorted(fitted.collect(), key=lambda r: r.k)]
+    return models or [unlearned(k) for k in range(len(categories))]
+
+
+def toxicity_of(text: Column, models: list[tuple], categories: Sequence[str]) -> Column:
+    """A struct of one probability per category for a text column. Null and empty
+    texts are scored as texts without words."""
+    shared = SparkSession.active().sparkContext.broadcast(models)
+
+    @F.pandas_udf(", ".join(f"`{c}` double" for c in categories))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        judge = Chain(shared.value)
+        for texts in batches:
+            yield pd.DataFrame([judge(t) for t in texts], columns=list(categories), dtype=float)
+
+    return score(text.cast("binary"))
 
 
 def score_toxicity(docs: DataFrame, models: list[tuple], categories: Sequence[str], threshold: float = 0.5,
                    text_col: str = "text") -> DataFrame:
     """``docs`` with ``toxicity``, a struct of one probability per category, and
-    ``is_toxic``: whether the first category reaches ``threshold``.
+    ``is_toxic``: whether the last category, which is judged in the light of all
+    others, reaches ``threshold``.
 
-    Null and empty texts are scored as texts without words. Repeated rows are
-    scored alike; an empty table stays empty. Columns of these two names are
-    replaced.
+    Repeated rows are scored alike; an empty table stays empty. Columns of these
+    two names are replaced.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    fields = ", ".join(f"`{c}` double" for c in categories)
+    scored = docs.withColumn("toxicity", toxicity_of(F.col(text_col), models, categories))
+    return scored.withColumn("is_toxic", F.col("toxicity")[categories[-1]] >= threshold)
 
-    @F.pandas_udf(fields)
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        judge = Chain(shared.value)
-        for texts in batches:
-            yield pd.DataFrame([judge(t) for t in texts], columns=list(categories), dtype=float)
 
-    scored = docs.withColumn("toxicity", score(F.col(text_col).cast("binary")))
-    return scored.withColumn("is_toxic", F.col("toxicity")[categories[0]] >= threshold)
+def without_toxic(docs: DataFrame, models: list[tuple], categories: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` (with ``text``) that are not toxic, with their own columns only."""
+    ship_package(docs.sparkSession)
+    return docs.where(toxicity_of(F.col("text"), models, categories)[categories[-1]] < threshold)
