@@ -5,7 +5,8 @@ compared by word shingles, weighted by their length. A window can only reach the
 similarity asked for if that share of its own weight lies in shingles of the
 benchmark, and of one item in particular. An index from shingles to items finds
 the pairs for which this holds, so none is missed; the weighted similarity of
-the shingles themselves then decides.
+the shingles themselves then decides. An item shorter than a shingle is found
+where its words stand in a row.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.hashing import WordHashes, is_in, window_hashes
@@ -60,10 +61,13 @@ class ItemIndex:
         self.similarity, self.known = similarity, WordHashes()
         self.least = similarity - 1e-9                     # for bounds, which rounding must not tighten
         self.items: dict[int, list[tuple]] = {}            # by number of words
+        self.short: dict[int, dict[tuple[bytes, ...], list[int]]] = {}    # by number of words, then by words
         all_shingles = [np.zeros(0, np.uint64)]
         for item_id, text in items:
             words = plain_words(text)
             if len(words) < SHINGLE:
+                if words:
+                    self.short.setdefault(len(words), {}).setdefault(tuple(words), []).append(item_id)
                 continue
             hashes, weights = _shingles(words, self.known)
             self.items.setdefault(len(words), []).append((item_id, (hashes, weights), np.unique(hashes)))
@@ -94,10 +98,23 @@ class ItemIndex:
         held = np.bincount(items[places], np.repeat(weights[own][at] * count, holders), len(self.items[size]))
         return np.flatnonzero(held >= self.least * self.totals[size]).tolist()
 
-    def find(self, text: bytes | None) -> list[tuple[int, float, int, int]]:
+    def find(self, text: bytes | None) -> list[tuple[int, float, int, int, int]]:
         """Item id, similarity, first word and number of words of the best window
-        for each item that the text holds."""
+        for each item that the text holds, and the number of words of the text."""
         words = plain_words(text)
+        return sorted((*found, len(words)) for found in [*self._find_short(words), *self._find_long(words)])
+
+    def _find_short(self, words: list[bytes]) -> list[tuple[int, float, int, int]]:
+        found = []
+        for size, items in self.short.items():
+            places: dict[tuple[bytes, ...], int] = {}
+            for start, run in enumerate(zip(*(words[k:] for k in range(size)))):
+                if run in items:
+                    places.setdefault(run, start)
+            found += [(item, 1.0, start, size) for run, start in places.items() for item in items[run]]
+        return found
+
+    def _find_long(self, words: list[bytes]) -> list[tuple[int, float, int, int]]:
         if len(words) < SHINGLE:
             return []
         hashes = window_hashes(self.known.of(words), SHINGLE)
@@ -131,10 +148,10 @@ class ItemIndex:
                         found = weighted_similarity((hashes[start:start + span], weights[start:start + span]), shingles)
                         if found >= self.similarity and found > best.get((size, item), (0.0,))[0]:
                             best[size, item] = found, start, size
-        return sorted((self.items[size][item][0], *found) for (size, item), found in best.items())
+        return [(self.items[size][item][0], *found) for (size, item), found in best.items()]
 
 
-_MATCHES = "array<struct<item_id:long,similarity:double,start:int,words:int>>"
+_MATCHES = "array<struct<item_id:long,similarity:double,start:int,words:int,text_words:int>>"
 
 
 def _search(items: Broadcast, similarity: float):
@@ -142,7 +159,7 @@ def _search(items: Broadcast, similarity: float):
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = ItemIndex(items.value, similarity)
         for batch in batches:
-            yield pd.Series([[dict(zip(("item_id", "similarity", "start", "words"), m)) for m in index.find(t)]
+            yield pd.Series([[dict(zip(("item_id", "similarity", "start", "words", "text_words"), m)) for m in index.find(t)]
                              for t in batch], dtype=object)
 
     return search
@@ -151,23 +168,38 @@ def _search(items: Broadcast, similarity: float):
 def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
                            text_col: str = "text", name: str = "benchmark_matches") -> DataFrame:
     """``docs`` with an array of the benchmark items found in each text: ``item_id``,
-    ``similarity``, ``start`` (words before the passage) and ``words``.
+    ``similarity``, ``start`` (words before the passage), ``words`` and
+    ``text_words`` (words of the whole text).
 
-    Null and empty texts hold no items. Items with fewer than five words, or a
-    null id or text, are not searched for; repeated items are reported as often as
-    they are listed. An empty benchmark finds nothing. Repeated rows stay, and a
+    Null and empty texts hold no items. Items without words, or with a null id or
+    text, are not searched for; repeated items are reported as often as they are
+    listed. An empty benchmark finds nothing. Repeated rows stay, and a
     column called ``name`` is replaced.
     """
-    ship_package(docs.sparkSession)
+    return docs.withColumn(name, benchmark_matches(F.col(text_col), benchmark, similarity))
+
+
+def benchmark_matches(text: Column, benchmark: DataFrame, similarity: float = 0.8) -> Column:
+    """The benchmark items found in a text column, as ``with_benchmark_matches`` gives them."""
+    spark = benchmark.sparkSession
+    ship_package(spark)
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text")).dropna()
     passes = -(-items.count() // ITEMS_PER_PASS)
     found = [F.array().cast(_MATCHES)]
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
-        texts = docs.sparkSession.sparkContext.broadcast(sorted(map(tuple, part.collect())))
-
-        found.append(_search(texts, similarity)(F.col(text_col).cast("binary")))
-    return docs.withColumn(name, F.concat(*found))
+        texts = spark.sparkContext.broadcast(sorted(map(tuple, part.collect())))
+        found.append(_search(texts, similarity)(text.cast("binary")))
+    return F.concat(*found)
+
+
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` (with ``text``) that give no benchmark item away. An item
+    of fewer than five words is everyday language within a longer text, so it only
+    counts where it is the whole text."""
+    leaked = F.exists(benchmark_matches(F.col("text"), benchmark, similarity),
+                      lambda m: (m["words"] >= SHINGLE) | (m["words"] == m["text_words"]))
+    return docs.where(~leaked)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
