@@ -10,8 +10,9 @@ rarest among all URLs, and a URL's own tokens fetch the rules to try.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -67,22 +68,22 @@ def _location(url: Column) -> tuple[Column, Column]:
 
 class RuleIndex:
     def __init__(self, rules: Sequence[UrlRule], counts: dict[str, int]):
-        self.by_token: dict[str, list] = {}
-        self.always = []
+        self.by_token: dict[str, list[UrlRule]] = {}
+        self.always: list[UrlRule] = []
+        self.compiled = lru_cache(100_000)(re.compile)     # most rules of a long list are never tried
         for rule in rules:
-            entry = (rule, re.compile(rule.pattern))
             if rule.tokens:
                 rarest = min(rule.tokens, key=lambda t: (counts.get(t, 0), t))
-                self.by_token.setdefault(rarest, []).append(entry)
+                self.by_token.setdefault(rarest, []).append(rule)
             else:
-                self.always.append(entry)
+                self.always.append(rule)
 
     def judge(self, host: str, path: str) -> tuple[str | None, str, str | None]:
         """The longest site rule that fits, the verdict, and the word rule that
         gave it where no site rule fits. Without any rule: allow."""
         place = host + path
-        tried = [*self.always, *(e for t in set(_TOKEN.findall(place.lower())) for e in self.by_token.get(t, ()))]
-        fits = [rule for rule, pattern in tried if pattern.match(place)]
+        tried = [*self.always, *(r for t in set(_TOKEN.findall(place.lower())) for r in self.by_token.get(t, ()))]
+        fits = [rule for rule in tried if self.compiled(rule.pattern).match(place)]
         best = max(fits, key=lambda r: (r.by_site, len(r.name), r.name), default=None)
         if best is None:
             return None, "allow", None
@@ -99,18 +100,21 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule] = SITE_RULES + WORD_R
     host, path = _location(F.col("_url"))
     located = (pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"))
                .select("_id", host.alias("host"), path.alias("path")))
-    literals = sorted({t for r in rules for t in r.tokens})
+    spark = pages.sparkSession
+    literals = spark.createDataFrame(pd.DataFrame({"token": sorted({t for r in rules for t in r.tokens})}, dtype=object),
+                                     "token string")
     # One count per literal of the rules, whatever the number of pages.
-    tokens = F.split(F.lower(F.concat("host", "path")), "[^a-z0-9]+")
-    counts = dict(map(tuple, located.select(F.explode(F.array_intersect(
-        tokens, F.array(*map(F.lit, literals)).cast("array<string>"))).alias("token"))
-        .groupBy("token").count().collect()))
-    index = RuleIndex(rules, counts)
+    tokens = F.array_distinct(F.split(F.lower(F.concat("host", "path")), "[^a-z0-9]+"))
+    counts = dict(map(tuple, located.select(F.explode(tokens).alias("token")).join(F.broadcast(literals), "token")
+                      .groupBy("token").count().collect()))
+    shared = spark.sparkContext.broadcast((tuple(rules), counts))
 
     @F.pandas_udf("rule string, verdict string, word string")
-    def judge(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([index.judge(h, p) for h, p in zip(hosts, paths)],
-                            columns=["rule", "verdict", "word"], dtype=object)
+    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        index = RuleIndex(*shared.value)
+        for hosts, paths in batches:
+            yield pd.DataFrame([index.judge(h, p) for h, p in zip(hosts, paths)],
+                               columns=["rule", "verdict", "word"], dtype=object)
 
     return (located.withColumn("_judged", judge("host", "path"))
             .select(F.col("_id").alias(id_col), "host", "path", "_judged.rule", "_judged.verdict", "_judged.word"))
