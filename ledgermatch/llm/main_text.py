@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 from ledgermatch.llm.training_pages import labelled_pages
 from ledgermatch.session import ship_package
 
+# Quotes only enclose a value right after its equals sign; elsewhere they are ordinary characters.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)|[^>])*+"
 # Of the elements whose content is skipped, only an svg can close itself.
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    r"|(?i:svg)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
-    r"|(?i:(script|style|template|noscript|iframe|svg|title))(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|(?i:svg)(?=[\s/]){_ATTRIBUTES}(?<=/)>"
+    rf"|(?i:(script|style|template|noscript|iframe|svg|title))(?=[\s/>]){_ATTRIBUTES}>"
     r".*?(?:</(?i:\1)(?=[\s/>])[^>]*>|\Z)"
-    r"|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    rf"|(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>"
     r"|[!?/][^>]*>)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
