@@ -144,7 +144,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -
     chosen = (near_duplicates(docs, shingle=shingle, radius=radius).where(same_id)
               .groupBy("group_fp").agg(F.min("doc_id").alias("_id"), F.min("text_hash").alias("_hash"))
               .select("_id", "_hash"))
-    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
-    kept = marked.join(chosen, F.col("_text_hash").eqNullSafe(F.col("_hash"))
-                       & F.col("doc_id").eqNullSafe(F.col("_id")))
-    return kept.dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))             # keeps its columns apart from those found
+    kept = rows.join(chosen, F.xxhash64("row.text").eqNullSafe(F.col("_hash"))
+                     & F.col("row.doc_id").eqNullSafe(F.col("_id")))
+    return kept.dropDuplicates(["_id", "_hash"]).select("row.*")

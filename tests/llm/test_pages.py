@@ -2,7 +2,7 @@
 
 from ledgermatch.llm.main_text import blocks_of, extract_main_text, train
 from ledgermatch.llm.training_pages import labelled_pages
-from ledgermatch.llm.url_filter import filter_urls
+from ledgermatch.llm.url_filter import filter_urls, site_rule
 
 
 def test_the_longest_site_rule_wins(spark):
@@ -17,6 +17,17 @@ def test_the_longest_site_rule_wins(spark):
     assert found == dict(enumerate(urls.values()))
 
 
+def test_a_long_rule_list_gives_what_trying_every_rule_gives(spark):
+    sites = [f"site{k}.org/{'ab'[k % 2] * (k % 3)}" for k in range(100_000)] + ["org/", "x.site5.org/b"]
+    urls = [f"http://{sub}site{k}.org/{path}" for k in (0, 1, 4, 5, 99_999, 100_000) for sub in ("", "x.", "my") for path in ("", "aab", "bb")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.rule for r in filter_urls(pages, [site_rule(s, "block") for s in sites]).collect()}
+    for k, url in enumerate(urls):
+        host, path = url[7:].split("/")
+        fits = [s for s in sites if path.startswith(s.split("/")[1]) and f".{host}".endswith("." + s.split("/")[0])]
+        assert found[k] == max(fits, key=len)
+
+
 def test_main_text_of_unseen_layouts(spark):
     labeller = train(labelled_pages())
     right = total = 0
@@ -38,3 +49,9 @@ def test_only_skipped_elements_take_their_content_along():
     page = ('<title-bar>Bar</title-bar><p>One<svg-icon name="x"></svg-icon></p><p>Two <svg viewBox="0 0 1 1"/>three</p>'
             '<SVG/><p>Four</p><svg a="/"><text>drawn</text></svg ><script>code</script x><p>Five</p><title>T</title>')
     assert [b[0] for b in blocks_of(page)] == ["Bar", "One", "Two three", "Four", "Five"]
+
+
+def test_markup_is_read_as_browsers_read_it():
+    page = ("<p>One <a href=http://x/it's>isn't</a> lost</p><!--><p>Two</p><!---><p>Three</p><!-- a > b --!><p>Four</p>"
+            "<p title = \"a > b\" it's>Five</p><p title=\"it's\" lang='\">'>Six</p><!-- <p>hidden</p>")
+    assert [b[0] for b in blocks_of(page)] == ["One isn't lost", "Two", "Three", "Four", "Five", "Six"]
