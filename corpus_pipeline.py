@@ -18,7 +18,7 @@ from ledgermatch.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     models = jobs.toxicity_models(docs, read_table(spark, sf_dir, "labels"))
-    return (toxicity.score_toxicity(docs, models, jobs.TOXIC_CATEGORIES).where("not is_toxic").select(*docs.columns))
+    return toxicity.without_toxic(docs, models, jobs.TOXIC_CATEGORIES)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +26,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    matched = decontamination.with_benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return matched.where(F.size("benchmark_matches") == 0).select(*docs.columns)
+    return decontamination.without_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
