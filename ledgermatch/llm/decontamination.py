@@ -1,12 +1,16 @@
 """Finding benchmark items inside documents.
 
-Every document is read through windows as long as the benchmark items, and
-compared by word shingles, weighted by their length. A window can only reach the
-similarity asked for if that share of its own weight lies in shingles of the
-benchmark, and of one item in particular. An index from shingles to items finds
-the pairs for which this holds, so none is missed; the weighted similarity of
-the shingles themselves then decides. An item shorter than a shingle is found
-where its words stand in a row.
+Every document is read through windows as long as the benchmark items. A window
+gets a SimHash fingerprint of its word shingles, weighted by their length, and an
+index of bit blocks finds all items whose fingerprints lie within ``RADIUS``
+bits. The weighted similarity of the shingles themselves then decides. Unchanged
+items always match; texts just similar enough differ in 10 bits on average, so
+one in some thousands lies beyond the radius.
+
+A window can only reach the similarity asked for if that share of its own weight
+lies in shingles of the benchmark, so all others are passed over before any
+fingerprint is made. An item shorter than a shingle is found where its words
+stand in a row.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ from ledgermatch.llm.hashing import WordHashes, is_in, window_hashes
 from ledgermatch.session import ship_package
 
 SHINGLE = 5
+#: Differing bits up to which fingerprints are compared further, and the blocks they are filed by.
+RADIUS, BLOCKS = 20, 7
+#: Windows that are looked up together.
+_TOGETHER = 512
 #: Items that are searched in one pass; a larger benchmark takes more passes.
 ITEMS_PER_PASS = 20_000
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + string.punctuation.encode(),
@@ -54,8 +62,53 @@ def weighted_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return common / union if union else 0.0
 
 
+def _votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    bits = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
+    return np.where(bits == 1, weights[:, None], -weights[:, None])
+
+
+def _fingerprints(votes: np.ndarray) -> np.ndarray:
+    return np.packbits(votes > 0, axis=1).view(">u8").astype(np.uint64).ravel()
+
+
+class HammingIndex:
+    """Fingerprints filed by blocks of their bits.
+
+    Two fingerprints within ``RADIUS`` bits differ in at most ``RADIUS // BLOCKS``
+    bits in one block at least, so looking up every block under all values that
+    close finds them all.
+    """
+
+    def __init__(self, prints: np.ndarray):
+        self.prints, self.blocks = prints, []
+        edges = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
+        for low, high in zip(edges, edges[1:]):
+            values = np.arange(1 << high - low)
+            own = self._block(prints, low, high)
+            order = np.argsort(own, kind="stable")
+            begins = np.searchsorted(own[order], np.arange(len(values) + 1))
+            self.blocks.append((low, high, values[np.bitwise_count(values) <= RADIUS // BLOCKS], begins, order))
+
+    @staticmethod
+    def _block(prints: np.ndarray, low: int, high: int) -> np.ndarray:
+        return (prints >> np.uint64(low) & np.uint64((1 << high - low) - 1)).astype(np.int64)
+
+    def near(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``wanted`` and in the index of all pairs within the radius, by the latter."""
+        pairs = []
+        for low, high, changes, begins, order in self.blocks:
+            values = self._block(wanted, low, high)[:, None] ^ changes
+            first, count = begins[values].ravel(), (begins[values + 1] - begins[values]).ravel()
+            filed = order[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            at = np.repeat(np.arange(len(wanted)).repeat(len(changes)), count)
+            close = np.bitwise_count(wanted[at] ^ self.prints[filed]) <= RADIUS
+            pairs.append(filed[close] * len(wanted) + at[close])
+        filed, at = np.divmod(np.unique(np.concatenate(pairs)), len(wanted))
+        return at, filed
+
+
 class ItemIndex:
-    """Benchmark items by length and by their shingles."""
+    """Benchmark items by length and by their fingerprints."""
 
     def __init__(self, items: list[tuple[int, bytes]], similarity: float):
         self.similarity, self.known = similarity, WordHashes()
@@ -77,26 +130,8 @@ class ItemIndex:
         self.filter[self.shingles >> np.uint64(64 - _FILTER_BITS)] = True
 
         self.totals = {size: np.array([i[1][1].sum() for i in same]) for size, same in self.items.items()}
-        self.holders = {size: self._file([i[2] for i in same]) for size, same in self.items.items()}
-
-    @staticmethod
-    def _file(shingles: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct shingles, where the items of each begin, and the items."""
-        hashes, items = np.concatenate(shingles), np.repeat(np.arange(len(shingles)), [*map(len, shingles)])
-        order = np.argsort(hashes, kind="stable")
-        distinct, begins = np.unique(hashes[order], return_index=True)
-        return distinct, np.append(begins, len(hashes)), items[order]
-
-    def _likely(self, hashes: np.ndarray, weights: np.ndarray, size: int) -> list[int]:
-        """Items of ``size`` words of which a stretch of text holds enough weight."""
-        distinct, begins, items = self.holders[size]
-        own = is_in(hashes, distinct)
-        found, at, count = np.unique(hashes[own], return_index=True, return_counts=True)
-        k = np.searchsorted(distinct, found)
-        holders = begins[k + 1] - begins[k]
-        places = np.repeat(begins[k] - np.cumsum(holders) + holders, holders) + np.arange(holders.sum())
-        held = np.bincount(items[places], np.repeat(weights[own][at] * count, holders), len(self.items[size]))
-        return np.flatnonzero(held >= self.least * self.totals[size]).tolist()
+        self.prints = {size: HammingIndex(np.concatenate([_fingerprints(_votes(*i[1]).sum(0)[None]) for i in same]))
+                       for size, same in self.items.items()}
 
     def find(self, text: bytes | None) -> list[tuple[int, float, int, int, int]]:
         """Item id, similarity, first word and number of words of the best window
@@ -130,21 +165,24 @@ class ItemIndex:
         for size in self.items:
             span = size - SHINGLE + 1
             rich = np.flatnonzero(shared[span:] - shared[:-span] >= self.least * (total[span:] - total[:-span]))
-            # One stretch of text at a time is compared.
-            for starts in np.split(rich, np.flatnonzero((np.diff(rich) > size) | (np.diff(rich // 4096) > 0)) + 1):
+            # Votes are summed up over one stretch of text at a time.
+            for starts in np.split(rich, np.flatnonzero((np.diff(rich) > size) | (np.diff(rich // _TOGETHER) > 0)) + 1):
                 if not len(starts):
                     continue
                 low, high = starts[0], starts[-1] + span
                 part, heavy = hashes[low:high], weights[low:high]
-                for item in self._likely(part, heavy, size):
+                votes = np.concatenate([np.zeros((1, 64), np.int64), np.cumsum(_votes(part, heavy), axis=0)])
+                at, near = self.prints[size].near(_fingerprints(votes[starts - low + span] - votes[starts - low]))
+                likely, begins = np.unique(near, return_index=True)
+                for item, places in zip(likely.tolist(), np.split(starts[at], begins[1:])):
                     _, shingles, distinct = self.items[size][item]
                     held = np.concatenate([[0], np.cumsum(np.where(is_in(part, distinct), heavy, 0))])
-                    most = ((held[starts - low + span] - held[starts - low])
-                            / np.maximum(total[starts + span] - total[starts], self.totals[size][item]))
+                    most = ((held[places - low + span] - held[places - low])
+                            / np.maximum(total[places + span] - total[places], self.totals[size][item]))
                     for k in np.flatnonzero(most >= self.least).tolist():
                         if most[k] <= best.get((size, item), (0.0,))[0]:
                             continue
-                        start = int(starts[k])
+                        start = int(places[k])
                         found = weighted_similarity((hashes[start:start + span], weights[start:start + span]), shingles)
                         if found >= self.similarity and found > best.get((size, item), (0.0,))[0]:
                             best[size, item] = found, start, size

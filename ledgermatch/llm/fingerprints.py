@@ -52,14 +52,16 @@ def as_hex(fingerprint: Column) -> Column:
 
 
 def find_similar(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -> DataFrame:
-    """All pairs of a query (``query_id``, ``fingerprint``) and a row of
-    ``fingerprints`` (``doc_id``, ``fingerprint``) that differ in at most ``radius``
-    bits, with their ``distance``.
+    """All pairs of a fingerprint in ``queries`` and one in ``fingerprints`` that
+    differ in at most ``radius`` bits: ``fingerprint``, ``similar`` and ``distance``.
+
+    Both tables have a column ``fingerprint``; equal values count once, so that
+    groups of copies are not multiplied with each other. Join the result with
+    either table for the documents behind a fingerprint. Nulls match nothing.
 
     The bits are cut into ``radius + 2`` blocks. Two fingerprints within the radius
     agree on two blocks at least, so one table per pair of blocks, keyed by them,
-    finds every match. Equal fingerprints are looked up once. Null fingerprints
-    match nothing.
+    finds every match.
     """
     edges = [64 * k // (radius + 2) for k in range(radius + 3)]
     masks = [((1 << hi) - 1) ^ ((1 << lo) - 1) for lo, hi in zip(edges, edges[1:])]
@@ -71,8 +73,7 @@ def find_similar(queries: DataFrame, fingerprints: DataFrame, radius: int = 3) -
                          for k, m in enumerate(signed)))
         return df.select(F.col("fingerprint").alias(name)).dropna().distinct().select(name, F.inline(keys))
 
-    distance = F.bit_count(F.col("_q").bitwiseXOR(F.col("_f")))
-    near = (tables(queries, "_q").join(tables(fingerprints, "_f"), ["table", "key"])
-            .where(distance <= radius).select("_q", "_f", distance.alias("distance")).distinct())
-    return (near.join(queries, F.col("_q") == queries["fingerprint"]).select("query_id", "_f", "distance")
-            .join(fingerprints, F.col("_f") == fingerprints["fingerprint"]).select("query_id", "doc_id", "distance"))
+    distance = F.bit_count(F.col("_query").bitwiseXOR(F.col("similar")))
+    return (tables(queries, "_query").join(tables(fingerprints, "similar"), ["table", "key"])
+            .where(distance <= radius)
+            .select(F.col("_query").alias("fingerprint"), "similar", distance.alias("distance")).distinct())

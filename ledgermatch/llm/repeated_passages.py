@@ -24,8 +24,12 @@ from ledgermatch.session import ship_package
 
 #: Positions modulo 13 whose differences give every residue.
 PERIOD, COVER = 13, (0, 1, 3, 9)
-#: Groups of passages that are compared together, per shuffle partition.
-BUCKETS = 4
+#: Bytes of text, on average, whose passages are compared together.
+BUCKET_BYTES = 1 << 24
+#: Known repeats that travel together.
+_REPEATS = 1 << 17
+#: Rows without an id get one below this.
+_FIRST_ID = -(1 << 62)
 
 
 def anchor_positions(count: int) -> np.ndarray:
@@ -91,7 +95,7 @@ def unpack_places(packed: bytes, rows: int = 3) -> np.ndarray:
 def _passage_rows(anchor: int, length: int, buckets: int):
     """Passages around shared anchors, dealt into ``buckets`` by hash. Within a batch
     only the earliest of equal passages has to be compared further; the others are
-    known repeats, which are spread evenly."""
+    known repeats, which may go to any bucket."""
     def rows(batches):
         known = WordHashes()
         for batch in batches:
@@ -114,24 +118,27 @@ def _passage_rows(anchor: int, length: int, buckets: int):
             repeats, open_ = found[:3, repeated], found[:, ~repeated]
             bucket = (open_[3].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            open_, ends = open_[:, order], np.searchsorted(bucket[order], np.arange(buckets + 1))
-            shares = np.arange(buckets + 1) * repeats.shape[1] // buckets
-            yield pd.DataFrame(
-                [(k, open_[3, ends[k]:ends[k + 1]].tobytes(), pack_places(open_[:3, ends[k]:ends[k + 1]]),
-                  pack_places(repeats[:, shares[k]:shares[k + 1]]))
-                 for k in range(buckets) if ends[k] < ends[k + 1] or shares[k] < shares[k + 1]],
-                columns=["bucket", "passages", "places", "repeats"])
+            open_, bucket = open_[:, order], bucket[order]
+            used, begins = np.unique(bucket, return_index=True)
+            ends = np.append(begins, len(bucket))[1:]
+            dealt = [(k, open_[3, low:high].tobytes(), pack_places(open_[:3, low:high]), None)
+                     for k, low, high in zip(used.tolist(), begins.tolist(), ends.tolist())]
+            for low in range(0, repeats.shape[1], _REPEATS):
+                part = np.ascontiguousarray(repeats[:, low:low + _REPEATS])
+                dealt.append((zlib.crc32(part[:, :1].tobytes()) % buckets, None, None, pack_places(part)))
+            yield pd.DataFrame(dealt, columns=["bucket", "passages", "places", "repeats"])
     return rows
 
 
 def _repeats_in_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
     """Every passage of a bucket but the earliest of its kind, and the known repeats."""
-    passages = np.frombuffer(b"".join(bucket["passages"]), np.int64)
-    places = np.concatenate([unpack_places(p) for p in bucket["places"]], axis=1)
+    passages = np.frombuffer(b"".join(bucket["passages"].dropna()), np.int64)
+    none = np.zeros((3, 0), np.int64)
+    places = np.concatenate([none, *map(unpack_places, bucket["places"].dropna())], axis=1)
     docs, _, starts = places
     first = _first_of(passages, docs, starts)
     later = (docs != docs[first]) | (starts != starts[first])
-    docs, versions, starts = np.concatenate([places[:, later], *map(unpack_places, bucket["repeats"])], axis=1)
+    docs, versions, starts = np.concatenate([places[:, later], *map(unpack_places, bucket["repeats"].dropna())], axis=1)
     return pd.DataFrame({"doc_id": docs, "place": (starts << 32) + (versions & 0xFFFFFFFF)})
 
 
@@ -143,23 +150,23 @@ def without_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "
     "Earlier" means a smaller id, or an earlier start in the same document; all
     passages are judged on the input. Null texts have no words. Rows that share an
     id are versions of one document: a passage that starts at the same place in
-    several of them is not earlier in any. Null ids count as one id before all
-    others. Repeated rows stay. Other columns are not read.
+    several of them is not earlier in any. Texts without an id are documents of
+    their own, before all others and in the order of their hashes; ids must not be
+    below -2**62. Repeated rows stay. Other columns are not read.
     """
     if length < PERIOD:
         raise ValueError(f"length must be at least {PERIOD}")
     ship_package(docs.sparkSession)
     anchor = length - PERIOD + 1
-    no_id = F.lit(-(1 << 63))
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("doc_id"),
+    text_id = F.shiftrightunsigned(F.xxhash64(text_col), 2) + F.lit(-(1 << 63))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), text_id).alias("doc_id"),
                        F.hash(F.col(text_col)).alias("version"), F.col(text_col).cast("binary").alias("text"))
     holders = Window.partitionBy("anchor", "spread")
     anchors = (rows.select("doc_id", "text")
                .mapInPandas(_anchor_rows(anchor), "anchor long, doc_id long, spread int, shared boolean")
                .withColumn("shared", F.col("shared") | (F.count("*").over(holders) > 1)).where("shared")
                .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
-    # Buckets are dealt by hash, so each holds a fixed part of a shuffle partition.
-    buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 1 + (docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // BUCKET_BYTES
     repeats = (rows.join(anchors, "doc_id", "left")
                .mapInPandas(_passage_rows(anchor, length, buckets),
                             "bucket int, passages binary, places binary, repeats binary")
@@ -180,5 +187,5 @@ def without_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "
         return pd.DataFrame(kept, columns=["n_words", "n_removed", "kept_text"])
 
     return (rows.join(repeats, "doc_id", "left")
-            .select(F.nullif("doc_id", no_id).alias(id_col), cut("text", "version", "places").alias("_cut"))
+            .select(F.when(F.col("doc_id") >= _FIRST_ID, F.col("doc_id")).alias(id_col), cut("text", "version", "places").alias("_cut"))
             .select(id_col, "_cut.*"))
