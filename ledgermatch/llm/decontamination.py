@@ -75,35 +75,40 @@ class HammingIndex:
     """Fingerprints filed by blocks of their bits.
 
     Two fingerprints within ``RADIUS`` bits differ in at most ``RADIUS // BLOCKS``
-    bits in one block at least, so looking up every block under all values that
-    close finds them all.
+    bits in one block at least. Each is filed under all block values that close, so
+    looking up the blocks of another as they are finds it.
     """
 
+    _EDGES = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
+    _STARTS = np.array(_EDGES[:-1], np.uint64)
+    _MASKS = np.array([(1 << high - low) - 1 for low, high in zip(_EDGES, _EDGES[1:])], np.uint64)
+    _TABLES = np.arange(BLOCKS) * (int(_MASKS.max()) + 1)
+
     def __init__(self, prints: np.ndarray):
-        self.prints, self.blocks = prints, []
-        edges = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
-        for low, high in zip(edges, edges[1:]):
-            values = np.arange(1 << high - low)
-            own = self._block(prints, low, high)
-            order = np.argsort(own, kind="stable")
-            begins = np.searchsorted(own[order], np.arange(len(values) + 1))
-            self.blocks.append((low, high, values[np.bitwise_count(values) <= RADIUS // BLOCKS], begins, order))
-
-    @staticmethod
-    def _block(prints: np.ndarray, low: int, high: int) -> np.ndarray:
-        return (prints >> np.uint64(low) & np.uint64((1 << high - low) - 1)).astype(np.int64)
+        self.prints = prints
+        keys, filed = [], []
+        for own, mask, table in zip(self._blocks(prints).T, self._MASKS.tolist(), self._TABLES.tolist()):
+            values = np.arange(mask + 1)
+            changes = values[np.bitwise_count(values) <= RADIUS // BLOCKS]
+            keys.append(((own - table)[:, None] ^ changes).ravel() + table)
+            filed.append(np.repeat(np.arange(len(prints), dtype=np.int32), len(changes)))
+        keys = np.concatenate(keys)
+        order = np.argsort(keys, kind="stable")
+        self.filed = np.concatenate(filed)[order]
+        self.begins = np.searchsorted(keys[order], np.arange(self._TABLES[-1] + int(self._MASKS.max()) + 2))
+
+    def _blocks(self, prints: np.ndarray) -> np.ndarray:
+        return (prints[:, None] >> self._STARTS & self._MASKS).astype(np.int64) + self._TABLES
 
     def near(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``wanted`` and in the index of all pairs within the radius, by the latter."""
-        pairs = []
-        for low, high, changes, begins, order in self.blocks:
-            values = self._block(wanted, low, high)[:, None] ^ changes
-            first, count = begins[values].ravel(), (begins[values + 1] - begins[values]).ravel()
-            filed = order[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
-            at = np.repeat(np.arange(len(wanted)).repeat(len(changes)), count)
-            close = np.bitwise_count(wanted[at] ^ self.prints[filed]) <= RADIUS
-            pairs.append(filed[close] * len(wanted) + at[close])
-        filed, at = np.divmod(np.unique(np.concatenate(pairs)), len(wanted))
+        keys = self._blocks(wanted).ravel()
+        first = self.begins[keys]
+        count = self.begins[keys + 1] - first
+        filed = self.filed[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        at = np.repeat(np.arange(len(keys)) // BLOCKS, count)
+        close = np.bitwise_count(wanted[at] ^ self.prints[filed]) <= RADIUS
+        filed, at = np.divmod(np.unique(filed[close].astype(np.int64) * len(wanted) + at[close]), len(wanted))
         return at, filed
 
 
