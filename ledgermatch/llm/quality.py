@@ -5,7 +5,7 @@ of its text, so that the logistic of two documents' difference is the
 probability that the first is the better one. It is learned from preference
 pairs (a good document against a bad one) by logistic loss on the difference of
 their measures. The strength that cuts off the share of bad documents seen in
-the labels becomes the threshold.
+the labels becomes the threshold. All labelled documents take part in both.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.labels import sample_labels
 from ledgermatch.llm.linear import sigmoid
+from ledgermatch.operators.ranking import with_position
 from ledgermatch.session import ship_package
+from ledgermatch.sources.scratch import materialize
 
 MEASURES = ("shouting", "symbols", "digits", "stuttering", "repetition", "repeated_lines", "shortness", "long_words")
 _UPPER, _DIGITS = string.ascii_uppercase.encode(), string.digits.encode()
@@ -54,42 +57,48 @@ class Ranking:
         return sigmoid(measures @ self.weights - self.threshold + margin)
 
 
-def rank(measures: np.ndarray, good: np.ndarray, partners: int = 8, steps: int = 400) -> Ranking:
-    """Fit on documents marked good (1) or bad (0). Each document meets
-    ``partners`` of the other kind, dealt out evenly. With one kind only, all
-    documents are equally strong."""
-    better, worse = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
-    weights = np.zeros(measures.shape[1])
-    if not len(better) or not len(worse):
-        return Ranking(weights, 0.0 if len(better) or not len(worse) else 1e-6)
-    count = partners * max(len(better), len(worse))
-    order = np.random.default_rng(11)
-    gaps = (measures[order.permutation(np.resize(better, count))]
-            - measures[order.permutation(np.resize(worse, count))])
-    squares = np.full(len(weights), 1e-8)
-    for _ in range(steps):
-        slope = -(gaps * sigmoid(-gaps @ weights)[:, None]).mean(0) + 1e-4 * weights
-        squares += slope ** 2
-        weights -= 0.5 * slope / np.sqrt(squares)
-    strengths = np.sort(measures @ weights)
-    cut = len(worse)
-    return Ranking(weights, float(strengths[cut - 1] + strengths[cut]) / 2)
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 10_000, label_col: str = "quality") -> Ranking:
-    """Learn from at most about ``sample`` labelled documents, chosen by a hash of
-    their ids. Only their measures, a few numbers each, come to the driver."""
+def preference_pairs(rated: DataFrame, n_bad: int, n_good: int, partners: int) -> DataFrame:
+    """The pairs to learn from: ``gap`` is the first document's measures less the
+    second's, ``first_wins`` whether the first is the better one.
+
+    Each document of the more frequent kind meets ``partners`` of the other kind,
+    which are dealt out in turn, so that all of them meet equally many."""
+    many, few = (1, 0) if n_good >= n_bad else (0, 1)
+    placed = with_position(rated.where(F.col("good").isin(0, 1)), ["good"], [F.xxhash64("doc_id"), "doc_id", "measures"],
+                           sort_result=False)
+    turns = placed.where(F.col("good") == many).select(
+        "position", F.col("measures").alias("mine"), F.explode(F.sequence(F.lit(0), F.lit(partners - 1))).alias("turn"))
+    turns = turns.withColumn("position", ((F.col("position") - 1) * partners + F.col("turn")) % min(n_bad, n_good) + 1)
+    # Every other pair is turned round, so that the first document does not always win.
+    straight = F.col("turn") % 2 == 0
+    return turns.join(placed.where(F.col("good") == few).select("position", "measures"), "position").select(
+        F.zip_with("mine", "measures", lambda m, o: F.when(straight, m - o).otherwise(o - m)).alias("gap"),
+        F.when(straight, float(many)).otherwise(float(few)).alias("first_wins"))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, partners: int = 8, label_col: str = "quality") -> Ranking:
+    """Learn from all documents marked good (1) or bad (0). Texts are measured where
+    they lie; only their measures, a few numbers each, are joined with the labels.
+    With documents of one kind only, all are equally strong."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("array<double>")
     def measures(texts: pd.Series) -> pd.Series:
         return pd.Series([measure(t) for t in texts], dtype=object)
 
-    chosen = sample_labels(labels, [label_col], sample).groupBy("doc_id").agg(F.min(label_col).alias("good"))
-    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "good", measures("text").alias("measures")).collect())
-    rows.sort(key=lambda r: (r.doc_id, r.measures))
-    return rank(np.array([r.measures for r in rows]).reshape(-1, len(MEASURES)), np.array([r.good for r in rows]))
+    known = labels.dropna(subset=["doc_id", label_col]).groupBy("doc_id").agg(F.min(label_col).alias("good"))
+    rated = materialize(docs.select("doc_id", measures(F.col("text").cast("binary")).alias("measures"))
+                        .join(known, "doc_id"), "quality")
+    n_bad, n_good = rated.agg(F.count_if(F.col("good") == 0), F.count_if(F.col("good") == 1)).first()
+    if not n_bad or not n_good:
+        return Ranking(np.zeros(len(MEASURES)), 0.0 if n_good or not n_bad else 1e-6)
+    pairs = preference_pairs(rated, n_bad, n_good, partners)
+    model = LogisticRegression(labelCol="first_wins", fitIntercept=False, standardization=False, regParam=1e-4).fit(
+        pairs.select("first_wins", array_to_vector("gap").alias("features")))
+    weights = model.coefficients.toArray()
+    strength = sum(F.col("measures")[k] * float(w) for k, w in enumerate(weights))
+    placed = with_position(rated.select("doc_id", strength.alias("strength")), [], ["strength", "doc_id"], sort_result=False)
+    return Ranking(weights, placed.where(F.col("position").isin(n_bad, n_bad + 1)).agg(F.avg("strength")).first()[0])
 
 
 def quality_score(ranking: Ranking, text: Column) -> Column:
