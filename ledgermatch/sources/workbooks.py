@@ -3,8 +3,9 @@
 Decoding: ``binaryFile`` lists and reads a folder of uploads (one row per
 file; a workbook is not splittable, so files are the unit of parallelism) and
 ``mapInPandas`` turns each file into its sheet rows, emitted in bounded
-batches. Encoding: report rows are grouped by the file they belong to and
-each group is written as one workbook with ``applyInPandas``. Rows are
+batches. Encoding: report rows are brought together and sorted by the file they
+belong to, and ``mapInArrow`` writes one workbook after another, as most are
+small and a call for each would cost more than the workbook. Rows are
 numbered across the cluster first, and a group with more rows than a part holds
 is cut into several workbooks by those numbers, so no task gets a whole large
 group.
@@ -12,10 +13,12 @@ group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from ledgermatch.sources.xlsx import MAX_SHEET_ROWS, UNREADABLE, decode_workbook
 PART_ROWS = 200_000
 SHEET_ROW_SCHEMA = "path string, sheet_idx int, sheet_name string, row_idx int, cells array<string>"
 OUTPUT_BATCH_ROWS = 10_000
+OUTPUT_BATCH_BOOKS = 16
 
 
 def read_workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
@@ -85,18 +89,6 @@ def ingest_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx")
     return decode_workbooks(read_workbook_files(spark, folder, pattern))
 
 
-def _cell_value(v):
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float) and pd.isna(v):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return v.item()
-    return v
-
-
 def workbooks_by_group(rows: DataFrame, group: Sequence[str], columns: Sequence[str],
                        headers: Sequence[str], sheet_name: str, file_name,
                        part_rows: int = PART_ROWS) -> DataFrame:
@@ -108,24 +100,31 @@ def workbooks_by_group(rows: DataFrame, group: Sequence[str], columns: Sequence[
     if part_rows >= MAX_SHEET_ROWS:
         raise ValueError(f"a sheet holds {MAX_SHEET_ROWS - 1} rows below its header")
     group = list(group)
-    columns = list(columns)
-    out_schema = (", ".join(f"{g} {dict(rows.dtypes)[g]}" for g in group)
+    key_size = len(group) + 1
+    out_schema = (", ".join(f"`{g}` {dict(rows.dtypes)[g]}" for g in group)
                   + ", part int, file_name string, rows long, content binary")
 
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position")
-        part = int(pdf["part"].iloc[0])
-        body = [[_cell_value(v) for v in rec] for rec in pdf[columns].itertuples(index=False)]
-        key = {g: _cell_value(pdf[g].iloc[0]) for g in group}
-        content = encode_workbook([(sheet_name, [list(headers), *body])])
-        name = file_name(key)
-        if part > 1:
-            name = name.replace(".xlsx", f"_part{part}.xlsx")
-        return pd.DataFrame([{**key, "part": part, "file_name": name, "rows": len(body),
-                              "content": content}])
+    def write(key: tuple, members: Iterable[tuple]) -> tuple:
+        body = [[v if v == v else None for v in row[key_size:]] for row in members]      # no number: an empty cell
+        name = file_name(dict(zip(group, key)))
+        if key[-1] > 1:
+            name = name.replace(".xlsx", f"_part{key[-1]}.xlsx")
+        return *key, name, len(body), encode_workbook([(sheet_name, [headers, *body])])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            schema = pa.schema([*list(first.schema)[:key_size], ("file_name", pa.string()), ("rows", pa.int64()),
+                                ("content", pa.binary())])
+            cells = (row for batch in chain([first], batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
+            books = (write(key, members) for key, members in groupby(cells, itemgetter(slice(key_size))))
+            for some in batched(books, OUTPUT_BATCH_BOOKS):
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), schema)], schema=schema)
 
     ship_package(rows.sparkSession)
-    needed = list(dict.fromkeys([*group, "position", *columns]))
     part = (F.floor((F.col("position") - 1) / part_rows) + 1).cast("int")
-    return (rows.select(*needed).withColumn("part", part)
-            .groupBy(*group, "part").applyInPandas(build, out_schema))
+    # Columns are named by place, as one may be both a key and a cell.
+    keys = [f"key_{k}" for k in range(key_size)]
+    cells = rows.select(*(F.col(g).alias(k) for g, k in zip([*group], keys)), part.alias(keys[-1]), F.col("position"),
+                        *(F.col(c).alias(f"cell_{k}") for k, c in enumerate(columns)))
+    return (cells.repartition(*keys).sortWithinPartitions(*keys, "position").drop("position")
+            .mapInArrow(build, out_schema))

@@ -10,7 +10,7 @@ from decimal import Decimal
 from ledgermatch.operators import export
 from ledgermatch.plans import exports, ledgers
 from ledgermatch.sources.archive import archive_uploads
-from ledgermatch.sources.workbooks import decode_workbooks, read_workbook_files, unreadable_workbooks
+from ledgermatch.sources.workbooks import decode_workbooks, read_workbook_files, unreadable_workbooks, workbooks_by_group
 from ledgermatch.sources.xlsx import decode_workbook, encode_workbook
 
 
@@ -98,6 +98,21 @@ def test_large_groups_fill_several_workbooks(spark, sf_small):
     assert len({b.file_name for b in books}) == len(books)
 
 
+def test_many_small_groups_are_written_without_a_call_for_each(spark, capsys):
+    # Made-up rows: 2,000 groups of two, one group without a name, a number too long for a double beside a missing one.
+    long_number = 2**53 + 1
+    rows = spark.range(4_000).selectExpr("nullif(string(id div 2), '7') as name", "id % 2 + 1 as position",
+                                         f"if(id % 2 = 0, {long_number} + id, null) as number", "if(id % 2 = 0, double('NaN'), 0.5D) as share")
+    books = workbooks_by_group(rows, ["name"], ["name", "number", "share"], ("Name", "Number", "Share"), "S",
+                               lambda key: f"{key['name']}.xlsx")
+    found = {b.name: (b.part, b.file_name, b.rows, [cells for *_, cells in decode_workbook(bytes(b.content))]) for b in books.collect()}
+    names = [None if k == 7 else str(k) for k in range(2_000)]
+    assert found == {n: (1, f"{n}.xlsx", 2, [["Name", "Number", "Share"], [n, str(long_number + 2 * k), None], [n, None, "0.5"]])
+                     for k, n in enumerate(names)}
+    books.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+
+
 def test_csv_keeps_blanks_quotes_and_line_breaks(spark, sf_small):
     # Made-up documents with the characters that delimited text can break on.
     odd = [" 123", "a\nb", 'say "x"', "back\\slash", "a,b", "", "trailing ", "\\", '"', "\\N", "null"]
