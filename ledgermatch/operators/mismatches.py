explain_mismatches: shuffle a 16-byte digest with each ledger line

Symptom: explain_mismatches shuffled 373 MB for 0.08 GB of ledger lines.
Evidence: Finding repeated lines moved 278 MB; 64 of about 100 bytes per line were a digest written as hexadecimal text, which does not compress.
Fix: Keep the first 16 bytes of the same SHA-256 digest in binary form. The grouping stays in two steps, so a key with very many lines is still spread over many tasks.
Effect: at 1 GB of input CPU 689 -> 537 s, shuffle 3.77 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 403 -> 604 MB; at 6 GB of input CPU 3054 -> 2966 s, shuffle 22.98 -> 15.12 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.81 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 631 -> 712 s, shuffle 3.77 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 403 -> 604 MB.

@@ -18,8 +18,12 @@ KEY = (*SCOPE, "document", "series")
 
 
 def _distinct_lines(lines: DataFrame, layout: RawLayout, is_finance: bool) -> DataFrame:
-    """One row per key and set of lines that are equal in every column."""
-    line = F.sha2(F.to_json(F.struct(*sorted(lines.columns))).cast("binary"), 256)
+    """One row per key and set of lines that are equal in every column.
+
+    Lines are told apart by a digest of all columns. Every line takes it through the
+    shuffle, where it can't be compressed, so it is kept as 16 bytes."""
+    digest = F.sha2(F.to_json(F.struct(*sorted(lines.columns))).cast("binary"), 256)
+    line = F.substring(F.unhex(digest), 1, 16)
     return (lines.where(F.col(layout.document).isNotNull())
             .select(*SCOPE, normalize_document(layout.document).alias("document"), normalize_series(layout.series).alias("series"),
                     coerce_amount(layout.amount).alias("amount"), parse_br_amount(layout.amount).alias("notation"), line.alias("line"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators.counterparts import suggest_counterparts
 from ledgermatch.operators.history import audit_history, open_divergences
-from ledgermatch.operators.mismatches import explain_mismatches
+from ledgermatch.operators.mismatches import _distinct_lines, explain_mismatches
+from ledgermatch.operators.prepare import FINANCE_LAYOUT
 from ledgermatch.plans import history, ledgers
 from ledgermatch.sources.tables import read_table
 
@@ -78,6 +79,20 @@ def test_each_cause_of_a_mismatch(spark):
         "4": (5, 5, 5, 0, "UNEXPLAINED"), "7": (10, 10, 10, 0, "UNEXPLAINED"), "8": (-1, -1, -1, 3, "UNREAD_AMOUNT")}
 
 
+def test_only_lines_equal_in_every_column_are_brought_together(spark):
+    columns = "branch string, period string, line_no long, titulo string, serie string, valor_movto string, fornecedor string, historico string"
+    lines = [("b", "p", 1, "1", None, "5", "x", None)] * 3 + [
+        ("b", "p", 1, "1", None, "5", None, "x"), ("b", "p", 1, "1", None, "5", "x", ""), ("b", "p", 1, "1", "", "5", "x", None),
+        ("b", "p", 1, "1", None, None, "x", None), ("b", "p", 1, None, None, "5", "x", None)]
+    found = _distinct_lines(spark.createDataFrame(lines, columns), FINANCE_LAYOUT, True).collect()
+    assert sorted((r.n, r.amount) for r in found) == [(1, 0), (1, 5), (1, 5), (1, 5), (3, 5)]
+
+
+def test_lines_are_told_apart_by_a_short_digest(spark):
+    lines = spark.createDataFrame([("b", "p", "1", "1", "5")], "branch string, period string, titulo string, serie string, valor_movto string")
+    assert [len(r.line) for r in _distinct_lines(lines, FINANCE_LAYOUT, True).collect()] == [16]
+
+
 def test_every_mismatch_is_explained_once(spark, sf_small):
     key = ["branch", "period", "document", "series", "difference"]
     expected = ledgers.reconcile_ledgers(spark, sf_small).where("outcome = 'AMOUNT_MISMATCH'").select(*key)
