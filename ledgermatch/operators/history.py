rerun_changes: shuffle divergent keys once to compare runs

Symptom: rerun_changes shuffled 81 MB written and 96 MB read for 0.03 GB of stored history.
Evidence: Keys were grouped per run, shuffled twice more for the joins with the run pairs, and then grouped again for the comparison, which counts repeated keys once anyway.
Fix: Drop the first grouping, let both joins read the same rows, and write the small table of run pairs so that the joins are planned by its size. No broadcast is forced.
Effect: at 1 GB of input CPU 298 -> 244 s, shuffle 0.93 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.13 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 407 -> 168 MB; at 6 GB of input CPU 810 -> 755 s, shuffle 5.93 -> 3.77 GB, spill 0.10 -> 0.22 GB, read 0.42 -> 0.45 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 914 -> 948 MB; with hot keys, at 1 GB of input CPU 264 -> 254 s, shuffle 0.88 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.14 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 504 -> 168 MB.

@@ -19,6 +19,7 @@ from ledgermatch.functions import locale_br as br
 from ledgermatch.operators.ranking import with_position
 from ledgermatch.operators.reconcile import (
     AMOUNT_MISMATCH, FINANCE_ONLY, RECEIPT_ONLY, STATUS_DIVERGENT, STATUS_OK, TOTAL_TYPE)
+from ledgermatch.sources.scratch import materialize
 
 # Filter value that switches a branch or status filter off, as history screens offer it.
 ALL = "Todos"
@@ -364,10 +365,11 @@ def rerun_changes(runs: DataFrame, divergences: DataFrame) -> DataFrame:
     """Divergent keys resolved or new between each run and the previous run
     of its branch and period.
 
-    Runs are numbered within their scope (distributed positions), each run is
-    paired with its predecessor by an equi-join on (scope, position - 1), and
-    the two key sets are compared with one aggregation over their union, so
-    no group of divergences is ever collected.
+    Runs are numbered within their scope (distributed positions) and each run is
+    paired with its predecessor by an equi-join on (scope, position - 1). The pairs
+    are written, so that the joins with the divergences are planned by their true
+    size. One aggregation over the keys of both runs compares them and counts
+    repeated keys once, so no group of divergences is ever collected.
     """
     dated = runs.where(F.col("executed_at").isNotNull()).select(
         "run_id", "branch_id", "period", "executed_at")
@@ -376,27 +378,22 @@ def rerun_changes(runs: DataFrame, divergences: DataFrame) -> DataFrame:
                              name="seq", sort_result=False)
     previous = numbered.select(*scope, (F.col("seq") + 1).alias("seq"),
                                F.col("run_id").alias("previous_run_id"))
-    pairs = numbered.join(previous, [*scope, "seq"]).select("run_id", "previous_run_id")
-    keys = (divergences.groupBy("run_id", "document", "series")
-            .agg(F.min("outcome").alias("outcome")))
-    current = keys.join(pairs, "run_id").select(
-        "run_id", "previous_run_id", "document", "series", "outcome",
-        F.lit(True).alias("is_current"))
-    earlier = (keys.withColumnRenamed("run_id", "previous_run_id")
-               .join(pairs, "previous_run_id")
-               .select("run_id", "previous_run_id", "document", "series", "outcome",
-                       F.lit(False).alias("is_current")))
-    compared = (current.unionByName(earlier)
+    pairs = materialize(numbered.join(previous, [*scope, "seq"]).select("run_id", "previous_run_id"), "run_pairs")
+    keys = divergences.select(F.col("run_id").alias("_run"), "document", "series", "outcome")
+
+    def keys_of(run: str) -> DataFrame:
+        return keys.join(pairs.withColumn("_run", F.col(run)), "_run").select(
+            "run_id", "previous_run_id", "document", "series", "outcome",
+            F.lit(run == "run_id").alias("is_current"))
+
+    compared = (keys_of("run_id").unionByName(keys_of("previous_run_id"))
                 .groupBy("run_id", "previous_run_id", "document", "series")
-                .agg(F.count_if(F.col("is_current")).alias("_now"),
-                     F.count_if(~F.col("is_current")).alias("_before"),
-                     F.min(F.when(F.col("is_current"), F.col("outcome"))).alias("_now_outcome"),
-                     F.min(F.when(~F.col("is_current"), F.col("outcome"))).alias("_old_outcome")))
-    changed = compared.where((F.col("_now") == 0) | (F.col("_before") == 0))
-    return changed.select(
+                .agg(F.bool_or("is_current").alias("_now"), F.bool_or(~F.col("is_current")).alias("_before"),
+                     F.min("outcome").alias("outcome")))
+    return compared.where(F.col("_now") != F.col("_before")).select(
         "run_id", "previous_run_id", "document", "series",
-        F.when(F.col("_now") > 0, F.lit("NEW")).otherwise(F.lit("RESOLVED")).alias("change"),
-        F.coalesce("_now_outcome", "_old_outcome").alias("outcome"))
+        F.when(F.col("_now"), F.lit("NEW")).otherwise(F.lit("RESOLVED")).alias("change"),
+        "outcome")
 
 
 def branch_divergence_totals(divergences: DataFrame, runs: DataFrame, branches: DataFrame

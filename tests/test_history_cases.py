@@ -153,6 +153,22 @@ def test_keys_resolved_and_new_between_runs(reruns):
         (2, 1, "a", "RESOLVED", "FINANCE_ONLY"), (2, 1, "b", "NEW", "FINANCE_ONLY"), (2, 1, "c", "NEW", "FINANCE_ONLY"), (5, 4, "d", "NEW", "FINANCE_ONLY")]
 
 
+def test_run_changes_with_repeated_keys_nulls_and_repeated_runs(spark):
+    at = [dt.datetime(2026, 7, n, tzinfo=UTC) for n in (1, 2, 3)]
+    runs = spark.createDataFrame([(1, 1, "p", at[0]), (2, 1, "p", at[1]), (2, 1, "p", at[1]), (3, 1, "p", at[2]), (4, 2, None, at[0]), (5, 2, None, at[1])],
+                                 "run_id long, branch_id long, period string, executed_at timestamp")
+    rows = [(1, "a", "x"), (1, "a", "b"), (1, None, "x"), (2, "c", None), (2, None, "x"), (2, None, "y"), (3, "c", "x"), (3, "d", "z"), (3, "d", "y"),
+            (4, "e", "x"), (None, "f", "x")]
+    divergences = spark.createDataFrame([(r, d, "1", o) for r, d, o in rows], "run_id long, document string, series string, outcome string")
+    found = [(r.run_id, r.previous_run_id, r.document, r.change, r.outcome) for r in hist.rerun_changes(runs, divergences).collect()]
+    assert sorted(found, key=str) == [(2, 1, "a", "RESOLVED", "b"), (2, 1, "c", "NEW", None), (3, 2, "d", "NEW", "y"), (3, 2, None, "RESOLVED", "x")]
+
+
+def test_run_changes_shuffle_divergent_keys_once(reruns):
+    plan = hist.rerun_changes(reruns[0], reruns[2])._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "series" in line for line in plan.splitlines()) == 1
+
+
 def test_divergence_totals_of_branches(reruns):
     runs, branches, divergences = reruns
     found = {tuple(r) for r in hist.branch_divergence_totals(divergences, runs, branches).collect()}
