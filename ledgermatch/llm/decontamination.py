op5_benchmark_decontamination: search every text once

Symptom: Finding benchmark items took 264 CPU seconds a GB, nearly all of it in Python.
Evidence: The plan ran the search twice: Spark derives a filter for texts without items from inline(), and texts that passed it were searched again for the result.
Fix: Use inline_outer(), for which no such filter is added, and drop the empty rows afterwards.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 321 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2208 -> 747 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 62 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 262 -> 135 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -248,4 +248,5 @@ def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: f
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row per document and benchmark item that it holds."""
     matched = with_benchmark_matches(docs.select("doc_id", "text"), benchmark, similarity)
-    return matched.select("doc_id", F.inline("benchmark_matches"))
+    # inline() would search every text once more, in a filter that Spark adds for texts without items.
+    return matched.select("doc_id", F.inline_outer("benchmark_matches")).where("item_id is not null")
