op5_benchmark_decontamination: look up only benchmark items of the right length

Symptom: The few texts that hold a benchmark item took almost half of the search's CPU time.
Evidence: A profile of 6,000 documents showed that each shared passage was fingerprinted and looked up for items of every length, and that about six windows were compared in full for each item found.
Fix: Fingerprint a window only if enough of its weight lies in shingles of items of its own length, and compare the likeliest window first. Both bounds are exact, so the same items and places are found.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 321 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2208 -> 747 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 62 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 262 -> 135 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,8 +8,8 @@ items always match; texts just similar enough differ in 10 bits on average, so
 one in some thousands lies beyond the radius.
 
 A window can only reach the similarity asked for if that share of its own weight
-lies in shingles of the benchmark, so all others are passed over before any
-fingerprint is made. An item shorter than a shingle is found where its words
+lies in shingles of the items of its length, so all others are passed over before
+any fingerprint is made. An item shorter than a shingle is found where its words
 stand in a row.
 """
 
@@ -47,10 +47,15 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return text.translate(_PLAIN).split() if text else []
 
 
-def _shingles(words: list[bytes], known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and weight (letters) of every run of ``SHINGLE`` words."""
+def _weights(words: list[bytes]) -> np.ndarray:
+    """Letters in every run of ``SHINGLE`` words."""
     letters = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))])
-    return window_hashes(known.of(words), SHINGLE), letters[SHINGLE:] - letters[:-SHINGLE]
+    return letters[SHINGLE:] - letters[:-SHINGLE]
+
+
+def _shingles(words: list[bytes], known: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and weight of every run of ``SHINGLE`` words."""
+    return window_hashes(known.of(words), SHINGLE), _weights(words)
 
 
 def weighted_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -135,6 +140,9 @@ class ItemIndex:
         self.filter[self.shingles >> np.uint64(64 - _FILTER_BITS)] = True
 
         self.totals = {size: np.array([i[1][1].sum() for i in same]) for size, same in self.items.items()}
+        #: By number of words: all shingles of the items, and the weight that a text must share with the lightest one.
+        self.own = {size: np.unique(np.concatenate([i[2] for i in same])) for size, same in self.items.items()}
+        self.needed = {size: self.least * totals.min() for size, totals in self.totals.items()}
         self.prints = {size: HammingIndex(np.concatenate([_fingerprints(_votes(*i[1]).sum(0)[None]) for i in same]))
                        for size, same in self.items.items()}
 
@@ -162,12 +170,19 @@ class ItemIndex:
         maybe = maybe[is_in(hashes[maybe], self.shingles)]
         if not len(maybe):
             return []
-        weights = _shingles(words, self.known)[1]
-        shared = np.zeros(len(hashes), np.int64)
-        shared[maybe] = weights[maybe]
-        shared, total = (np.concatenate([[0], np.cumsum(x)]) for x in (shared, weights))
+        weights = _weights(words)
+        common = weights[maybe].sum()
+        total = np.concatenate([[0], np.cumsum(weights)])
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for size in self.items:
+        for size, needed in self.needed.items():
+            if common < needed:
+                continue
+            own = maybe[is_in(hashes[maybe], self.own[size])]
+            if weights[own].sum() < needed:
+                continue
+            shared = np.zeros(len(hashes), np.int64)
+            shared[own] = weights[own]
+            shared = np.concatenate([[0], np.cumsum(shared)])
             span = size - SHINGLE + 1
             rich = np.flatnonzero(shared[span:] - shared[:-span] >= self.least * (total[span:] - total[:-span]))
             # Votes are summed up over one stretch of text at a time.
@@ -184,12 +199,14 @@ class ItemIndex:
                     held = np.concatenate([[0], np.cumsum(np.where(is_in(part, distinct), heavy, 0))])
                     most = ((held[places - low + span] - held[places - low])
                             / np.maximum(total[places + span] - total[places], self.totals[size][item]))
-                    for k in np.flatnonzero(most >= self.least).tolist():
-                        if most[k] <= best.get((size, item), (0.0,))[0]:
-                            continue
+                    # The likeliest window first, so that few are compared; of equal ones the first in the text counts.
+                    for k in np.argsort(-most, kind="stable").tolist():
+                        highest, first, _ = best.get((size, item), (0.0, -1, size))
+                        if most[k] < max(highest, self.least):
+                            break
                         start = int(places[k])
                         found = weighted_similarity((hashes[start:start + span], weights[start:start + span]), shingles)
-                        if found >= self.similarity and found > best.get((size, item), (0.0,))[0]:
+                        if found >= self.similarity and (found > highest or found == highest and start < first):
                             best[size, item] = found, start, size
         return [(self.items[size][item][0], *found) for (size, item), found in best.items()]
 
