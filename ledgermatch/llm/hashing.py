@@ -13,22 +13,12 @@ from xxhash import xxh64_intdigest
 BASE = 0x9E3779B97F4A7C15
 
 
-class WordHashes(dict):
-    """64-bit hashes by word; emptied when it holds ``limit`` words, so a
-    worker's memory does not grow with the vocabulary."""
-
-    def __init__(self, limit: int = 400_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxh64_intdigest(word)
-        return value
+class WordHashes:
+    """64-bit hashes of words. They are computed anew for every text, which takes less
+    time than looking words up in a large vocabulary, and no memory."""
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
